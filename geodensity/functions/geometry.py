@@ -158,23 +158,19 @@ def covers_point(way: Column, point: Column) -> Column:
     return crossing_parity(segs, px, py) | on_boundary(segs, px, py)
 
 
-def interior_point(way: Column) -> Column:
-    """A point strictly inside the polygon, for label anchors.
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
 
-    A horizontal scan line is placed midway between the vertex heights just
-    below and just above the centre of the box, so it passes through no
-    vertex. Its crossings with the edges, sorted, bound the inside spans
-    (even-odd rule, so holes are outside); the result is the middle of the
-    widest span, the leftmost one on ties. Zero-area polygons give null.
+    Catalyst inlines repeated sub-expressions into lambda bodies, where they
+    would be recomputed for every array element; binding them through a
+    one-element ``transform`` keeps each one computed once.
     """
-    pts = F.flatten(way)
-    ys = F.array_sort(F.array_distinct(_ys(pts)))
-    ymid = (F.array_min(ys) + F.array_max(ys)) / 2
-    below = F.array_max(F.filter(ys, lambda y: y <= ymid))
-    above = F.array_min(F.filter(ys, lambda y: y > ymid))
-    scan_y = (below + above) / 2
-    segs = polygon_segments(way)
-    xs = F.array_sort(
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _scan_crossings(segs: Column, scan_y: Column) -> Column:
+    """Sorted x of the edges crossing the horizontal line y = scan_y."""
+    return F.array_sort(
         F.filter(
             F.transform(
                 segs,
@@ -186,6 +182,10 @@ def interior_point(way: Column) -> Column:
             lambda x: x.isNotNull(),
         )
     )
+
+
+def _widest_span(xs: Column) -> Column:
+    """``struct<w, neg_mid>`` of the widest inside span (leftmost on ties), or null."""
     n_spans = F.floor(F.size(xs) / 2).cast("int")
     spans = F.transform(
         F.sequence(F.lit(0), F.greatest(n_spans - 1, F.lit(0))),
@@ -194,6 +194,35 @@ def interior_point(way: Column) -> Column:
             (-(F.try_element_at(xs, 2 * i + 1) + F.try_element_at(xs, 2 * i + 2)) / 2).alias("neg_mid"),
         ),
     )
-    best = F.array_max(F.when(n_spans > 0, spans))
-    ok = above.isNotNull() & best.isNotNull() & (best["w"] > 0) & (polygon_area(way) > 0)
-    return F.when(ok, F.struct((-best["neg_mid"]).alias("x"), scan_y.alias("y")))
+    return F.array_max(F.when(n_spans > 0, spans))
+
+
+def interior_point(way: Column) -> Column:
+    """A point strictly inside the polygon, for label anchors.
+
+    A horizontal scan line is placed midway between the vertex heights just
+    below and just above the centre of the box, so it passes through no
+    vertex. Its crossings with the edges, sorted, bound the inside spans
+    (even-odd rule, so holes are outside); the result is the middle of the
+    widest span, the leftmost one on ties. Zero-area polygons give null.
+    """
+
+    def from_heights(ys: Column) -> Column:
+        ymid = (F.array_min(ys) + F.array_max(ys)) / 2
+        below = F.array_max(F.filter(ys, lambda y: y <= ymid))
+        above = F.array_min(F.filter(ys, lambda y: y > ymid))
+        return F.struct(below.alias("below"), above.alias("above"))
+
+    def from_scan_line(band: Column) -> Column:
+        scan_y = (band["below"] + band["above"]) / 2
+        return let(
+            F.struct(scan_y.alias("y"), _widest_span(_scan_crossings(polygon_segments(way), scan_y)).alias("best")),
+            lambda r: F.when(
+                band["above"].isNotNull() & r["best"].isNotNull() & (r["best"]["w"] > 0),
+                F.struct((-r["best"]["neg_mid"]).alias("x"), r["y"].alias("y")),
+            ),
+        )
+
+    heights = F.array_distinct(_ys(F.flatten(way)))
+    point = let(let(heights, from_heights), from_scan_line)
+    return F.when(polygon_area(way) > 0, point)

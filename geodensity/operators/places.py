@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geodensity.functions import geometry as G
 from geodensity.functions.population import SETTLEMENT_KINDS, is_valid_population, parse_population
@@ -28,41 +31,95 @@ def populated_places(points: DataFrame, kinds: Sequence[str] = SETTLEMENT_KINDS)
     )
 
 
-def match_places(parts: DataFrame, places: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
-    """Pairs of (area part, settlement node) with the same name, node strictly inside.
-
-    ``parts`` carries ``osm_id, part_no, name, way`` and ring 0's box;
-    ``places`` is :func:`populated_places` output. The join key is the exact
-    name plus a grid cell, so neither a common name nor a dense region puts
-    everything in one task; the box test and the exact point-in-polygon test
-    (edges and holes excluded) run on the candidates only. Null names never
-    match.
+def points_in_parts(
+    parts: DataFrame,
+    nodes: DataFrame,
+    part_key: Column | None = None,
+    node_key: Column | None = None,
+    cell_m: float = DEFAULT_CELL_M,
+) -> DataFrame:
+    """Pairs of (part, node) with the node strictly inside the part.
+
+    ``parts`` carries ``osm_id, part_no, way`` and ring 0's box
+    (``xmin .. ymax``); ``nodes`` carries ``x, y`` and must not reuse the
+    part column names. An optional key pair adds an equality condition
+    (null keys never match). The join key is the key plus a grid cell, so
+    neither a common key nor a dense region puts everything in one task; the
+    box test and the exact point-in-polygon test (edges and holes excluded)
+    run on the candidates only.
     """
-    part_cells = explode_box_cells(
-        parts.filter(F.col("name").isNotNull()).select("osm_id", "part_no", "name", "way", "xmin", "ymin", "xmax", "ymax"),
-        cell_m,
-    )
-    node_cells = places.select(
-        F.col("osm_id").alias("place_osm_id"),
-        F.col("name").alias("place_name"),
-        "population_text",
-        "population",
-        "x",
-        "y",
-        cell_index(F.col("x"), cell_m).alias("pcx"),
-        cell_index(F.col("y"), cell_m).alias("pcy"),
+    if part_key is not None:
+        parts = parts.withColumn("_pkey", part_key).filter(F.col("_pkey").isNotNull())
+    part_cells = explode_box_cells(parts, cell_m)
+    if node_key is not None:
+        nodes = nodes.withColumn("_nkey", node_key)
+    node_cells = nodes.withColumn("_ncx", cell_index(F.col("x"), cell_m)).withColumn(
+        "_ncy", cell_index(F.col("y"), cell_m)
     )
     cond = (
-        (part_cells["name"] == node_cells["place_name"])
-        & (part_cells["cx"] == node_cells["pcx"])
-        & (part_cells["cy"] == node_cells["pcy"])
+        (F.col("cx") == F.col("_ncx"))
+        & (F.col("cy") == F.col("_ncy"))
         & (F.col("x") > F.col("xmin"))
         & (F.col("x") < F.col("xmax"))
         & (F.col("y") > F.col("ymin"))
         & (F.col("y") < F.col("ymax"))
     )
+    if part_key is not None:
+        cond = cond & (F.col("_pkey") == F.col("_nkey"))
     joined = part_cells.join(node_cells, cond, "inner")
     point = F.struct(F.col("x").alias("x"), F.col("y").alias("y"))
-    return joined.filter(G.contains_point(F.col("way"), point)).select(
-        "osm_id", "part_no", "name", "place_osm_id", "population_text", "population"
+    out = joined.filter(G.contains_point(F.col("way"), point)).drop("cx", "cy", "_ncx", "_ncy")
+    return out.drop(*[c for c in ("_pkey", "_nkey") if c in out.columns])
+
+
+def match_places(parts: DataFrame, places: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+    """Pairs of (area part, settlement node) with exactly the same name, node strictly inside.
+
+    ``places`` is :func:`populated_places` output.
+    """
+    nodes = places.select(
+        F.col("osm_id").alias("place_osm_id"),
+        F.col("name").alias("place_name"),
+        "population_text",
+        "population",
+        "x",
+        "y",
+    )
+    slim = parts.select("osm_id", "part_no", "name", "way", "xmin", "ymin", "xmax", "ymax")
+    pairs = points_in_parts(slim, nodes, F.col("name"), F.col("place_name"), cell_m)
+    return pairs.select("osm_id", "part_no", "name", "place_osm_id", "population_text", "population")
+
+
+def _fold(text: str | None) -> str | None:
+    if text is None:
+        return None
+    return unicodedata.normalize("NFKC", text).casefold().strip()
+
+
+@F.pandas_udf(T.StringType())
+def folded_name(names: pd.Series) -> pd.Series:
+    """Names compared loosely: NFKC-normalised, case-folded, trimmed."""
+    return names.map(_fold, na_action="ignore")
+
+
+def name_variant_matches(parts: DataFrame, places: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+    """Places strictly inside a part whose name differs only in spelling.
+
+    The names are unequal as stored but equal after NFKC normalisation, full
+    case folding and trimming. Folding runs as a vectorised UDF on the name
+    columns only, before the spatial join.
+    """
+    nodes = places.select(
+        F.col("osm_id").alias("place_osm_id"),
+        F.col("name").alias("place_name"),
+        folded_name(F.col("name")).alias("place_key"),
+        "x",
+        "y",
+    )
+    slim = parts.select(
+        "osm_id", "part_no", "name", folded_name(F.col("name")).alias("part_key"), "way", "xmin", "ymin", "xmax", "ymax"
+    )
+    pairs = points_in_parts(slim, nodes, F.col("part_key"), F.col("place_key"), cell_m)
+    return pairs.filter(F.col("name") != F.col("place_name")).select(
+        "osm_id", "part_no", "place_osm_id", F.col("name").alias("part_name"), "place_name"
     )

@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 from geodensity.functions.projection import laea_polygon
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines repeated sub-expressions into lambda bodies, where they
+    would be recomputed for every array element; binding them through a
+    one-element ``transform`` keeps each one computed once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _n_segments(ring: Column) -> Column:
     return F.greatest(F.size(ring) - 1, F.lit(0))
 
@@ -64,10 +74,14 @@ def ring_area(ring: Column) -> Column:
 
 def polygon_area(way: Column) -> Column:
     """Area of the outer ring minus its holes, in the units of the coordinates."""
-    areas = F.transform(way, ring_area)
-    outer = F.coalesce(F.try_element_at(areas, F.lit(1)), F.lit(0.0))
-    holes = F.aggregate(F.slice(areas, 2, F.greatest(F.size(areas) - 1, F.lit(0))), F.lit(0.0), lambda a, v: a + v)
-    return F.when(F.size(way) > 0, outer - holes).otherwise(F.lit(0.0))
+    def outer_minus_holes(areas: Column) -> Column:
+        outer = F.coalesce(F.try_element_at(areas, F.lit(1)), F.lit(0.0))
+        holes = F.aggregate(
+            F.slice(areas, 2, F.greatest(F.size(areas) - 1, F.lit(0))), F.lit(0.0), lambda a, v: a + v
+        )
+        return outer - holes
+
+    return F.coalesce(let(F.transform(way, ring_area), outer_minus_holes), F.lit(0.0))
 
 
 def equal_area_km2(way: Column) -> Column:
@@ -144,28 +158,24 @@ def on_boundary(segments: Column, px: Column, py: Column) -> Column:
     return F.exists(segments, lambda s: _on_segment(s, px, py))
 
 
+def _with_point_and_edges(way: Column, point: Column, test) -> Column:
+    """Bind the point and the edge list once per row, then apply ``test(edges, px, py)``."""
+    bound = F.struct(point.alias("p"), polygon_segments(way).alias("edges"))
+    return let(bound, lambda b: test(b["edges"], b["p"]["x"], b["p"]["y"]))
+
+
 def contains_point(way: Column, point: Column) -> Column:
     """Strict interior test: false on any edge and inside or on a hole."""
-    segs = polygon_segments(way)
-    px, py = point["x"], point["y"]
-    return crossing_parity(segs, px, py) & ~on_boundary(segs, px, py)
+    return _with_point_and_edges(
+        way, point, lambda e, px, py: crossing_parity(e, px, py) & ~on_boundary(e, px, py)
+    )
 
 
 def covers_point(way: Column, point: Column) -> Column:
     """Closed test: interior or boundary."""
-    segs = polygon_segments(way)
-    px, py = point["x"], point["y"]
-    return crossing_parity(segs, px, py) | on_boundary(segs, px, py)
-
-
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
-
-    Catalyst inlines repeated sub-expressions into lambda bodies, where they
-    would be recomputed for every array element; binding them through a
-    one-element ``transform`` keeps each one computed once.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
+    return _with_point_and_edges(
+        way, point, lambda e, px, py: crossing_parity(e, px, py) | on_boundary(e, px, py)
+    )
 
 
 def _scan_crossings(segs: Column, scan_y: Column) -> Column:

@@ -15,6 +15,8 @@ from geodensity.functions import geometry as G
 from geodensity.functions.viewport import valid_views, viewport_bounds
 from geodensity.operators import boundaries as B
 from geodensity.operators import layers as L
+from geodensity.operators import osm as O
+from geodensity.operators import rings as RG
 from geodensity.operators.places import match_places, name_variant_matches, populated_places
 from geodensity.plans import density as D
 from geodensity.plans import reports as R
@@ -328,3 +330,77 @@ def polygon_summary_columns(way="way"):
         G.polygon_area(w).alias("area_m2"),
     ]
 
+
+
+# --- raw extract ---------------------------------------------------------------
+
+
+def current_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every node, all columns."""
+    return O.current_versions(Extract(spark, root).osm_nodes)
+
+
+def project_node_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Current nodes carrying any imported tag key, one column per key."""
+    return O.project_node_tags(Extract(spark, root).osm_nodes).drop("lon", "lat")
+
+
+def build_points(spark: SparkSession, root: str) -> DataFrame:
+    """Point features: tagged current nodes in Mercator metres."""
+    return O.build_points(Extract(spark, root).osm_nodes)
+
+
+def build_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line features: tagged current ways with node references resolved in order."""
+    ex = Extract(spark, root)
+    return O.build_lines(ex.osm_ways, ex.osm_nodes).drop("line")
+
+
+def build_polygons(spark: SparkSession, root: str) -> DataFrame:
+    """Area features stitched from relations and closed place ways, one row per outer ring."""
+    ex = Extract(spark, root)
+    return RG.build_polygons(ex.osm_nodes, ex.osm_ways, ex.osm_relations).drop("way")
+
+
+def import_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Import the raw extract: store point, line and area tables and the unclosed-ring report.
+
+    Relations reported as unclosable are quarantined: written to their own
+    table and kept out of the area import. Returns the stored area table.
+    """
+    ex = Extract(spark, root)
+    nodes, ways, relations = ex.osm_nodes, ex.osm_ways, ex.osm_relations
+    report = store_and_reload(O.unclosed_rings(ways, relations), "unclosed_rings")
+    store_and_reload(O.build_points(nodes), "points")
+    store_and_reload(O.build_lines(ways, nodes), "lines")
+    importable = relations.join(report.select(F.col("relation_id").alias("id")), "id", "left_anti")
+    areas = store_and_reload(RG.build_polygons(nodes, ways, importable), "areas")
+    return areas.drop("way")
+
+
+def unclosed_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Boundary relations with absent member ways or open ring ends."""
+    ex = Extract(spark, root)
+    return O.unclosed_rings(ex.osm_ways, ex.osm_relations)
+
+
+def missing_references(spark: SparkSession, root: str) -> DataFrame:
+    """References from ways and relations to elements absent from the extract."""
+    ex = Extract(spark, root)
+    return O.missing_references(ex.osm_nodes, ex.osm_ways, ex.osm_relations)
+
+
+def duplicate_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Node and way ids stored more than once."""
+    ex = Extract(spark, root)
+    return O.duplicate_versions(ex.osm_nodes, "node").unionByName(O.duplicate_versions(ex.osm_ways, "way"))
+
+
+def ring_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of ways sharing end nodes."""
+    return O.ring_components(Extract(spark, root).osm_ways)
+
+
+def to_mercator(spark: SparkSession, root: str) -> DataFrame:
+    """Current nodes in Mercator metres and back to degrees."""
+    return O.mercator_round_trip(Extract(spark, root).osm_nodes)

@@ -178,7 +178,7 @@ def covers_point(way: Column, point: Column) -> Column:
     )
 
 
-def _scan_crossings(segs: Column, scan_y: Column) -> Column:
+def scan_crossings(segs: Column, scan_y: Column) -> Column:
     """Sorted x of the edges crossing the horizontal line y = scan_y."""
     return F.array_sort(
         F.filter(
@@ -226,7 +226,7 @@ def interior_point(way: Column) -> Column:
     def from_scan_line(band: Column) -> Column:
         scan_y = (band["below"] + band["above"]) / 2
         return let(
-            F.struct(scan_y.alias("y"), _widest_span(_scan_crossings(polygon_segments(way), scan_y)).alias("best")),
+            F.struct(scan_y.alias("y"), _widest_span(scan_crossings(polygon_segments(way), scan_y)).alias("best")),
             lambda r: F.when(
                 band["above"].isNotNull() & r["best"].isNotNull() & (r["best"]["w"] > 0),
                 F.struct((-r["best"]["neg_mid"]).alias("x"), r["y"].alias("y")),

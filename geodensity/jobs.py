@@ -16,13 +16,16 @@ from geodensity.functions.viewport import valid_views, viewport_bounds
 from geodensity.operators import boundaries as B
 from geodensity.operators import layers as L
 from geodensity.operators import osm as O
+from geodensity.operators import raster as RS
 from geodensity.operators import rings as RG
 from geodensity.operators.places import match_places, name_variant_matches, populated_places
 from geodensity.plans import density as D
+from geodensity.plans import render as RD
 from geodensity.plans import reports as R
 from geodensity.sources.extent import scan_area_extent
 from geodensity.sources.sinks import store_and_reload
 from geodensity.sources.tables import Extract
+from geodensity.session import output_dir
 
 DEFAULT_COUNTRY = "Valdoria"
 
@@ -404,3 +407,52 @@ def ring_components(spark: SparkSession, root: str) -> DataFrame:
 def to_mercator(spark: SparkSession, root: str) -> DataFrame:
     """Current nodes in Mercator metres and back to degrees."""
     return O.mercator_round_trip(Extract(spark, root).osm_nodes)
+
+
+# --- views and rendering -----------------------------------------------------------
+
+
+def features_in_view(spark: SparkSession, root: str) -> DataFrame:
+    """Each drawable view paired with the density parts whose box meets it."""
+    ex = Extract(spark, root)
+    return RD.features_in_view(valid_views(ex.viewports), _density(ex))
+
+
+def rasterize_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Per view, the pixels whose centre lies strictly inside each density part."""
+    ex = Extract(spark, root)
+    return RD.rasterize_fills(valid_views(ex.viewports), _density(ex))
+
+
+def composite_pixels(spark: SparkSession, root: str) -> DataFrame:
+    """Every pixel of every drawable view with its topmost fill colour."""
+    ex = Extract(spark, root)
+    return RS.run_pixels(RD.composite(valid_views(ex.viewports), _density(ex))).select("view_id", "px", "py", "fill")
+
+
+def view_colour_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pixels per colour in every drawable view."""
+    ex = Extract(spark, root)
+    return RS.colour_counts(RD.composite(valid_views(ex.viewports), _density(ex)))
+
+
+def rasterize_strokes(spark: SparkSession, root: str) -> DataFrame:
+    """Per view, the pixels each outline ring and national border line covers."""
+    ex = Extract(spark, root)
+    return RD.rasterize_strokes(valid_views(ex.viewports), _density(ex), ex.border_lines)
+
+
+def render_tiles(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY, z: int = 8) -> DataFrame:
+    """PNG web tiles at zoom 8 over the country's box, written as z/x/y.png files."""
+    ex = Extract(spark, root)
+    boxes = B.country_border(ex.boundary_polygons, country).select("xmin", "ymin", "xmax", "ymax")
+    out = output_dir(spark, "tiles")
+    return RD.render_tiles(boxes, _density(ex), z, out)
+
+
+def render_map(spark: SparkSession, root: str, view_id: int | None = None) -> DataFrame:
+    """A poster PNG of one view (the lowest drawable view id unless given)."""
+    ex = Extract(spark, root)
+    views = valid_views(ex.viewports)
+    chosen = F.lit(view_id) if view_id is not None else views.select(F.min("view_id")).scalar()
+    return RD.render_map(views.filter(F.col("view_id") == chosen), _density(ex), ex.border_lines)

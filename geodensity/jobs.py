@@ -16,6 +16,7 @@ from geodensity.functions.viewport import valid_views, viewport_bounds
 from geodensity.operators import boundaries as B
 from geodensity.operators import layers as L
 from geodensity.operators import osm as O
+from geodensity.operators import overlay as OV
 from geodensity.operators import raster as RS
 from geodensity.operators import rings as RG
 from geodensity.operators.places import match_places, name_variant_matches, populated_places
@@ -25,7 +26,7 @@ from geodensity.plans import reports as R
 from geodensity.sources.extent import scan_area_extent
 from geodensity.sources.sinks import store_and_reload
 from geodensity.sources.tables import Extract
-from geodensity.session import output_dir
+from geodensity.session import materialize, output_dir
 
 DEFAULT_COUNTRY = "Valdoria"
 
@@ -456,3 +457,44 @@ def render_map(spark: SparkSession, root: str, view_id: int | None = None) -> Da
     views = valid_views(ex.viewports)
     chosen = F.lit(view_id) if view_id is not None else views.select(F.min("view_id")).scalar()
     return RD.render_map(views.filter(F.col("view_id") == chosen), _density(ex), ex.border_lines)
+
+
+# --- country overlay -------------------------------------------------------------
+
+
+def _border(ex: Extract, country: str) -> DataFrame:
+    return B.country_border(ex.boundary_polygons, country)
+
+
+def within_country(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Administrative parts lying wholly inside one part of the country's border."""
+    ex = Extract(spark, root)
+    candidates = B.admin_boundaries(ex.boundary_polygons).select(
+        "osm_id", "part_no", "way", *G.polygon_bbox_columns(F.col("way"))
+    )
+    return OV.parts_within(candidates, _border(ex, country))
+
+
+def population_density_in_country(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The density table cut to parts inside the country's border, flags set afterwards; stored."""
+    ex = Extract(spark, root)
+    rows = materialize(D.density_rows(ex.boundary_polygons, ex.place_points))
+    parts = rows.dropDuplicates(["osm_id", "part_no"]).select(
+        "osm_id", "part_no", "way", *G.polygon_bbox_columns(F.col("way"))
+    )
+    inside = OV.parts_within(parts, _border(ex, country))
+    kept = rows.join(inside, ["osm_id", "part_no"], "left_semi")
+    flagged = D.flag_extremes(kept)
+    return store_and_reload(flagged, "population_density_in_country").select(*D.DENSITY_COLUMNS)
+
+
+def dissolve_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Union of the level-2 border parts of each name, with area and box."""
+    parts = B.number_parts(Extract(spark, root).boundary_polygons).filter(B.is_admin(("2",)))
+    boxed = parts.drop("xmin", "ymin", "xmax", "ymax").select("*", *G.polygon_bbox_columns(F.col("way")))
+    return OV.dissolve(boxed)
+
+
+def country_mask(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Area of the world frame outside the country's border, to be painted white."""
+    return OV.mask_outside(_border(Extract(spark, root), country), country)

@@ -25,7 +25,8 @@ from geodensity.plans import render as RD
 from geodensity.plans import reports as R
 from geodensity.sources.extent import scan_area_extent
 from geodensity.sources.sinks import store_and_reload
-from geodensity.sources.tables import Extract
+from geodensity.sources.tables import Extract, table_path
+from geodensity.streaming import changes as CH
 from geodensity.session import materialize, output_dir
 
 DEFAULT_COUNTRY = "Valdoria"
@@ -498,3 +499,31 @@ def dissolve_boundaries(spark: SparkSession, root: str) -> DataFrame:
 def country_mask(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Area of the world frame outside the country's border, to be painted white."""
     return OV.mask_outside(_border(Extract(spark, root), country), country)
+
+
+# --- change feed -------------------------------------------------------------------
+
+
+def apply_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed into the raw tables; store merged node, way and relation tables."""
+    ex = Extract(spark, root)
+    merged = materialize(CH.merged_elements(ex.osm_nodes, ex.osm_ways, ex.osm_relations, ex.element_changes))
+    for kind in ("node", "way", "relation"):
+        store_and_reload(merged.filter(F.col("kind") == kind), f"merged_{kind}s")
+    return merged
+
+
+def changed_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Boundary relations whose area must be rebuilt because the feed touched them."""
+    ex = Extract(spark, root)
+    return CH.changed_boundaries(ex.osm_ways, ex.osm_relations, ex.element_changes)
+
+
+def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming monitor: distinct changes and elements per event-time hour, kind and action."""
+    return CH.run_changes_per_hour(spark, table_path(root, "element_changes"), output_dir(spark, "changes_per_hour"))
+
+
+def stream_element_state(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming latest state per element from the change feed, restartable from its checkpoint."""
+    return CH.run_element_state(spark, table_path(root, "element_changes"), output_dir(spark, "element_state"))

@@ -527,3 +527,9 @@ def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def stream_element_state(spark: SparkSession, root: str) -> DataFrame:
     """Streaming latest state per element from the change feed, restartable from its checkpoint."""
     return CH.run_element_state(spark, table_path(root, "element_changes"), output_dir(spark, "element_state"))
+
+
+def impute_missing_population(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated populations for unknown-density boundaries from their state's known densities."""
+    ex = Extract(spark, root)
+    return R.impute_missing_population(_density(ex), _admin(ex))

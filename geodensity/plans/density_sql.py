@@ -259,3 +259,78 @@ PART_EQUAL_AREA_SQL = (
     )
     + "\nSELECT osm_id, part_no, part_km2 AS area_km2, CAST(way_area AS DOUBLE) AS way_area FROM ap"
 )
+
+PART_COUNTS_SQL = """SELECT osm_id, count(*) AS n_parts, count(*) > 1 AS multi FROM boundary_polygons GROUP BY osm_id"""
+
+ADMIN_BOUNDARIES_SQL = (
+    "WITH " + PARTS_CTE.strip() + "\nSELECT osm_id, part_no, admin_level, name, population FROM admin"
+)
+
+PARSE_POPULATION_SQL = """
+SELECT population,
+    CASE WHEN regexp_full_match(population, '[0-9]+') THEN try_cast(population AS BIGINT) END AS value
+FROM (SELECT population FROM boundary_polygons UNION SELECT population FROM place_points)
+WHERE population IS NOT NULL
+"""
+
+POPULATED_PLACES_SQL = """
+SELECT osm_id, name, place, CAST(population AS BIGINT) AS population, way.x AS x, way.y AS y
+FROM place_points
+WHERE place IN ('municipality', 'borough', 'suburb', 'city', 'town', 'village')
+  AND regexp_full_match(population, '[0-9]+') AND try_cast(population AS BIGINT) IS NOT NULL
+"""
+
+_CLASS_CASE = """CASE WHEN population_per_km2 IS NULL THEN NULL
+    WHEN population_per_km2 >= 38400 THEN 13 WHEN population_per_km2 >= 19200 THEN 12
+    WHEN population_per_km2 >= 9600 THEN 11 WHEN population_per_km2 >= 4800 THEN 10
+    WHEN population_per_km2 >= 2400 THEN 9 WHEN population_per_km2 >= 1200 THEN 8
+    WHEN population_per_km2 >= 640 THEN 7 WHEN population_per_km2 >= 320 THEN 6
+    WHEN population_per_km2 >= 160 THEN 5 WHEN population_per_km2 >= 80 THEN 4
+    WHEN population_per_km2 >= 40 THEN 3 WHEN population_per_km2 >= 20 THEN 2
+    WHEN population_per_km2 >= 10 THEN 1 ELSE 0 END"""
+
+DENSITY_CLASS_SQL = (
+    _BASE
+    + f"""SELECT osm_id, part_no, population, population_per_km2, {_CLASS_CASE} AS class,
+    CASE {_CLASS_CASE} WHEN 0 THEN '#00ff00' WHEN 1 THEN '#00dd00' WHEN 2 THEN '#00cc00' WHEN 3 THEN '#00bb00'
+        WHEN 4 THEN '#00aa00' WHEN 5 THEN '#009900' WHEN 6 THEN '#008800' WHEN 7 THEN '#007700'
+        WHEN 8 THEN '#006600' WHEN 9 THEN '#005500' WHEN 10 THEN '#004400' WHEN 11 THEN '#003300'
+        WHEN 12 THEN '#002200' WHEN 13 THEN '#001100' ELSE '#ff8c00' END AS fill
+FROM density"""
+)
+
+CLASS_HISTOGRAM_SQL = (
+    "WITH classed AS ("
+    + DENSITY_CLASS_SQL
+    + """)
+SELECT class, min(fill) AS fill, count(*) AS n_rows, count(DISTINCT (osm_id, part_no)) AS n_parts,
+    count(DISTINCT osm_id) AS n_boundaries
+FROM classed GROUP BY class"""
+)
+
+LAYER_BORDERS_SQL = """
+WITH lines AS (
+    SELECT osm_id, way FROM border_lines
+    WHERE boundary = 'administrative' AND admin_level = '2' AND osm_id > 0
+), segs AS (
+    SELECT osm_id, way[i] AS a, way[i + 1] AS b FROM lines, range(1, len(way)) t(i)
+)
+SELECT l.osm_id, CAST(len(l.way) AS INTEGER) AS n_points,
+    coalesce((SELECT sum(sqrt((b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y))) FROM segs s WHERE s.osm_id = l.osm_id), 0.0)
+        AS length_m,
+    '#ff0000' AS stroke
+FROM lines l
+"""
+
+VIEWPORT_BOUNDS_SQL = f"""
+WITH v AS (
+    SELECT view_id, 2 * 20037508.34 / (256 * pow(2, zoom)) AS res_m, width, height, scale,
+        {_R} * radians(lon) AS cx, {_R} * ln(tan(pi() / 4 + radians(lat) / 2)) AS cy
+    FROM viewports
+    WHERE zoom IS NOT NULL AND zoom BETWEEN 0 AND 22 AND width >= 1 AND height >= 1 AND scale >= 1
+      AND abs(lat) < 85.0511
+)
+SELECT view_id, res_m, cx - res_m * width / 2 AS xmin, cy - res_m * height / 2 AS ymin,
+    cx + res_m * width / 2 AS xmax, cy + res_m * height / 2 AS ymax, res_m / 0.00028 * scale AS scale_denominator
+FROM v
+"""

@@ -42,6 +42,12 @@ def duckdb_query(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert(None) if v.tzinfo is not None else v
+    if isinstance(v, dict):
+        return tuple(sorted(v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -148,13 +148,13 @@ def parts_within(candidates: DataFrame, borders: DataFrame) -> DataFrame:
     b = borders.select(
         F.col("way").alias("b_way"), *[F.col(k).alias(f"b_{k}") for k in ("xmin", "ymin", "xmax", "ymax")]
     )
-    pairs = box_join(c, b, "c_", "b_").filter(
+    box_inside = (
         (F.col("c_xmin") >= F.col("b_xmin"))
         & (F.col("c_xmax") <= F.col("b_xmax"))
         & (F.col("c_ymin") >= F.col("b_ymin"))
         & (F.col("c_ymax") <= F.col("b_ymax"))
     )
-    inside = pairs.filter(within(F.col("c_way"), F.col("b_way")))
+    inside = box_join(c, b, "c_", "b_", cheap=box_inside, exact=within(F.col("c_way"), F.col("b_way")))
     return inside.select(F.col("c_osm_id").alias("osm_id"), F.col("c_part_no").alias("part_no")).distinct()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from geodensity.functions import geometry as G
 from geodensity.functions.population import SETTLEMENT_KINDS, is_valid_population, parse_population
-from geodensity.operators.spatial import DEFAULT_CELL_M, cell_index, explode_box_cells
+from geodensity.operators.spatial import DEFAULT_CELL_M, cell_index, explode_box_cells, guarded
 
 
 def populated_places(points: DataFrame, kinds: Sequence[str] = SETTLEMENT_KINDS) -> DataFrame:
@@ -56,19 +56,18 @@ def points_in_parts(
     node_cells = nodes.withColumn("_ncx", cell_index(F.col("x"), cell_m)).withColumn(
         "_ncy", cell_index(F.col("y"), cell_m)
     )
-    cond = (
-        (F.col("cx") == F.col("_ncx"))
-        & (F.col("cy") == F.col("_ncy"))
-        & (F.col("x") > F.col("xmin"))
+    keys = (F.col("cx") == F.col("_ncx")) & (F.col("cy") == F.col("_ncy"))
+    if part_key is not None:
+        keys = keys & (F.col("_pkey") == F.col("_nkey"))
+    in_box = (
+        (F.col("x") > F.col("xmin"))
         & (F.col("x") < F.col("xmax"))
         & (F.col("y") > F.col("ymin"))
         & (F.col("y") < F.col("ymax"))
     )
-    if part_key is not None:
-        cond = cond & (F.col("_pkey") == F.col("_nkey"))
-    joined = part_cells.join(node_cells, cond, "inner")
     point = F.struct(F.col("x").alias("x"), F.col("y").alias("y"))
-    out = joined.filter(G.contains_point(F.col("way"), point)).drop("cx", "cy", "_ncx", "_ncy")
+    joined = part_cells.join(node_cells, keys & guarded(in_box, G.contains_point(F.col("way"), point)), "inner")
+    out = joined.drop("cx", "cy", "_ncx", "_ncy")
     return out.drop(*[c for c in ("_pkey", "_nkey") if c in out.columns])
 
 

@@ -159,16 +159,24 @@ def assemble_areas(rings: DataFrame, points: DataFrame) -> DataFrame:
         F.col("ring_area").alias("o_area_m2"),
         *[F.col(c).alias(f"o_{c}") for c in ("xmin", "ymin", "xmax", "ymax")],
     )
-    pairs = box_join(inner, outer, "i_", "o_", extra_keys=(("i_area", "o_area"),))
     probe = G.interior_point(F.array(F.col("i_ring_pts")))
-    inside = pairs.filter(
+    cheap = (
         (F.col("i_ring") != F.col("o_ring"))
         & (F.col("i_area_m2") < F.col("o_area_m2"))
         & (F.col("i_xmin") >= F.col("o_xmin"))
         & (F.col("i_xmax") <= F.col("o_xmax"))
         & (F.col("i_ymin") >= F.col("o_ymin"))
         & (F.col("i_ymax") <= F.col("o_ymax"))
-    ).filter(G.contains_point(F.array(F.col("o_ring_pts")), probe))
+    )
+    inside = box_join(
+        inner,
+        outer,
+        "i_",
+        "o_",
+        extra_keys=(("i_area", "o_area"),),
+        cheap=cheap,
+        exact=G.contains_point(F.array(F.col("o_ring_pts")), probe),
+    )
     holders = inside.groupBy("i_area", "i_ring").agg(
         F.count(F.lit(1)).alias("depth"),
         F.min_by(F.col("o_ring"), F.col("o_area_m2")).alias("parent"),

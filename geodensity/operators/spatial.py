@@ -65,22 +65,42 @@ def box_join(
     right_prefix: str,
     cell_m: float = DEFAULT_CELL_M,
     extra_keys: tuple[tuple[str, str], ...] = (),
+    cheap: Column | None = None,
+    exact: Column | None = None,
 ) -> DataFrame:
     """All (left, right) pairs whose boxes meet, each pair once.
 
     Box columns are ``{prefix}xmin`` etc. The two prefixes must differ and
     all other column names must be distinct across the sides. ``extra_keys``
-    adds equality keys ``(left_col, right_col)`` to the cell key.
+    adds equality keys ``(left_col, right_col)`` to the cell key. ``cheap``
+    and ``exact`` are further pair conditions; ``exact`` (a costly
+    geometric test) is only evaluated for pairs that pass the box test, the
+    one-cell-per-pair test and ``cheap``.
     """
     lc = explode_box_cells(left, cell_m, left_prefix)
     rc = explode_box_cells(right, cell_m, right_prefix).withColumnRenamed("cx", "_rcx").withColumnRenamed(
         "cy", "_rcy"
     )
-    cond = (F.col("cx") == F.col("_rcx")) & (F.col("cy") == F.col("_rcy"))
+    keys = (F.col("cx") == F.col("_rcx")) & (F.col("cy") == F.col("_rcy"))
     for lk, rk in extra_keys:
-        cond = cond & (lc[lk] == rc[rk])
-    joined = lc.join(rc, cond & boxes_meet(left_prefix, right_prefix), "inner")
+        keys = keys & (lc[lk] == rc[rk])
     lx = F.greatest(F.col(f"{left_prefix}xmin"), F.col(f"{right_prefix}xmin"))
     ly = F.greatest(F.col(f"{left_prefix}ymin"), F.col(f"{right_prefix}ymin"))
     owner = (F.col("cx") == cell_index(lx, cell_m)) & (F.col("cy") == cell_index(ly, cell_m))
-    return joined.filter(owner).drop("cx", "cy", "_rcx", "_rcy")
+    residual = boxes_meet(left_prefix, right_prefix) & owner
+    if cheap is not None:
+        residual = residual & cheap
+    if exact is not None:
+        residual = guarded(residual, exact)
+    joined = lc.join(rc, keys & residual, "inner")
+    return joined.drop("cx", "cy", "_rcx", "_rcy")
+
+
+def guarded(cheap: Column, exact: Column) -> Column:
+    """``cheap AND exact``, with ``exact`` evaluated only where ``cheap`` holds.
+
+    Catalyst may fold a filter into the join condition above it and reorder
+    conjuncts; a CASE keeps an expensive geometric test behind the box and
+    de-duplication tests whatever the final order.
+    """
+    return F.when(cheap, exact).otherwise(F.lit(False))

@@ -177,8 +177,13 @@ def density_branches(
 
 
 def density_rows(polygons: DataFrame, points: DataFrame, keep_duplicates: bool = False) -> DataFrame:
-    """All density rows before the extremes are flagged."""
-    branches = density_branches(admin_parts(polygons), populated_places(points), keep_duplicates)
+    """All density rows before the extremes are flagged.
+
+    The administrative parts, with their areas, feed all four branches, so
+    they are computed once and stored in the checkpoint folder first.
+    """
+    parts = materialize(admin_parts(polygons))
+    branches = density_branches(parts, populated_places(points), keep_duplicates)
     out = branches["multi_tag"]
     for name in ("multi_node", "single", "unknown"):
         out = out.unionByName(branches[name])

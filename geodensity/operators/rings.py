@@ -87,7 +87,13 @@ def _stitch_group(pdf: pd.DataFrame) -> pd.DataFrame:
     ordered = pdf.sort_values("member_pos")
     rings = stitch_rings([list(r) for r in ordered["refs"]])
     if not rings:
-        return pd.DataFrame({"area_id": pd.Series([], dtype="int64"), "ring_id": pd.Series([], dtype="int32"), "refs": []})
+        return pd.DataFrame(
+            {
+                "area_id": pd.Series([], dtype="int64"),
+                "ring_id": pd.Series([], dtype="int32"),
+                "refs": pd.Series([], dtype=object),
+            }
+        )
     return pd.DataFrame(
         {"area_id": [area_id] * len(rings), "ring_id": list(range(len(rings))), "refs": rings}
     )

@@ -334,3 +334,57 @@ SELECT view_id, res_m, cx - res_m * width / 2 AS xmin, cy - res_m * height / 2 A
     cx + res_m * width / 2 AS xmax, cy + res_m * height / 2 AS ymax, res_m / 0.00028 * scale AS scale_denominator
 FROM v
 """
+
+_DENSITY_WITH_AREA = (
+    _BASE
+    + """, dwa AS (
+    SELECT d.*, CAST(a.way_area AS DOUBLE) AS way_area,
+        CASE WHEN d.population_per_km2 IS NULL THEN 'unknown' ELSE 'choropleth' END AS layer
+    FROM density d JOIN ap a USING (osm_id, part_no)
+)
+"""
+)
+
+DRAW_ORDER_SQL = (
+    _DENSITY_WITH_AREA
+    + """SELECT osm_id, part_no, population, layer, way_area,
+    row_number() OVER (PARTITION BY layer ORDER BY way_area DESC NULLS FIRST, osm_id, part_no, population NULLS FIRST)
+        AS draw_rank
+FROM dwa"""
+)
+
+LAYER_UNKNOWN_SQL = (
+    _DENSITY_WITH_AREA
+    + """SELECT osm_id, part_no, name, way_area, '#ff8c00' AS fill,
+    row_number() OVER (ORDER BY way_area DESC NULLS FIRST, osm_id, part_no) AS draw_rank
+FROM (SELECT DISTINCT osm_id, part_no, name, way_area FROM dwa WHERE layer = 'unknown')"""
+)
+
+VISIBLE_LAYERS_SQL = (
+    "WITH vb AS ("
+    + VIEWPORT_BOUNDS_SQL
+    + """), layers(layer, layer_order, max_scale) AS (
+    VALUES ('unknown', 1, NULL), ('choropleth', 2, NULL), ('outlines', 3, 400000.0), ('borders', 4, NULL),
+           ('extreme_labels', 6, NULL), ('labels', 7, 400000.0)
+)
+SELECT view_id, layer, layer_order FROM vb, layers
+WHERE max_scale IS NULL OR scale_denominator < max_scale"""
+)
+
+FEATURES_PER_TILE_SQL = (
+    _BASE
+    + """, parts AS (
+    SELECT DISTINCT d.osm_id, d.part_no, a.bxmin, a.bymin, a.bxmax, a.bymax,
+        max(CASE WHEN d.population_per_km2 IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY d.osm_id, d.part_no) AS unknown
+    FROM density d JOIN ap a USING (osm_id, part_no)
+), spans AS (
+    SELECT *, 2 * 20037508.342789244 / 256.0 AS side FROM parts
+), tiles AS (
+    SELECT osm_id, part_no, unknown, tx, ty
+    FROM spans,
+        range(CAST(floor((bxmin + 20037508.342789244) / side) AS BIGINT), CAST(floor((bxmax + 20037508.342789244) / side) AS BIGINT) + 1) a(tx),
+        range(CAST(floor((20037508.342789244 - bymax) / side) AS BIGINT), CAST(floor((20037508.342789244 - bymin) / side) AS BIGINT) + 1) b(ty)
+)
+SELECT 8 AS z, CAST(tx AS INTEGER) AS x, CAST(ty AS INTEGER) AS y, count(*) AS n_parts, sum(unknown) AS n_unknown
+FROM tiles GROUP BY tx, ty"""
+)

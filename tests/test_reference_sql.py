@@ -29,6 +29,10 @@ CASES = {
     "class_histogram": (jobs.class_histogram, S.CLASS_HISTOGRAM_SQL),
     "layer_borders": (jobs.layer_borders, S.LAYER_BORDERS_SQL),
     "viewport_bounds": (jobs.viewport_bounds_job, S.VIEWPORT_BOUNDS_SQL),
+    "draw_order": (jobs.draw_order, S.DRAW_ORDER_SQL),
+    "layer_unknown": (jobs.layer_unknown, S.LAYER_UNKNOWN_SQL),
+    "visible_layers": (jobs.visible_layers, S.VISIBLE_LAYERS_SQL),
+    "features_per_tile": (jobs.features_per_tile, S.FEATURES_PER_TILE_SQL),
     "current_nodes": (jobs.current_nodes, osm_sql.CURRENT_NODES_SQL),
     "duplicate_versions": (jobs.duplicate_versions, osm_sql.DUPLICATE_VERSIONS_SQL),
     "unclosed_rings": (jobs.unclosed_rings, osm_sql.UNCLOSED_RINGS_SQL),

@@ -67,7 +67,7 @@ LAEA = _laea_constants()
 
 
 # ---------------------------------------------------------------------------
-# Scalar forms (used for constants computed on the driver, e.g. view frames)
+# Scalar forms (used for constants computed on the Spark driver, e.g. view frames)
 # ---------------------------------------------------------------------------
 
 

@@ -50,7 +50,7 @@ def population_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_density_with_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """The density table with rows repeated the way the original chain of SQL joins repeats them."""
+    """The density table with rows repeated the way a plain chain of SQL joins over parts and places repeats them."""
     return _density(Extract(spark, root), keep_duplicates=True).select(*D.DENSITY_COLUMNS)
 
 

@@ -5,7 +5,7 @@ header; the first is a file header, the rest hold up to a few thousand
 elements each, zlib-compressed. :class:`PbfDataSource` is a Python data
 source:
 
-* ``partitions()`` runs on the driver and reads *only* the blob headers,
+* ``partitions()`` runs on the Spark driver and reads *only* the blob headers,
   seeking past each blob, to list ``(file, offset, length)`` ranges;
 * ``read()`` runs on executors, one range per task, and decompresses and
   decodes its blocks. Packed numeric fields (dense node ids, coordinates,

@@ -44,3 +44,31 @@ FROM j LEFT JOIN odd o USING (relation_id)
 GROUP BY j.relation_id
 HAVING count(*) FILTER (WHERE refs IS NULL) > 0 OR coalesce(min(o.n_open_ends), 0) > 0
 """
+
+MISSING_REFERENCES_SQL = """
+WITH ways AS (
+    SELECT id, refs FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM osm_ways) WHERE rn = 1
+), rels AS (
+    SELECT id, members FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM osm_relations)
+    WHERE rn = 1
+), refs AS (
+    SELECT 'way' AS kind, id, 'node' AS member_kind, unnest(refs) AS ref FROM ways
+    UNION ALL
+    SELECT 'relation', id, m.type, m.ref FROM rels, unnest(members) AS u(m)
+)
+SELECT kind, id, member_kind, count(*) AS n_missing FROM refs
+WHERE (member_kind = 'node' AND ref NOT IN (SELECT id FROM osm_nodes))
+   OR (member_kind = 'way' AND ref NOT IN (SELECT id FROM osm_ways))
+   OR (member_kind = 'relation' AND ref NOT IN (SELECT id FROM osm_relations))
+GROUP BY ALL
+"""
+
+PROJECT_NODE_TAGS_SQL = """
+WITH cur AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) rn FROM osm_nodes) WHERE rn = 1
+)
+SELECT id, tags['admin_level'] AS admin_level, tags['boundary'] AS boundary, tags['population'] AS population,
+    tags['name'] AS name, tags['place'] AS place
+FROM cur
+WHERE list_has_any(map_keys(tags), ['admin_level', 'boundary', 'population', 'name', 'place'])
+"""

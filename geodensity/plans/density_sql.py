@@ -388,3 +388,58 @@ FEATURES_PER_TILE_SQL = (
 SELECT 8 AS z, CAST(tx AS INTEGER) AS x, CAST(ty AS INTEGER) AS y, count(*) AS n_parts, sum(unknown) AS n_unknown
 FROM tiles GROUP BY tx, ty"""
 )
+
+LAYER_CHOROPLETH_SQL = (
+    "WITH classed AS ("
+    + DENSITY_CLASS_SQL
+    + "), areas AS ("
+    + ADMIN_BOUNDARIES_SQL.replace("SELECT osm_id, part_no, admin_level, name, population FROM admin", "SELECT osm_id, part_no, CAST(way_area AS DOUBLE) AS way_area FROM admin")
+    + """)
+SELECT c.osm_id, c.part_no, c.population, c.population_per_km2, c.class, c.fill,
+    row_number() OVER (ORDER BY a.way_area DESC NULLS FIRST, c.osm_id, c.part_no, c.population NULLS FIRST) AS draw_rank
+FROM classed c JOIN areas a USING (osm_id, part_no)
+WHERE c.population_per_km2 IS NOT NULL"""
+)
+
+TAG_NODE_CONFLICTS_SQL = (
+    _BASE
+    + """SELECT ap.osm_id, ap.own_population AS tag_population, m.place_osm_id, m.population AS place_population
+FROM ap JOIN matches m USING (osm_id, part_no)
+WHERE ap.n_rows = 1 AND ap.own_valid AND m.population <> ap.own_population"""
+)
+
+DENSITY_BY_LEVEL_SQL = (
+    _BASE
+    + """, per AS (
+    SELECT a.admin_level, d.osm_id, max(CASE WHEN d.population_per_km2 IS NOT NULL THEN 1 ELSE 0 END) AS known,
+        min(d.population_per_km2) AS lo, max(d.population_per_km2) AS hi, min(d.area_km2) AS area_km2
+    FROM density d JOIN ap a USING (osm_id, part_no) GROUP BY ALL
+)
+SELECT admin_level, count(*) AS n_boundaries, CAST(sum(known) AS BIGINT) AS n_known, min(lo) AS min_density,
+    max(hi) AS max_density, sum(area_km2) AS area_km2
+FROM per GROUP BY admin_level"""
+)
+
+INVALID_POPULATION_TAGS_SQL = """
+SELECT DISTINCT 'boundary_polygons' AS source, osm_id, population FROM boundary_polygons
+WHERE boundary = 'administrative' AND admin_level IN ('4', '6', '8') AND population IS NOT NULL
+  AND NOT (regexp_full_match(population, '[0-9]+') AND try_cast(population AS BIGINT) IS NOT NULL)
+UNION
+SELECT DISTINCT 'place_points', osm_id, population FROM place_points
+WHERE place IN ('municipality', 'borough', 'suburb', 'city', 'town', 'village') AND population IS NOT NULL
+  AND NOT (regexp_full_match(population, '[0-9]+') AND try_cast(population AS BIGINT) IS NOT NULL)
+"""
+
+LAYER_OUTLINES_SQL = (
+    _BASE
+    + """, known AS (SELECT DISTINCT osm_id, part_no FROM density WHERE population_per_km2 IS NOT NULL),
+segs AS (
+    SELECT e.osm_id, e.part_no, e.ring_no, sqrt((e.bx - e.ax) * (e.bx - e.ax) + (e.by_ - e.ay) * (e.by_ - e.ay)) AS len
+    FROM edges e WHERE e.bx IS NOT NULL
+)
+SELECT k.osm_id, k.part_no, CAST(r.ring_no - 1 AS INTEGER) AS ring_no, CAST(len(r.ring) AS INTEGER) AS n_vertices,
+    coalesce((SELECT sum(len) FROM segs s WHERE s.osm_id = k.osm_id AND s.part_no = k.part_no AND s.ring_no = r.ring_no), 0.0)
+        AS length_m,
+    '#ffffff' AS stroke
+FROM known k JOIN rings r USING (osm_id, part_no)"""
+)

@@ -33,6 +33,13 @@ CASES = {
     "layer_unknown": (jobs.layer_unknown, S.LAYER_UNKNOWN_SQL),
     "visible_layers": (jobs.visible_layers, S.VISIBLE_LAYERS_SQL),
     "features_per_tile": (jobs.features_per_tile, S.FEATURES_PER_TILE_SQL),
+    "layer_choropleth": (jobs.layer_choropleth, S.LAYER_CHOROPLETH_SQL),
+    "tag_node_conflicts": (jobs.tag_node_conflicts, S.TAG_NODE_CONFLICTS_SQL),
+    "density_by_level": (jobs.density_by_level, S.DENSITY_BY_LEVEL_SQL),
+    "invalid_population_tags": (jobs.invalid_population_tags, S.INVALID_POPULATION_TAGS_SQL),
+    "layer_outlines": (jobs.layer_outlines, S.LAYER_OUTLINES_SQL),
+    "missing_references": (jobs.missing_references, osm_sql.MISSING_REFERENCES_SQL),
+    "project_node_tags": (jobs.project_node_tags, osm_sql.PROJECT_NODE_TAGS_SQL),
     "current_nodes": (jobs.current_nodes, osm_sql.CURRENT_NODES_SQL),
     "duplicate_versions": (jobs.duplicate_versions, osm_sql.DUPLICATE_VERSIONS_SQL),
     "unclosed_rings": (jobs.unclosed_rings, osm_sql.UNCLOSED_RINGS_SQL),

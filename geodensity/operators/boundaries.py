@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from geodensity.functions import geometry as G
 
 DENSITY_LEVELS = ("4", "6", "8")
+# Tag columns that order parts of one id whose ring-0 boxes and areas are equal.
+TIE_BREAK_TAGS = ("admin_level", "boundary", "name", "population", "place")
 UNKNOWN_LEVELS = ("6", "8")
 
 
@@ -25,14 +27,15 @@ def number_parts(polygons: DataFrame) -> DataFrame:
     Parts are ranked by ring 0's (xmin, ymin, xmax, ymax) among all rows of
     the id, before any tag filter, so the numbering does not depend on which
     subset a job looks at. Exact box ties fall back to the stored Mercator
-    area and a hash of the geometry, which keeps the order deterministic.
+    area, then the tag texts (nulls first), then a hash of the geometry,
+    which keeps the order deterministic.
     The window shuffles on ``osm_id`` only and streams each id's rows in
     sorted order, spilling if an id has very many parts.
     """
     ring0 = F.try_element_at(F.col("way"), F.lit(1))
     boxed = polygons.select("*", *G.bbox_columns(ring0))
     order = Window.partitionBy("osm_id").orderBy(
-        "xmin", "ymin", "xmax", "ymax", "way_area", F.xxhash64("way")
+        "xmin", "ymin", "xmax", "ymax", "way_area", *TIE_BREAK_TAGS, F.xxhash64("way")
     )
     return boxed.withColumn("part_no", F.row_number().over(order))
 

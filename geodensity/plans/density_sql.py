@@ -28,7 +28,8 @@ bp AS (
         row_number() OVER (PARTITION BY osm_id ORDER BY
             list_min(list_transform(way[1], lambda p: p.x)), list_min(list_transform(way[1], lambda p: p.y)),
             list_max(list_transform(way[1], lambda p: p.x)), list_max(list_transform(way[1], lambda p: p.y)),
-            way_area) AS part_no,
+            way_area, admin_level NULLS FIRST, boundary NULLS FIRST, name NULLS FIRST,
+            population NULLS FIRST, place NULLS FIRST) AS part_no,
         count(*) OVER (PARTITION BY osm_id) AS n_rows,
         list_min(list_transform(way[1], lambda p: p.x)) AS bxmin,
         list_min(list_transform(way[1], lambda p: p.y)) AS bymin,
@@ -443,3 +444,98 @@ SELECT k.osm_id, k.part_no, CAST(r.ring_no - 1 AS INTEGER) AS ring_no, CAST(len(
     '#ffffff' AS stroke
 FROM known k JOIN rings r USING (osm_id, part_no)"""
 )
+
+ADMIN_HIERARCHY_SQL = (
+    "WITH "
+    + PARTS_CTE.strip()
+    + """,
+edges AS (
+    SELECT osm_id, part_no, x AS ax, y AS ay, lead(x) OVER w AS bx, lead(y) OVER w AS by_
+    FROM verts WINDOW w AS (PARTITION BY osm_id, part_no, ring_no ORDER BY i)
+),
+kids AS (
+    SELECT osm_id AS child_id, (bxmin + bxmax) / 2 AS px, (bymin + bymax) / 2 AS py
+    FROM ap WHERE admin_level = '8' AND part_no = 1
+),
+cand AS (
+    SELECT k.child_id, k.px, k.py, p.osm_id, p.part_no, p.admin_level
+    FROM kids k JOIN ap p ON p.admin_level IN ('4', '6')
+     AND k.px > p.bxmin AND k.px < p.bxmax AND k.py > p.bymin AND k.py < p.bymax
+),
+tested AS (
+    SELECT c.child_id, c.osm_id, c.admin_level,
+        sum(CASE WHEN (e.ay > c.py) <> (e.by_ > c.py)
+                  AND c.px < e.ax + (c.py - e.ay) * (e.bx - e.ax) / (e.by_ - e.ay) THEN 1 ELSE 0 END) AS n_cross,
+        bool_or((e.bx - e.ax) * (c.py - e.ay) - (e.by_ - e.ay) * (c.px - e.ax) = 0
+                AND c.px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                AND c.py BETWEEN least(e.ay, e.by_) AND greatest(e.ay, e.by_)) AS on_edge
+    FROM cand c JOIN edges e ON e.osm_id = c.osm_id AND e.part_no = c.part_no AND e.bx IS NOT NULL
+    GROUP BY c.child_id, c.osm_id, c.part_no, c.admin_level
+),
+inside AS (SELECT * FROM tested WHERE n_cross % 2 = 1 AND NOT on_edge)
+SELECT i.osm_id,
+    (SELECT min(osm_id) FROM inside WHERE child_id = i.osm_id AND admin_level = '6') AS parent_6,
+    (SELECT min(osm_id) FROM inside WHERE child_id = i.osm_id AND admin_level = '4') AS parent_4
+FROM (SELECT DISTINCT osm_id FROM ap WHERE admin_level = '8') i"""
+)
+
+_CONTAINMENT_CTE = """,
+kids AS (
+    SELECT osm_id AS child_id, (bxmin + bxmax) / 2 AS px, (bymin + bymax) / 2 AS py
+    FROM ap WHERE admin_level = '8' AND part_no = 1
+),
+kid_cand AS (
+    SELECT k.child_id, k.px, k.py, p.osm_id, p.part_no, p.admin_level
+    FROM kids k JOIN ap p ON p.admin_level IN ('4', '6')
+     AND k.px > p.bxmin AND k.px < p.bxmax AND k.py > p.bymin AND k.py < p.bymax
+),
+kid_tested AS (
+    SELECT c.child_id, c.osm_id, c.admin_level,
+        sum(CASE WHEN (e.ay > c.py) <> (e.by_ > c.py)
+                  AND c.px < e.ax + (c.py - e.ay) * (e.bx - e.ax) / (e.by_ - e.ay) THEN 1 ELSE 0 END) AS n_cross,
+        bool_or((e.bx - e.ax) * (c.py - e.ay) - (e.by_ - e.ay) * (c.px - e.ax) = 0
+                AND c.px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                AND c.py BETWEEN least(e.ay, e.by_) AND greatest(e.ay, e.by_)) AS on_edge
+    FROM kid_cand c JOIN edges e ON e.osm_id = c.osm_id AND e.part_no = c.part_no AND e.bx IS NOT NULL
+    GROUP BY c.child_id, c.osm_id, c.part_no, c.admin_level
+),
+inside AS (SELECT DISTINCT child_id, osm_id AS parent_id, admin_level FROM kid_tested WHERE n_cross % 2 = 1 AND NOT on_edge)
+"""
+
+TOP_DENSITY_PER_STATE_SQL = (
+    _BASE
+    + _CONTAINMENT_CTE
+    + """, munis AS (
+    SELECT d.osm_id, min(d.name) AS name, max(d.population_per_km2) AS population_per_km2
+    FROM density d JOIN ap a USING (osm_id, part_no)
+    WHERE a.admin_level = '8' AND d.population_per_km2 IS NOT NULL GROUP BY d.osm_id
+), ranked AS (
+    SELECT i.parent_id AS state_osm_id, m.osm_id, m.name, m.population_per_km2,
+        row_number() OVER (PARTITION BY i.parent_id ORDER BY m.population_per_km2 DESC, m.osm_id) AS rank
+    FROM inside i JOIN munis m ON m.osm_id = i.child_id WHERE i.admin_level = '4'
+)
+SELECT state_osm_id, CAST(rank AS INTEGER) AS rank, osm_id, name, population_per_km2 FROM ranked WHERE rank <= 10"""
+)
+
+STATE_POPULATION_CHECK_SQL = (
+    _BASE
+    + _CONTAINMENT_CTE
+    + """, districts AS (
+    SELECT osm_id, min(name) AS name, max(own_population) AS own_population
+    FROM ap WHERE admin_level = '6' AND own_valid GROUP BY osm_id
+), figures AS (
+    SELECT d.osm_id, max(d.population) AS population
+    FROM density d JOIN ap a USING (osm_id, part_no)
+    WHERE a.admin_level = '8' AND d.population IS NOT NULL
+    GROUP BY d.osm_id HAVING count(DISTINCT d.population) = 1
+), sums AS (
+    SELECT i.parent_id, count(*) AS n_children, sum(f.population) AS children_population
+    FROM inside i JOIN figures f ON f.osm_id = i.child_id
+    WHERE i.parent_id IN (SELECT osm_id FROM districts)
+    GROUP BY i.parent_id
+)
+SELECT d.osm_id, d.name, d.own_population, coalesce(s.n_children, 0) AS n_children,
+    CAST(coalesce(s.children_population, 0) AS BIGINT) AS children_population,
+    CASE WHEN d.own_population <> 0 THEN coalesce(s.children_population, 0) / d.own_population END AS ratio
+FROM districts d LEFT JOIN sums s ON s.parent_id = d.osm_id"""
+)

@@ -40,6 +40,9 @@ CASES = {
     "layer_outlines": (jobs.layer_outlines, S.LAYER_OUTLINES_SQL),
     "missing_references": (jobs.missing_references, osm_sql.MISSING_REFERENCES_SQL),
     "project_node_tags": (jobs.project_node_tags, osm_sql.PROJECT_NODE_TAGS_SQL),
+    "admin_hierarchy": (jobs.admin_hierarchy, S.ADMIN_HIERARCHY_SQL),
+    "top_density_per_state": (jobs.top_density_per_state, S.TOP_DENSITY_PER_STATE_SQL),
+    "state_population_check": (jobs.state_population_check, S.STATE_POPULATION_CHECK_SQL),
     "current_nodes": (jobs.current_nodes, osm_sql.CURRENT_NODES_SQL),
     "duplicate_versions": (jobs.duplicate_versions, osm_sql.DUPLICATE_VERSIONS_SQL),
     "unclosed_rings": (jobs.unclosed_rings, osm_sql.UNCLOSED_RINGS_SQL),

@@ -34,9 +34,8 @@ def number_parts(polygons: DataFrame) -> DataFrame:
     """
     ring0 = F.try_element_at(F.col("way"), F.lit(1))
     boxed = polygons.select("*", *G.bbox_columns(ring0))
-    order = Window.partitionBy("osm_id").orderBy(
-        "xmin", "ymin", "xmax", "ymax", "way_area", *TIE_BREAK_TAGS, F.xxhash64("way")
-    )
+    tags = [c for c in TIE_BREAK_TAGS if c in polygons.columns]
+    order = Window.partitionBy("osm_id").orderBy("xmin", "ymin", "xmax", "ymax", "way_area", *tags, F.xxhash64("way"))
     return boxed.withColumn("part_no", F.row_number().over(order))
 
 

@@ -539,3 +539,15 @@ SELECT d.osm_id, d.name, d.own_population, coalesce(s.n_children, 0) AS n_childr
     CASE WHEN d.own_population <> 0 THEN coalesce(s.children_population, 0) / d.own_population END AS ratio
 FROM districts d LEFT JOIN sums s ON s.parent_id = d.osm_id"""
 )
+
+FEATURES_IN_VIEW_SQL = (
+    _BASE
+    + ", vb AS ("
+    + VIEWPORT_BOUNDS_SQL
+    + """), boxes AS (
+    SELECT osm_id, part_no, min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax
+    FROM verts WHERE (osm_id, part_no) IN (SELECT osm_id, part_no FROM density) GROUP BY osm_id, part_no
+)
+SELECT v.view_id, b.osm_id, b.part_no FROM vb v JOIN boxes b
+  ON v.xmin <= b.xmax AND b.xmin <= v.xmax AND v.ymin <= b.ymax AND b.ymin <= v.ymax"""
+)

@@ -43,6 +43,7 @@ CASES = {
     "admin_hierarchy": (jobs.admin_hierarchy, S.ADMIN_HIERARCHY_SQL),
     "top_density_per_state": (jobs.top_density_per_state, S.TOP_DENSITY_PER_STATE_SQL),
     "state_population_check": (jobs.state_population_check, S.STATE_POPULATION_CHECK_SQL),
+    "features_in_view": (jobs.features_in_view, S.FEATURES_IN_VIEW_SQL),
     "current_nodes": (jobs.current_nodes, osm_sql.CURRENT_NODES_SQL),
     "duplicate_versions": (jobs.duplicate_versions, osm_sql.DUPLICATE_VERSIONS_SQL),
     "unclosed_rings": (jobs.unclosed_rings, osm_sql.UNCLOSED_RINGS_SQL),

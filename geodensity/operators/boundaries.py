@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodensity.functions import geometry as G
+from geodensity.operators.ranking import global_rank
 
 DENSITY_LEVELS = ("4", "6", "8")
 # Tag columns that order parts of one id whose ring-0 boxes and areas are equal.
@@ -21,22 +22,49 @@ TIE_BREAK_TAGS = ("admin_level", "boundary", "name", "population", "place")
 UNKNOWN_LEVELS = ("6", "8")
 
 
-def number_parts(polygons: DataFrame) -> DataFrame:
-    """Add ``part_no`` (1, 2, ... per ``osm_id``) and ring 0's box.
+def _part_order(polygons: DataFrame) -> list:
+    tags = [F.col(c).asc_nulls_first() for c in TIE_BREAK_TAGS if c in polygons.columns]
+    return [
+        F.col("osm_id"),
+        F.col("xmin"),
+        F.col("ymin"),
+        F.col("xmax"),
+        F.col("ymax"),
+        F.col("way_area"),
+        *tags,
+        F.col("_geom_hash"),
+    ]
+
+
+def number_parts(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Add ``part_no`` (1, 2, ... per ``osm_id``), ``n_rows`` and ring 0's box.
 
     Parts are ranked by ring 0's (xmin, ymin, xmax, ymax) among all rows of
     the id, before any tag filter, so the numbering does not depend on which
     subset a job looks at. Exact box ties fall back to the stored Mercator
     area, then the tag texts (nulls first), then a hash of the geometry,
     which keeps the order deterministic.
-    The window shuffles on ``osm_id`` only and streams each id's rows in
-    sorted order, spilling if an id has very many parts.
+
+    No step gathers one id's rows in one task: rows get a global rank from
+    a range-partitioned sort on (osm_id, box, ...), which spreads even an id
+    with a third of all rows over many tasks; one partial aggregate per id
+    gives its first rank and row count, and ``part_no`` is the distance from
+    that first rank. ``extra`` maps names to columns to compute before the
+    rows are stored (so they are computed once) and to sum per id, as
+    ``sum_<name>``.
     """
     ring0 = F.try_element_at(F.col("way"), F.lit(1))
-    boxed = polygons.select("*", *G.bbox_columns(ring0))
-    tags = [c for c in TIE_BREAK_TAGS if c in polygons.columns]
-    order = Window.partitionBy("osm_id").orderBy("xmin", "ymin", "xmax", "ymax", "way_area", *tags, F.xxhash64("way"))
-    return boxed.withColumn("part_no", F.row_number().over(order))
+    boxed = polygons.select("*", *G.bbox_columns(ring0), F.xxhash64("way").alias("_geom_hash"))
+    for name, col in (extra or {}).items():
+        boxed = boxed.withColumn(name, col)
+    ranked = global_rank(boxed, _part_order(boxed), "_g")
+    sums = [F.sum(name).alias(f"sum_{name}") for name in (extra or {})]
+    per_id = ranked.groupBy("osm_id").agg(F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("n_rows"), *sums)
+    return (
+        ranked.join(per_id, "osm_id")
+        .withColumn("part_no", (F.col("_g") - F.col("_g0") + 1).cast("int"))
+        .drop("_g", "_g0", "_geom_hash")
+    )
 
 
 def is_admin(levels: Sequence[str] = DENSITY_LEVELS):
@@ -63,9 +91,14 @@ def part_counts(polygons: DataFrame) -> DataFrame:
     )
 
 
+def with_equal_area_column():
+    """The part's EPSG:3035 area in km^2, as a column of ``way``."""
+    return G.equal_area_km2(F.col("way"))
+
+
 def with_equal_area(parts: DataFrame) -> DataFrame:
     """Add ``part_km2``: the part's EPSG:3035 area in km^2."""
-    return parts.withColumn("part_km2", G.equal_area_km2(F.col("way")))
+    return parts.withColumn("part_km2", with_equal_area_column())
 
 
 def boundary_areas(admin_parts: DataFrame, by_name: bool = True) -> DataFrame:

@@ -27,7 +27,7 @@ node, and so on), which is only useful for parity checks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geodensity.functions.population import density_per_km2, is_valid_population, parse_population
@@ -36,7 +36,7 @@ from geodensity.operators.boundaries import (
     UNKNOWN_LEVELS,
     is_admin,
     number_parts,
-    with_equal_area,
+    with_equal_area_column,
 )
 from geodensity.operators.places import match_places, populated_places
 from geodensity.session import materialize
@@ -61,12 +61,13 @@ def admin_parts(polygons: DataFrame) -> DataFrame:
 
     Adds ``n_parts`` (rows of the id in the whole table), ``own_valid``,
     ``own_population``, ``part_km2`` and ``area_km2`` (summed over the
-    boundary's administrative parts). Numbering, counting and summing share
-    one shuffle on ``osm_id``.
+    boundary's administrative parts). The equal-area size is computed once,
+    for administrative rows only, and the count and sum come from the same
+    per-id aggregate as the numbering.
     """
-    by_id = Window.partitionBy("osm_id")
-    numbered = number_parts(polygons).withColumn("n_parts", F.count(F.lit(1)).over(by_id))
-    admin = with_equal_area(numbered.filter(is_admin(DENSITY_LEVELS)))
+    km2 = F.when(is_admin(DENSITY_LEVELS), with_equal_area_column())
+    numbered = number_parts(polygons, {"part_km2": km2})
+    admin = numbered.filter(is_admin(DENSITY_LEVELS))
     return admin.select(
         "osm_id",
         "part_no",
@@ -79,11 +80,11 @@ def admin_parts(polygons: DataFrame) -> DataFrame:
         "ymin",
         "xmax",
         "ymax",
-        "n_parts",
+        F.col("n_rows").alias("n_parts"),
         is_valid_population(F.col("population")).alias("own_valid"),
         parse_population(F.col("population")).alias("own_population"),
         "part_km2",
-        F.sum("part_km2").over(by_id).alias("area_km2"),
+        F.col("sum_part_km2").alias("area_km2"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geodensity.functions import geometry as G
@@ -20,6 +20,8 @@ DENSITY_LEVELS = ("4", "6", "8")
 # Tag columns that order parts of one id whose ring-0 boxes and areas are equal.
 TIE_BREAK_TAGS = ("admin_level", "boundary", "name", "population", "place")
 UNKNOWN_LEVELS = ("6", "8")
+# Rows of one id above which it is numbered without a per-id window.
+HOT_ID_ROWS = 100_000
 
 
 def _part_order(polygons: DataFrame) -> list:
@@ -36,7 +38,7 @@ def _part_order(polygons: DataFrame) -> list:
     ]
 
 
-def number_parts(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
+def number_parts(polygons: DataFrame, extra: dict | None = None, hot_rows: int = HOT_ID_ROWS) -> DataFrame:
     """Add ``part_no`` (1, 2, ... per ``osm_id``), ``n_rows`` and ring 0's box.
 
     Parts are ranked by ring 0's (xmin, ymin, xmax, ymax) among all rows of
@@ -45,26 +47,34 @@ def number_parts(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
     area, then the tag texts (nulls first), then a hash of the geometry,
     which keeps the order deterministic.
 
-    No step gathers one id's rows in one task: rows get a global rank from
-    a range-partitioned sort on (osm_id, box, ...), which spreads even an id
-    with a third of all rows over many tasks; one partial aggregate per id
-    gives its first rank and row count, and ``part_no`` is the distance from
-    that first rank. ``extra`` maps names to columns to compute before the
-    rows are stored (so they are computed once) and to sum per id, as
-    ``sum_<name>``.
+    Ids with at most ``hot_rows`` rows are numbered by a window over the id,
+    so no task holds more than that many rows of one id. Ids above the bound
+    (found by a count over the id column alone) are numbered by a global
+    rank from a range-partitioned sort, which spreads one id over many
+    tasks, minus the id's first rank. ``extra`` maps names to columns that
+    are computed once per row and also summed per id as ``sum_<name>``.
     """
     ring0 = F.try_element_at(F.col("way"), F.lit(1))
     boxed = polygons.select("*", *G.bbox_columns(ring0), F.xxhash64("way").alias("_geom_hash"))
     for name, col in (extra or {}).items():
         boxed = boxed.withColumn(name, col)
-    ranked = global_rank(boxed, _part_order(boxed), "_g")
     sums = [F.sum(name).alias(f"sum_{name}") for name in (extra or {})]
-    per_id = ranked.groupBy("osm_id").agg(F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("n_rows"), *sums)
-    return (
-        ranked.join(per_id, "osm_id")
+    per_id = boxed.groupBy("osm_id").agg(F.count(F.lit(1)).alias("n_rows"), *sums)
+    joined = boxed.join(per_id, "osm_id")
+    order = _part_order(boxed)
+    by_id = Window.partitionBy("osm_id").orderBy(*order[1:])
+    small = joined.filter(F.col("n_rows") <= hot_rows).withColumn("part_no", F.row_number().over(by_id))
+    hot = polygons.groupBy("osm_id").count().filter(F.col("count") > hot_rows).limit(1).count() > 0
+    if not hot:
+        return small.drop("_geom_hash")
+    ranked = global_rank(joined.filter(F.col("n_rows") > hot_rows), order, "_g")
+    firsts = ranked.groupBy("osm_id").agg(F.min("_g").alias("_g0"))
+    big = (
+        ranked.join(firsts, "osm_id")
         .withColumn("part_no", (F.col("_g") - F.col("_g0") + 1).cast("int"))
-        .drop("_g", "_g0", "_geom_hash")
+        .drop("_g", "_g0")
     )
+    return small.unionByName(big).drop("_geom_hash")
 
 
 def is_admin(levels: Sequence[str] = DENSITY_LEVELS):

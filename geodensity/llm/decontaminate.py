@@ -9,7 +9,7 @@ leaves the fewest candidates. The job
    not fit into the document (length and position);
 3. compares the window's words with the document's words at each place left.
 
-Everything is DataFrame functions. The item shingles are broadcast only if they are few.
+Everything is DataFrame functions. Item shingles and candidates are broadcast only if they are few.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from geodensity.session import materialize
 
 WINDOW = 10
 SHINGLE = 3
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BROADCAST_DOCS = 20_000
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_CASED_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
     """ASCII letters (lower-cased), digits and non-ASCII characters in runs; none for a null text."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), SEPARATORS), ""), F.array().cast("array<string>"))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,13 +40,13 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _shingles(words: Column, sizes: list[int]) -> Column:
-    """Hash of the shingle at each word, for each size in turn; past the end a shingle has fewer words."""
-
-    def of(size: int) -> Column:
-        return F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, size)]))
-
-    return F.concat(*map(of, sizes))
+def _shingle_places(docs: DataFrame, id_col: str, text_col: str, sizes: list[int]) -> DataFrame:
+    """``id``, ``n`` (words), ``place`` and ``shingle`` (hash) for each word and size; past the end a shingle has fewer words."""
+    words = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("w0"))
+    later = [F.slice("w0", k + 1, F.greatest(F.size("w0"), F.lit(1))).alias(f"w{k}") for k in range(1, max(sizes))]
+    places = words.select("id", F.size("w0").alias("n"), F.posexplode(F.arrays_zip("w0", *later)).alias("place", "next"))
+    shingles = [F.xxhash64(*[F.col("next")[f"w{k}"] for k in range(size)]) for size in sizes]
+    return places.select("id", "n", "place", (F.explode(F.array(*shingles)) if len(sizes) > 1 else shingles[0]).alias("shingle"))
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -76,14 +78,8 @@ def find_benchmark_passages(
     spans = materialize(_item_windows(items, window))
     sizes = sorted((r["size"] for r in spans.select("size").distinct().collect()), reverse=True) or [SHINGLE]
 
-    shingles = _with(words_of(F.col(text_col)), lambda words: F.struct(F.size(words).alias("n"), _shingles(words, sizes).alias("all")))
-    places = (
-        docs.select(F.col(id_col).alias("id"), shingles.alias("shingles"))
-        .select("id", F.col("shingles.n").alias("n"), F.posexplode("shingles.all").alias("place", "shingle"))
-        .join(broadcast_if_small(spans.select("shingle").distinct()), "shingle")
-        .select("id", "n", "shingle", (F.col("place") % F.col("n")).alias("place"))
-    )
-    found = materialize(places)
+    item_shingles = broadcast_if_small(spans.select("shingle").distinct())
+    found = materialize(_shingle_places(docs, id_col, text_col, sizes).join(item_shingles, "shingle"))
     rarity = found.groupBy("shingle").count()
     rarest = Window.partitionBy("item", "start").orderBy("count", "shingle", "at")
     prefixes = (
@@ -102,6 +98,7 @@ def find_benchmark_passages(
         .agg(F.collect_list(F.struct("shift", "item_id", "item_words")).alias("candidates"))
         .withColumnRenamed("id", "of_id")
     )
+    n_words = F.coalesce(F.size(F.array_remove(F.split(F.col("row")[text_col], _CASED_SEPARATORS), "")), F.lit(0))
 
     def occurrences(words: Column, c: Column) -> Column:
         length = F.least(F.lit(window), F.size(c["item_words"]))
@@ -120,9 +117,9 @@ def find_benchmark_passages(
 
     judged = (
         docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"))
-        .join(candidates, F.col("id").eqNullSafe(F.col("of_id")), "left")
-        .select("row", _with(words_of(F.col("row")[text_col]), judge).alias("judged"))
-        .select("row", "judged.n_words", "judged.found")
+        .join(broadcast_if_small(candidates, BROADCAST_DOCS), F.col("id").eqNullSafe(F.col("of_id")), "left")
+        .select("row", F.when(F.col("candidates").isNotNull(), _with(words_of(F.col("row")[text_col]), judge)).alias("judged"))
+        .select("row", F.coalesce("judged.n_words", n_words).alias("n_words"), "judged.found")
     )
     hits = F.size(F.array_distinct(F.flatten(F.transform("found", lambda o: o["hit"]))))
     names = F.array_compact(F.transform("found", lambda o: o["item_id"]))

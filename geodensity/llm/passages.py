@@ -59,8 +59,11 @@ def marker_phrases(words: Words, hashes: np.ndarray, window: int, phrase: int) -
 
 
 def _codes(hashes: np.ndarray) -> str:
-    """One character for each word, from 20 bits of its hash."""
-    return (np.uint32(0x10000) + (hashes >> np.uint64(44)).astype(np.uint32)).astype("<u4").tobytes().decode("utf-32-le")
+    """Two characters for each word, of 64 kinds each: nodes of the automaton then have few children."""
+    codes = np.empty((len(hashes), 2), dtype=np.uint8)
+    codes[:, 0] = (hashes >> np.uint64(58)) + np.uint64(0x40)
+    codes[:, 1] = ((hashes >> np.uint64(52)) & np.uint64(63)) + np.uint64(0x80)
+    return codes.tobytes().decode("latin-1")
 
 
 def remove_repeated_passages(
@@ -107,9 +110,9 @@ def remove_repeated_passages(
         at, values = windows(words, hashes, window)
         stream, automaton = _codes(hashes), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for place in phrases["at"].to_pylist():
-            automaton.add_word(stream[place : place + phrase])
+            automaton.add_word(stream[2 * place : 2 * (place + phrase)])
         automaton.make_automaton()
-        found = np.fromiter((end for end, _ in automaton.iter(stream)) if len(phrases) else (), dtype=np.int64) - (phrase - 1)
+        found = np.fromiter((end for end, _ in automaton.iter(stream)) if len(phrases) else (), dtype=np.int64) // 2 - (phrase - 1)
         # A window that begins up to `reach` words before a phrase holds it.
         reach = window - phrase
         near = covered(found, reach + 1, len(hashes) + reach)[reach:][at]
@@ -127,10 +130,11 @@ def remove_repeated_passages(
     def strip(table: pa.Table, known: pa.Table) -> pa.Table:
         rows, _, words = read(table)
         at, values = windows(words, words.hashes(), window)
-        again = np.isin(values, known["passage"].to_numpy().view(np.uint64))
         order = np.argsort(values, kind="stable")
-        again[order[1:][values[order[1:]] == values[order[:-1]]]] = True
-        removed = covered(at[again], window, len(words.starts))
+        values, known = values[order], np.append(np.sort(known["passage"].to_numpy().view(np.uint64)), np.uint64(0))
+        again = (known[np.searchsorted(known[:-1], values)] == values) & (len(known) > 1)
+        again[1:] |= values[1:] == values[:-1]
+        removed = covered(at[order[again]], window, len(words.starts))
         rows = rows.set_column(names.index(text_col), text_col, _join_words(words, ~removed))
         return rows.append_column("n_words", pa.array(words.counts)).append_column("n_removed", pa.array(words.per_text(removed)))
 

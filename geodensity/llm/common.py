@@ -28,3 +28,8 @@ def block_count(docs: DataFrame, text_col: str, block_bytes: int) -> int:
 def block_of(id_column: Column, n_blocks: int) -> Column:
     """The block that a document's id deals it to."""
     return F.pmod(F.xxhash64(id_column), F.lit(n_blocks)).cast("int")
+
+
+def held_out(id_column: Column, parts: int, part: int) -> Column:
+    """Whether a document belongs to the part that models don't learn from, by a checksum of its id."""
+    return F.coalesce(F.crc32(id_column.cast("string")) % parts == part, F.lit(False))

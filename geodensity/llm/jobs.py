@@ -6,17 +6,26 @@ The operators in this package return texts, links and lists; the jobs apply them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geodensity.llm.common import held_out
 from geodensity.llm.decontaminate import find_benchmark_passages
+from geodensity.llm.hosts import filter_urls
+from geodensity.llm.licenses import find_licenses
 from geodensity.llm.mixing import mix_sources
 from geodensity.llm.passages import remove_repeated_passages
+from geodensity.llm.ppm import learn_contexts, with_code_length
 from geodensity.llm.quality import COUNTS, judge, thresholds, with_counts
 from geodensity.llm.simhash import near_duplicates
+from geodensity.llm.toxicity import learn, score_toxicity
+from geodensity.llm.unigrams import with_word_likelihood
 from geodensity.session import materialize
 
 
+BASE_LICENSES = ("mit", "apache-2", "cc-by-nc")
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -58,3 +67,48 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes from every document, with its source's size and target."""
     mixed = mix_sources(_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of them, set apart by a checksum of the id, is never learnt from."""
+    docs, labels = _table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "labels").select("doc_id", "toxic")
+    models = learn(docs.join(labels, "doc_id").filter(~held_out(F.col("doc_id"), 3, 1)))
+    return score_toxicity(docs, models).select(
+        "row.doc_id", held_out(F.col("row.doc_id"), 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under single-word counts and under the byte-context model."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    training = docs.filter(~held_out(F.col("doc_id"), 7, 2))
+    trie = learn_contexts(training)
+    scored = with_code_length(with_word_likelihood(docs, training), trie)
+    return scored.select("doc_id", held_out(F.col("doc_id"), 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document: places without errors, and labels with and without inexact finds."""
+    found = find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    exact = F.filter("matches", lambda m: (m["errors"] == 0) & m["label"].isin(*BASE_LICENSES))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(exact, lambda m: m["first_word"])
+    likeness = F.transform("matches", lambda m: 1 - m["errors"] / F.greatest(F.length(m["found"]), F.lit(1)))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"),
+    )
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by the rules for its URL, else by the trust of its host."""
+    return filter_urls(_table(spark, root, "pages"))

@@ -53,17 +53,8 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, lambda b: b.column("text")):
             words = read_words(batch.column("text"), lower=True)
-            # Words move together so that one space parts them, whatever stood there before.
-            size = words.ends - words.starts
-            ends = np.cumsum(size + 1) - 1
-            starts = ends - size
-            keep = np.zeros(len(words.data) + 1, dtype=np.int8)
-            keep[words.starts] += 1
-            keep[words.ends + 1] -= 1
-            joined = words.data[np.cumsum(keep)[:-1] > 0] if len(starts) else words.data[:0]
-            joined = joined.copy()
-            joined[ends] = 0x20
-            joined, starts, ends = joined.tobytes(), starts.tolist(), ends.tolist()
+            joined, starts, ends = words.spaced()
+            starts, ends = starts.tolist(), ends.tolist()
             first = words.first.tolist()
             bits = [fingerprint(joined, starts[i:j], ends[i:j], shingle) for i, j in zip(first, first[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(

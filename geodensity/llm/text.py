@@ -113,6 +113,17 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.ends)
 
+    def spaced(self) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The words one space apart, whatever stood between them, with their new places."""
+        sizes = self.ends - self.starts
+        ends = np.cumsum(sizes + 1) - 1
+        steps = np.zeros(len(self.data) + 2, dtype=np.int8)
+        steps[self.starts] += 1
+        steps[self.ends + 1] -= 1
+        data = self.data[np.cumsum(steps[:-2], dtype=np.int8) > 0]
+        data[ends] = 0x20
+        return data.tobytes(), ends - sizes, ends
+
     def per_text(self, of_words: np.ndarray) -> np.ndarray:
         """Sum of a value per word over each text."""
         sums = np.concatenate([[0], np.cumsum(of_words)])
@@ -149,6 +160,14 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
+def sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
     """Cut batches so that one holds some megabytes of text, or a single longer text."""
     for batch in batches:

@@ -27,6 +27,6 @@ def parse_population(text: Column) -> Column:
 def density_per_km2(population: Column, area_km2: Column) -> Column:
     """Population over area, rounded to the nearest integer with halves to even.
 
-    Null when the area is zero or unknown, instead of a division error.
+    Null when the area is zero or unknown, or when the result exceeds 64 bits.
     """
-    return F.when(area_km2 > 0, F.bround(population / area_km2, 0).cast("long"))
+    return F.when(area_km2 > 0, F.bround(population / area_km2, 0).try_cast("long"))

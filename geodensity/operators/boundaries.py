@@ -10,18 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodensity.functions import geometry as G
 from geodensity.operators.ranking import global_rank
+from geodensity.session import materialize
 
 DENSITY_LEVELS = ("4", "6", "8")
 # Tag columns that order parts of one id whose ring-0 boxes and areas are equal.
 TIE_BREAK_TAGS = ("admin_level", "boundary", "name", "population", "place")
 UNKNOWN_LEVELS = ("6", "8")
-# Rows of one id above which it is numbered without a per-id window.
-HOT_ID_ROWS = 100_000
 
 
 def _part_order(polygons: DataFrame) -> list:
@@ -38,43 +37,43 @@ def _part_order(polygons: DataFrame) -> list:
     ]
 
 
-def number_parts(polygons: DataFrame, extra: dict | None = None, hot_rows: int = HOT_ID_ROWS) -> DataFrame:
-    """Add ``part_no`` (1, 2, ... per ``osm_id``), ``n_rows`` and ring 0's box.
+def number_parts(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Add ``part_no`` (1, 2, ... per ``osm_id``), ``n_rows``, ring 0's box and part 1's centre.
 
     Parts are ranked by ring 0's (xmin, ymin, xmax, ymax) among all rows of
     the id, before any tag filter, so the numbering does not depend on which
     subset a job looks at. Exact box ties fall back to the stored Mercator
     area, then the tag texts (nulls first), then a hash of the geometry,
-    which keeps the order deterministic.
-
-    Ids with at most ``hot_rows`` rows are numbered by a window over the id,
-    so no task holds more than that many rows of one id. Ids above the bound
-    (found by a count over the id column alone) are numbered by a global
-    rank from a range-partitioned sort, which spreads one id over many
-    tasks, minus the id's first rank. ``extra`` maps names to columns that
-    are computed once per row and also summed per id as ``sum_<name>``.
+    which keeps the order deterministic. ``first_x`` and ``first_y`` are the
+    centre of the box of the id's part 1, whatever its tags.
+
+    One path serves ids of every size: rows without their geometry get a
+    global rank from a range-partitioned sort, which spreads one id over many
+    tasks, minus the id's first rank, and are joined back by id and row hash.
+    ``extra`` maps names to columns that are computed once per row and also
+    summed per id as ``sum_<name>``.
     """
     ring0 = F.try_element_at(F.col("way"), F.lit(1))
-    boxed = polygons.select("*", *G.bbox_columns(ring0), F.xxhash64("way").alias("_geom_hash"))
-    for name, col in (extra or {}).items():
-        boxed = boxed.withColumn(name, col)
-    sums = [F.sum(name).alias(f"sum_{name}") for name in (extra or {})]
-    per_id = boxed.groupBy("osm_id").agg(F.count(F.lit(1)).alias("n_rows"), *sums)
-    joined = boxed.join(per_id, "osm_id")
-    order = _part_order(boxed)
-    by_id = Window.partitionBy("osm_id").orderBy(*order[1:])
-    small = joined.filter(F.col("n_rows") <= hot_rows).withColumn("part_no", F.row_number().over(by_id))
-    hot = polygons.groupBy("osm_id").count().filter(F.col("count") > hot_rows).limit(1).count() > 0
-    if not hot:
-        return small.drop("_geom_hash")
-    ranked = global_rank(joined.filter(F.col("n_rows") > hot_rows), order, "_g")
-    firsts = ranked.groupBy("osm_id").agg(F.min("_g").alias("_g0"))
-    big = (
-        ranked.join(firsts, "osm_id")
+    tags = [c for c in TIE_BREAK_TAGS if c in polygons.columns]
+    keyed = polygons.withColumn("_row", F.xxhash64("way", "way_area", *tags))
+    extras = [col.alias(name) for name, col in (extra or {}).items()]
+    slim = materialize(keyed.select("osm_id", "_row", "way_area", *tags, *G.bbox_columns(ring0), F.xxhash64("way").alias("_geom_hash"), *extras))
+    ranked = global_rank(slim, _part_order(slim), "_g")
+    centre = F.struct(((F.col("xmin") + F.col("xmax")) / 2).alias("x"), ((F.col("ymin") + F.col("ymax")) / 2).alias("y"))
+    per_id = ranked.groupBy("osm_id").agg(
+        F.min("_g").alias("_g0"),
+        F.min(F.struct("_g", centre.alias("centre"))).alias("_first"),
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.sum(name).alias(f"sum_{name}") for name in (extra or {})],
+    )
+    numbers = (
+        ranked.join(per_id, "osm_id")
         .withColumn("part_no", (F.col("_g") - F.col("_g0") + 1).cast("int"))
-        .drop("_g", "_g0")
+        .withColumn("first_x", F.col("_first.centre.x"))
+        .withColumn("first_y", F.col("_first.centre.y"))
+        .drop("_g", "_g0", "_first", "_geom_hash", "way_area", *tags)
     )
-    return small.unionByName(big).drop("_geom_hash")
+    return keyed.join(numbers, ["osm_id", "_row"]).drop("_row")
 
 
 def is_admin(levels: Sequence[str] = DENSITY_LEVELS):

@@ -35,6 +35,27 @@ DEFAULT_BAND_M = 16384.0
 MASK_FRAME = (-MERCATOR_HALF_WORLD, -mercator_xy(0.0, 80.0)[1], MERCATOR_HALF_WORLD, mercator_xy(0.0, 80.0)[1])
 
 
+# Coordinates are rounded to 53 bits, so a point computed on a slanted edge lies some units beside it.
+_ROUNDING = 2.0**-48
+
+
+def _on_line(e: Column, px: Column, py: Column) -> Column:
+    """True when a point lies on the line through ``e``, up to the rounding of its coordinates."""
+    rx, ry = e["bx"] - e["ax"], e["by"] - e["ay"]
+    off = F.abs(rx * (py - e["ay"]) - ry * (px - e["ax"]))
+    return off <= _ROUNDING * (F.abs(px) + F.abs(py)) * (F.abs(rx) + F.abs(ry))
+
+
+def _on_border(edges: Column, px: Column, py: Column) -> Column:
+    """True when a point lies on one of the edges, up to rounding."""
+    reach = _ROUNDING * (F.abs(px) + F.abs(py))
+
+    def between(v: Column, a: Column, b: Column) -> Column:
+        return (v >= F.least(a, b) - reach) & (v <= F.greatest(a, b) + reach)
+
+    return F.exists(edges, lambda e: between(px, e["ax"], e["bx"]) & between(py, e["ay"], e["by"]) & _on_line(e, px, py))
+
+
 def _cut_params(e: Column, b_edges: Column) -> Column:
     """Parameters t in (0, 1) where edge ``e`` meets the border: its vertices on e and proper crossings."""
     rx, ry = e["bx"] - e["ax"], e["by"] - e["ay"]
@@ -43,7 +64,7 @@ def _cut_params(e: Column, b_edges: Column) -> Column:
     def vertex_t(f: Column) -> Column:
         vx, vy = f["ax"] - e["ax"], f["ay"] - e["ay"]
         t = (vx * rx + vy * ry) / rr
-        return F.when((rr > 0) & (rx * vy - ry * vx == 0) & (t > 0) & (t < 1), t)
+        return F.when((rr > 0) & _on_line(e, f["ax"], f["ay"]) & (t > 0) & (t < 1), t)
 
     def crossing_t(f: Column) -> Column:
         wx, wy = f["bx"] - f["ax"], f["by"] - f["ay"]
@@ -88,7 +109,7 @@ def within(part: Column, border: Column) -> Column:
         strip, near = g["strip"], g["near"]
 
         def covered(px: Column, py: Column) -> Column:
-            return G.crossing_parity(strip, px, py) | G.on_boundary(near, px, py)
+            return G.crossing_parity(strip, px, py) | _on_border(near, px, py)
 
         vertices_in = F.forall(g["a_pts"], lambda v: covered(v["x"], v["y"]))
         edges_in = F.forall(g["a_edges"], lambda e: _edge_pieces_covered(e, near, covered))

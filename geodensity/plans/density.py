@@ -80,6 +80,8 @@ def admin_parts(polygons: DataFrame) -> DataFrame:
         "ymin",
         "xmax",
         "ymax",
+        "first_x",
+        "first_y",
         F.col("n_rows").alias("n_parts"),
         is_valid_population(F.col("population")).alias("own_valid"),
         parse_population(F.col("population")).alias("own_population"),

@@ -383,8 +383,8 @@ FEATURES_PER_TILE_SQL = (
 ), tiles AS (
     SELECT osm_id, part_no, unknown, tx, ty
     FROM spans,
-        range(CAST(floor((bxmin + 20037508.342789244) / side) AS BIGINT), CAST(floor((bxmax + 20037508.342789244) / side) AS BIGINT) + 1) a(tx),
-        range(CAST(floor((20037508.342789244 - bymax) / side) AS BIGINT), CAST(floor((20037508.342789244 - bymin) / side) AS BIGINT) + 1) b(ty)
+        range(CAST(ceil((bxmin + 20037508.342789244) / side) AS BIGINT) - 1, CAST(floor((bxmax + 20037508.342789244) / side) AS BIGINT) + 1) a(tx),
+        range(CAST(ceil((20037508.342789244 - bymax) / side) AS BIGINT) - 1, CAST(floor((20037508.342789244 - bymin) / side) AS BIGINT) + 1) b(ty)
 )
 SELECT 8 AS z, CAST(tx AS INTEGER) AS x, CAST(ty AS INTEGER) AS y, count(*) AS n_parts, sum(unknown) AS n_unknown
 FROM tiles GROUP BY tx, ty"""
@@ -455,7 +455,7 @@ edges AS (
 ),
 kids AS (
     SELECT osm_id AS child_id, (bxmin + bxmax) / 2 AS px, (bymin + bymax) / 2 AS py
-    FROM ap WHERE admin_level = '8' AND part_no = 1
+    FROM bp WHERE part_no = 1 AND osm_id IN (SELECT osm_id FROM ap WHERE admin_level = '8')
 ),
 cand AS (
     SELECT k.child_id, k.px, k.py, p.osm_id, p.part_no, p.admin_level
@@ -482,7 +482,7 @@ FROM (SELECT DISTINCT osm_id FROM ap WHERE admin_level = '8') i"""
 _CONTAINMENT_CTE = """,
 kids AS (
     SELECT osm_id AS child_id, (bxmin + bxmax) / 2 AS px, (bymin + bymax) / 2 AS py
-    FROM ap WHERE admin_level = '8' AND part_no = 1
+    FROM bp WHERE part_no = 1 AND osm_id IN (SELECT osm_id FROM ap WHERE admin_level = '8')
 ),
 kid_cand AS (
     SELECT k.child_id, k.px, k.py, p.osm_id, p.part_no, p.admin_level

@@ -72,7 +72,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a third of them, set apart by a checksum of the id, is never learnt from."""
     docs, labels = _table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "labels").select("doc_id", "toxic")
-    models = learn(docs.join(labels, "doc_id").filter(~held_out(F.col("doc_id"), 3, 1)))
+    models = learn(docs, labels.filter(~held_out(F.col("doc_id"), 3, 1)))
     return score_toxicity(docs, models).select(
         "row.doc_id", held_out(F.col("row.doc_id"), 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
@@ -82,8 +82,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under single-word counts and under the byte-context model."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     training = docs.filter(~held_out(F.col("doc_id"), 7, 2))
-    trie = learn_contexts(training)
-    scored = with_code_length(with_word_likelihood(docs, training), trie)
+    contexts = learn_contexts(training)
+    scored = with_code_length(with_word_likelihood(docs, training), contexts)
     return scored.select("doc_id", held_out(F.col("doc_id"), 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

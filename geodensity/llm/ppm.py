@@ -12,6 +12,8 @@ the text before.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +125,20 @@ class ContextTrie:
         return sums
 
 
-def learn_contexts(docs: DataFrame, text_col: str = "text", order: int = ORDER, max_nodes: int = MAX_NODES) -> ContextTrie:
+@dataclass
+class ContextCounts:
+    """What a trie is built from; each Python worker builds its own once, so only the counts travel."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    order: int = ORDER
+
+    @cached_property
+    def trie(self) -> ContextTrie:
+        return ContextTrie(self.grams, self.counts, self.order)
+
+
+def learn_contexts(docs: DataFrame, text_col: str = "text", order: int = ORDER, max_nodes: int = MAX_NODES) -> ContextCounts:
     """Train on all texts of ``docs``.
 
     Counts cover every text and are summed by Spark. The trie has to fit into every task, so while it has over
@@ -134,18 +149,18 @@ def learn_contexts(docs: DataFrame, text_col: str = "text", order: int = ORDER,
         nearer = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
         counts = materialize(counts.groupBy(nearer.alias("gram")).agg(F.sum("n").alias("n")))
         order -= 1
-    table = counts.toPandas()
-    return ContextTrie(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), order)
+    table = counts.toArrow()
+    return ContextCounts(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), order)
 
 
-def with_code_length(docs: DataFrame, trie: ContextTrie, text_col: str = "text") -> DataFrame:
+def with_code_length(docs: DataFrame, counts: ContextCounts, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score``, the log10 probability of each text; a null text is an empty one."""
     docs = docs.drop("score")
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, lambda b: b.column(text_col)):
-            scores = pa.array(shared.value.score(*text_bytes(batch.column(text_col))))
+            scores = pa.array(shared.value.trie.score(*text_bytes(batch.column(text_col))))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
 
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))

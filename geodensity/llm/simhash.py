@@ -26,7 +26,7 @@ from geodensity.operators.components import connected_components
 from geodensity.session import materialize
 
 SEED = 42
-SUBTREE_ROWS = 16_384
+SUBTREE_ROWS = 4_096
 _PAIRS_AT_ONCE = 1 << 20
 _SMALL_PAIR = 16
 

@@ -46,10 +46,11 @@ class ClassModels:
     offset: float = 0.0
 
     @classmethod
-    def fit(cls, pairs: pd.DataFrame) -> ClassModels:
-        """From the distinct pairs ``before``, ``word`` and whether each occurs in ``toxic`` and ``ordinary`` texts."""
-        words, at = np.unique(pairs["word"].to_numpy().view(np.uint64), return_inverse=True)
-        follows = np.stack([np.bincount(at, pairs[c] > 0, len(words)) for c in ("toxic", "ordinary")], axis=1)
+    def fit(cls, counts: pa.Table) -> ClassModels:
+        """From each ``word`` and how many different words it follows in ``toxic`` and in ``ordinary`` texts."""
+        words = counts["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        words, follows = words[order], np.stack([counts[c].to_numpy()[order] for c in ("toxic", "ordinary")], axis=1)
         total = np.maximum(follows.sum(axis=0), 1)
         freed = np.minimum(follows, DISCOUNT)
         shared = max(freed.sum(), DISCOUNT) / total.sum() / max(len(words), 1)
@@ -85,16 +86,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0] / scale), float(beta[1])
 
 
-def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", docs_per_class: int = DOCS_PER_CLASS) -> ClassModels:
-    """Fit the models on at most ``docs_per_class`` texts labelled 1 and as many labelled 0.
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", docs_per_class: int = DOCS_PER_CLASS) -> ClassModels:
+    """Fit the models on at most ``docs_per_class`` documents labelled 1 and as many labelled 0.
 
-    The sample is the texts whose ids have the smallest hashes. Three quarters of it give the counts, the
-    rest the logistic curve. Rows without label or text are left out; without any row of a class all scores are
-    near the other one.
+    The sample is the labelled ids with the smallest hashes; only these few ids are sent to all tasks, and no
+    other text is moved. Three quarters of it give the counts, the rest the logistic curve. Rows without label
+    or text are left out; without any row of a class all scores are near the other one.
     """
-    rows = labelled.select(F.xxhash64(F.col(id_col)).alias("at"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    parts = [rows.filter((F.col("toxic") == label) & F.col("text").isNotNull()).orderBy("at", "text").limit(docs_per_class) for label in (0, 1)]
-    sample = materialize(parts[0].unionAll(parts[1]).repartition(16, "at"))
+    known = labels.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col)).alias("at"), F.col(label_col).cast("int").alias("toxic"))
+    parts = [known.filter(F.col("toxic") == label).orderBy("at").limit(docs_per_class) for label in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+    sample = materialize(texts.join(F.broadcast(parts[0].unionAll(parts[1])), "id").select("at", "text", "toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, lambda b: b.column("text")):
@@ -106,8 +108,9 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     is_count = F.pmod("at", F.lit(4)) > 0
     pairs = sample.filter(is_count).mapInArrow(count, "before bigint, word bigint, toxic bigint, ordinary bigint")
-    models = ClassModels.fit(pairs.groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas())
-
+    follows = pairs.groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    words = follows.groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("ordinary") > 0).alias("ordinary"))
+    models = ClassModels.fit(words.toArrow())
     shared = sample.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +118,8 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             gaps = shared.value.gaps(read_words(batch.column("text"), lower=True))
             yield pa.RecordBatch.from_arrays([pa.array(gaps), batch.column("toxic")], names=["gap", "toxic"])
 
-    held = sample.filter(~is_count).mapInArrow(measure, "gap double, toxic int").toPandas()
-    models.slope, models.offset = _logistic(held["gap"].to_numpy(dtype=float), held["toxic"].to_numpy(dtype=float))
+    held = sample.filter(~is_count).mapInArrow(measure, "gap double, toxic int").toArrow()
+    models.slope, models.offset = _logistic(held["gap"].to_numpy(), held["toxic"].to_numpy().astype(float))
     return models
 
 

@@ -30,7 +30,7 @@ GROUP_DOCS = 200
 # A rate fails beyond the quartiles by this many times their distance ...
 FENCE = 4.0
 # ... or by this much, if the quartiles lie closer together.
-LEAST_MARGIN = {"word_length": 1.5, "symbol_rate": 0.15, "capital_rate": 0.15, "dup_line_rate": 0.3}
+LEAST_MARGIN = {"word_length": 1.5, "symbol_rate": 0.15, "capital_rate": 0.15, "dup_line_rate": 0.5}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines"]
 

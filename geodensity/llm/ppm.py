@@ -27,7 +27,7 @@ from geodensity.session import materialize
 ORDER = 5
 MAX_NODES = 4_000_000
 _END = 0xFF
-_STEP = 1 << 19
+_STEP = 1 << 17
 
 
 def _grams(data: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:

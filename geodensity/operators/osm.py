@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from geodensity.functions import geometry as G
 from geodensity.functions.projection import lat_from_mercator, lon_from_mercator, mercator_x, mercator_y
+from geodensity.operators.components import connected_components
 from geodensity.session import materialize
 from geodensity.sources.tables import FEATURE_TAGS
 
@@ -216,34 +217,19 @@ def unclosed_rings(ways: DataFrame, relations: DataFrame) -> DataFrame:
 def ring_components(ways: DataFrame) -> DataFrame:
     """Connected groups of current ways that share end nodes.
 
-    Min-label propagation over the bipartite graph of ways and their end
-    nodes: every node takes the smallest label of its ways, then every way
-    the smallest label of its end nodes, until no label changes. Edges are
-    way-to-node, never way-to-way, so a junction shared by many ways adds
-    one edge per way rather than all pairs. Labels are checkpointed every
-    round, which keeps the lineage short however many rounds are needed.
+    At every end node, each way is linked to the node's way with the smallest id, so a junction
+    shared by many ways adds one link per way rather than all pairs. A component's id is its
+    smallest way id.
     """
     cur = current_versions(ways.select("id", "version", "refs"))
-    ends = (
-        cur.filter(F.size("refs") > 0)
-        .select(F.col("id").alias("way_id"), F.explode(F.array(F.element_at("refs", 1), F.element_at("refs", -1))).alias("node_id"))
-        .distinct()
+    ends = cur.filter(F.size("refs") > 0).select(
+        F.col("id").alias("way_id"), F.explode(F.array(F.element_at("refs", 1), F.element_at("refs", -1))).alias("node_id")
     )
     ends = materialize(ends)
-    labels = materialize(cur.select(F.col("id").alias("way_id"), F.col("id").alias("label")))
-    while True:
-        node_label = ends.join(labels, "way_id").groupBy("node_id").agg(F.min("label").alias("nl"))
-        proposed = ends.join(node_label, "node_id").groupBy("way_id").agg(F.min("nl").alias("nl"))
-        updated = materialize(
-            labels.join(proposed, "way_id", "left").select(
-                "way_id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-            )
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "way_id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_ways"))
-    return labels.join(sizes, "label").select("way_id", F.col("label").alias("component_id"), "n_ways")
+    smallest = ends.groupBy("node_id").agg(F.min("way_id").alias("first_way"))
+    linked = connected_components(ends.join(smallest, "node_id"), "way_id", "first_way")
+    labels = cur.join(linked, F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias("way_id"), F.coalesce("component", "id").alias("component_id")
+    )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_ways"))
+    return labels.join(sizes, "component_id").select("way_id", "component_id", "n_ways")

@@ -3,12 +3,12 @@
 Steps, all distributed:
 
 1. Member ways of each current boundary/multipolygon relation are joined
-   to their current node lists. Relations with an absent member way are
-   dropped.
+   to their current node lists.
 2. Ways are stitched end to end on shared node *ids* (either direction) in
    a per-relation pandas step: a relation is one object, so its group is
    bounded by the relation's member count (OSM caps relations at 32,000
-   members). A relation whose ways cannot all be closed yields nothing.
+   members). A relation with an absent member way, or whose ways cannot all be
+   closed, yields nothing.
 3. Ring node ids become Mercator points by a join with the current nodes
    (absent nodes skipped).
 4. Ring nesting is decided with a grid join on ring boxes inside each area,
@@ -39,6 +39,7 @@ from geodensity.operators.osm import (
     tag_columns,
 )
 from geodensity.operators.spatial import box_join
+from geodensity.session import materialize
 from geodensity.sources.tables import FEATURE_TAGS
 
 _RING_SCHEMA = T.StructType(
@@ -51,52 +52,54 @@ _RING_SCHEMA = T.StructType(
 
 
 def stitch_rings(ways: list[list[int]]) -> list[list[int]] | None:
-    """Join node-id sequences end to end into closed rings, or None if impossible."""
-    rings: list[list[int]] = []
-    open_ways: list[list[int]] = []
-    for w in ways:
-        if len(w) == 0:
-            continue
-        if len(w) > 1 and w[0] == w[-1]:
-            rings.append(list(w))
-        else:
-            open_ways.append(list(w))
+    """Join node-id sequences end to end into closed rings, or None if impossible.
+
+    No ring visits a node twice: wherever a path returns to one of its nodes, the loop since then is a ring
+    of its own. So rings that touch at a node come out as two. Loops of fewer than three nodes hold no area
+    and are left out.
+    """
+    ways = [w for w in ways if len(w)]
     by_end: dict[int, list[int]] = defaultdict(list)
-    for i, w in enumerate(open_ways):
+    for i, w in enumerate(ways):
         by_end[w[0]].append(i)
         by_end[w[-1]].append(i)
-    used = [False] * len(open_ways)
-    for start in range(len(open_ways)):
+    rings: list[list[int]] = []
+    used = [False] * len(ways)
+    for start, first in enumerate(ways):
         if used[start]:
             continue
         used[start] = True
-        chain = list(open_ways[start])
-        while chain[0] != chain[-1] or len(chain) < 2:
-            nxt = next((j for j in by_end[chain[-1]] if not used[j]), None)
-            if nxt is None:
+        path, place, ahead = [first[0]], {first[0]: 0}, first[1:]
+        while True:
+            for node in ahead:
+                at = place.setdefault(node, len(path))
+                if at == len(path):
+                    path.append(node)
+                    continue
+                if len(path) - at > 2:
+                    rings.append([*path[at:], node])
+                for left in path[at + 1 :]:
+                    del place[left]
+                del path[at + 1 :]
+            if len(path) == 1:
+                break
+            ends = by_end[path[-1]]
+            while ends and used[ends[-1]]:
+                ends.pop()
+            if not ends:
                 return None
-            used[nxt] = True
-            w = open_ways[nxt]
-            chain.extend(w[1:] if w[0] == chain[-1] else list(reversed(w))[1:])
-        rings.append(chain)
+            w = ways[ends[-1]]
+            used[ends[-1]] = True
+            ahead = w[1:] if w[0] == path[-1] else w[-2::-1]
     return rings
 
 
 def _stitch_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    area_id = int(pdf["area_id"].iloc[0])
-    ordered = pdf.sort_values("member_pos")
-    rings = stitch_rings([list(r) for r in ordered["refs"]])
-    if not rings:
-        return pd.DataFrame(
-            {
-                "area_id": pd.Series([], dtype="int64"),
-                "ring_id": pd.Series([], dtype="int32"),
-                "refs": pd.Series([], dtype=object),
-            }
-        )
-    return pd.DataFrame(
-        {"area_id": [area_id] * len(rings), "ring_id": list(range(len(rings))), "refs": rings}
-    )
+    """Rings of one relation; none if a member way is absent or the ways do not close."""
+    ways = pdf.sort_values("member_pos")["refs"]
+    rings = [] if ways.isna().any() else stitch_rings([list(w) for w in ways]) or []
+    area = pd.Series([pdf["area_id"].iloc[0]] * len(rings), dtype="int64")
+    return pd.DataFrame({"area_id": area, "ring_id": pd.Series(range(len(rings)), dtype="int32"), "refs": pd.Series(rings, dtype=object)})
 
 
 def relation_rings(ways: DataFrame, relations: DataFrame) -> DataFrame:
@@ -104,21 +107,14 @@ def relation_rings(ways: DataFrame, relations: DataFrame) -> DataFrame:
 
     ``area_id`` is minus the relation id.
     """
-    rels = boundary_relations(relations)
     members = (
-        rels.select(F.col("id").alias("relation_id"), F.posexplode("members").alias("member_pos", "m"))
+        boundary_relations(relations)
+        .select((-F.col("id")).alias("area_id"), F.posexplode("members").alias("member_pos", "m"))
         .filter(F.col("m.type") == "way")
-        .select("relation_id", "member_pos", F.col("m.ref").alias("way_id"))
-    )
-    cur_ways = current_versions(ways.select("id", "version", "refs")).select(
-        F.col("id").alias("way_id"), "refs"
+        .select("area_id", "member_pos", F.col("m.ref").alias("way_id"))
     )
-    joined = members.join(cur_ways, "way_id", "left")
-    complete = joined.join(
-        joined.filter(F.col("refs").isNull()).select("relation_id").distinct(), "relation_id", "left_anti"
-    )
-    grouped = complete.select((-F.col("relation_id")).alias("area_id"), "member_pos", "refs")
-    return grouped.groupBy("area_id").applyInPandas(_stitch_group, _RING_SCHEMA)
+    cur_ways = current_versions(ways.select("id", "version", "refs")).select(F.col("id").alias("way_id"), "refs")
+    return members.join(cur_ways, "way_id", "left").drop("way_id").groupBy("area_id").applyInPandas(_stitch_group, _RING_SCHEMA)
 
 
 def place_way_rings(ways: DataFrame) -> DataFrame:
@@ -141,31 +137,37 @@ def assemble_areas(rings: DataFrame, points: DataFrame) -> DataFrame:
     """Outer rings with their holes from closed node-id rings.
 
     ``rings`` has ``area_id, ring_id, refs``; the result has ``area_id`` and
-    ``way`` (outer ring first), one row per outer ring.
+    ``way`` (outer ring first), one row per outer ring. Ring coordinates are
+    stored once; only rings of areas with several are compared, by their boxes
+    and one point inside each.
     """
     coords = resolve_refs(rings, ["area_id", "ring_id"], points).select(
         "area_id", "ring_id", _close(F.col("line")).alias("ring")
     )
-    coords = coords.filter(F.size("ring") >= 4).select(
-        "*",
-        G.ring_area(F.col("ring")).alias("ring_area"),
-        *G.bbox_columns(F.col("ring")),
+    coords = materialize(
+        coords.filter(F.size("ring") >= 4).select(
+            "*",
+            G.ring_area(F.col("ring")).alias("ring_area"),
+            *G.bbox_columns(F.col("ring")),
+        )
     )
-    inner = coords.select(
+    several = coords.groupBy("area_id").count().filter("count > 1")
+    compared = coords.join(several, "area_id", "left_semi")
+    box = ("xmin", "ymin", "xmax", "ymax")
+    inner = compared.select(
         F.col("area_id").alias("i_area"),
         F.col("ring_id").alias("i_ring"),
-        F.col("ring").alias("i_ring_pts"),
+        G.interior_point(F.array(F.col("ring"))).alias("i_point"),
         F.col("ring_area").alias("i_area_m2"),
-        *[F.col(c).alias(f"i_{c}") for c in ("xmin", "ymin", "xmax", "ymax")],
+        *[F.col(c).alias(f"i_{c}") for c in box],
     )
-    outer = coords.select(
+    outer = compared.select(
         F.col("area_id").alias("o_area"),
         F.col("ring_id").alias("o_ring"),
         F.col("ring").alias("o_ring_pts"),
         F.col("ring_area").alias("o_area_m2"),
-        *[F.col(c).alias(f"o_{c}") for c in ("xmin", "ymin", "xmax", "ymax")],
+        *[F.col(c).alias(f"o_{c}") for c in box],
     )
-    probe = G.interior_point(F.array(F.col("i_ring_pts")))
     cheap = (
         (F.col("i_ring") != F.col("o_ring"))
         & (F.col("i_area_m2") < F.col("o_area_m2"))
@@ -181,7 +183,7 @@ def assemble_areas(rings: DataFrame, points: DataFrame) -> DataFrame:
         "o_",
         extra_keys=(("i_area", "o_area"),),
         cheap=cheap,
-        exact=G.contains_point(F.array(F.col("o_ring_pts")), probe),
+        exact=G.contains_point(F.array(F.col("o_ring_pts")), F.col("i_point")),
     )
     holders = inside.groupBy("i_area", "i_ring").agg(
         F.count(F.lit(1)).alias("depth"),

@@ -20,6 +20,19 @@ def test_stitch_rings():
     assert stitch_rings([[1, 2, 3], [1, 4, 3]]) == [[1, 2, 3, 4, 1]]
     assert stitch_rings([[7, 8, 9, 7]]) == [[7, 8, 9, 7]]
     assert stitch_rings([[1, 2, 3], [3, 4]]) is None
+    assert stitch_rings([[1, 2, 1], [5], []]) == []
+
+
+def test_touching_rings_stay_apart():
+    both = {frozenset([1, 2, 3]), frozenset([3, 4, 5])}
+    for ways in (
+        [[1, 2, 3, 4, 5, 3, 1]],
+        [[1, 2, 3], [3, 4, 5], [3, 5], [1, 3]],
+        [[2, 3, 4], [4, 5], [5, 3, 1], [1, 2]],
+    ):
+        rings = stitch_rings(ways)
+        assert all(r[0] == r[-1] and len(r) == 4 for r in rings)
+        assert {frozenset(r) for r in rings} == both
 
 
 def extract(spark):

@@ -15,7 +15,7 @@ from geodensity.llm.hosts import filter_urls
 from geodensity.llm.licenses import find_licenses
 from geodensity.llm.mixing import mix_sources
 from geodensity.llm.passages import remove_repeated_passages
-from geodensity.llm.ppm import learn_contexts, with_code_length
+from geodensity.llm.ppm import learn_contexts, text_scorer
 from geodensity.llm.quality import COUNTS, judge, thresholds, with_counts
 from geodensity.llm.simhash import near_duplicates
 from geodensity.llm.toxicity import learn, score_toxicity
@@ -82,8 +82,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under single-word counts and under the byte-context model."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     training = docs.filter(~held_out(F.col("doc_id"), 7, 2))
-    contexts = learn_contexts(training)
-    scored = with_code_length(with_word_likelihood(docs, training), contexts)
+    contexts = text_scorer(spark, learn_contexts(training))
+    scored = with_word_likelihood(docs, training, other_scores={"score": contexts})
     return scored.select("doc_id", held_out(F.col("doc_id"), 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

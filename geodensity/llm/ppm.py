@@ -11,13 +11,13 @@ the text before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ ORDER = 5
 MAX_NODES = 4_000_000
 _END = 0xFF
 _STEP = 1 << 17
+_SCORED_BYTES = 1 << 19
 
 
 def _grams(data: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:
@@ -153,14 +154,25 @@ def learn_contexts(docs: DataFrame, text_col: str = "text", order: int = ORDER,
     return ContextCounts(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), order)
 
 
+def text_scorer(spark: SparkSession, counts: ContextCounts) -> Callable[[pa.Array | pa.ChunkedArray], pa.Array]:
+    """A function for Python tasks: the log10 probability of each of some texts; a null text is an empty one."""
+    shared = spark.sparkContext.broadcast(counts)
+
+    def score(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+        parts = small_batches(pa.table({"text": texts}).to_batches(), lambda b: b.column("text"), _SCORED_BYTES)
+        scores = [shared.value.trie.score(*text_bytes(part.column("text"))) for part in parts]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
+
+    return score
+
+
 def with_code_length(docs: DataFrame, counts: ContextCounts, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score``, the log10 probability of each text; a null text is an empty one."""
     docs = docs.drop("score")
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    scorer = text_scorer(docs.sparkSession, counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, lambda b: b.column(text_col)):
-            scores = pa.array(shared.value.trie.score(*text_bytes(batch.column(text_col))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, scorer(batch.column(text_col))], names=[*batch.schema.names, "score"])
 
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))

@@ -7,7 +7,7 @@ Every text is followed by one added space in the buffer; null texts are empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -168,14 +168,16 @@ def sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that one holds some megabytes of text, or a single longer text."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array], max_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that one holds at most ``max_bytes`` of text, or a single longer text."""
     for batch in batches:
         sizes = np.asarray(pc.binary_length(texts(batch).cast(pa.large_binary())).fill_null(0))
         total = np.cumsum(sizes + 1)
         i = 0
         while i < batch.num_rows:
             done = total[i - 1] if i else 0
-            j = max(i + 1, int(np.searchsorted(total, done + BATCH_BYTES, side="right")))
+            j = max(i + 1, int(np.searchsorted(total, done + max_bytes, side="right")))
             yield batch.slice(i, j - i)
             i = j

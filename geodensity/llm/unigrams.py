@@ -6,7 +6,7 @@ each block gets the counts of the words that occur in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +35,25 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def with_word_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def with_word_likelihood(
+    docs: DataFrame,
+    training: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+    other_scores: dict[str, Callable[[pa.ChunkedArray], pa.Array]] | None = None,
+) -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     Tokens are a text's words and one end. A token with count c among the N training tokens of V kinds has
     probability (c + 1) / (N + V + 1); ``base_score`` sums the log10. Null texts are empty. Columns of these
     names are replaced.
+
+    ``other_scores`` maps names of further columns to functions that score texts. They run in the same tasks,
+    so the texts are sent to Python once.
     """
-    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score")
+    others = other_scores or {}
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", *others)
     names = docs.columns
     vocabulary = materialize(count_words(training, text_col))
     n_ends = training.count()
@@ -70,8 +81,11 @@ def with_word_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "do
         added = {"n_tokens": tokens, "n_known": words.per_text(count > 0) + (n_ends > 0), "train_tokens": np.full(len(tokens), n, dtype=np.int64), "base_score": logs}
         for name, values in added.items():
             rows = rows.append_column(name, pa.array(values))
+        for name, scorer in others.items():
+            rows = rows.append_column(name, scorer(rows[text_col]))
         return rows
 
     longs = [T.StructField(k, T.LongType()) for k in ("n_tokens", "n_known", "train_tokens")]
-    schema = T.StructType([*docs.schema.fields, *longs, T.StructField("base_score", T.DoubleType())])
+    doubles = [T.StructField(k, T.DoubleType()) for k in ("base_score", *others)]
+    schema = T.StructType([*docs.schema.fields, *longs, *doubles])
     return blocks.cogroup(known.groupBy("block")).applyInArrow(score, schema)

@@ -27,7 +27,7 @@ from geodensity.sources.extent import scan_area_extent
 from geodensity.sources.sinks import store_and_reload
 from geodensity.sources.tables import Extract, table_path
 from geodensity.streaming import changes as CH
-from geodensity.session import materialize, output_dir
+from geodensity.session import materialize, output_dir, stream_dir
 
 DEFAULT_COUNTRY = "Valdoria"
 
@@ -520,13 +520,15 @@ def changed_boundaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming monitor: distinct changes and elements per event-time hour, kind and action."""
-    return CH.run_changes_per_hour(spark, table_path(root, "element_changes"), output_dir(spark, "changes_per_hour"))
+    """Streaming monitor: distinct changes and elements per event-time hour, kind and action; a later run goes on."""
+    feed = table_path(root, "element_changes")
+    return CH.run_changes_per_hour(spark, feed, stream_dir(spark, "changes_per_hour", feed))
 
 
 def stream_element_state(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming latest state per element from the change feed, restartable from its checkpoint."""
-    return CH.run_element_state(spark, table_path(root, "element_changes"), output_dir(spark, "element_state"))
+    """Streaming latest state per element from the change feed; a later run reads only what is new."""
+    feed = table_path(root, "element_changes")
+    return CH.run_element_state(spark, feed, stream_dir(spark, "element_state", feed))
 
 
 def impute_missing_population(spark: SparkSession, root: str) -> DataFrame:

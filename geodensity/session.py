@@ -8,6 +8,7 @@ the session; only a local session without one gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -37,11 +38,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, table: str) -> str:
-    """A new, unique folder for one run's copy of a stored table.
+def tables_dir(spark: SparkSession) -> str:
+    """Where jobs keep what they store: the folder named in ``spark.geodensity.tables.dir``.
 
-    Tables live under ``<checkpoint dir>/tables/<table>/<run id>``; a run
-    never writes into, or removes, a folder another run made.
+    Without that setting it is ``tables`` below the checkpoint folder.
     """
-    base = checkpoint_dir(spark)
-    return os.path.join(base, "tables", table, f"run-{uuid.uuid4().hex}")
+    named = spark.conf.get("spark.geodensity.tables.dir", None)
+    return named or os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark), "tables")
+
+
+def output_dir(spark: SparkSession, table: str) -> str:
+    """A new, unique folder for one run's files; a run never writes into, or removes, another run's folder."""
+    return os.path.join(tables_dir(spark), table, f"run-{uuid.uuid4().hex}")
+
+
+def stream_dir(spark: SparkSession, stream: str, feed: str) -> str:
+    """The lasting folder of a stream over one feed, so that a later run goes on where the last one ended."""
+    return os.path.join(tables_dir(spark), stream, f"feed-{hashlib.sha256(feed.encode()).hexdigest()[:16]}")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
 
-from geodensity.session import output_dir
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geodensity.session import output_dir, tables_dir
 
 
 def save_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
@@ -22,13 +25,24 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_
 
 
 def store_and_reload(df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write one run's copy of a table to a new folder and read it back.
+    """Store ``df`` as the current version of a table and read it back.
 
-    The returned frame reads the stored files, so later steps start from
-    durable data rather than recomputing the plan. Each run gets its own
-    folder under the checkpoint folder; the newest folder replaces earlier
-    ones for readers, and nothing is deleted.
+    Later steps start from durable data rather than recomputing the plan.
+    Each run writes a folder of its own and then records it as the newest, so
+    readers see either the old version or the whole new one, and nothing is
+    deleted. :func:`current_table` finds the newest version.
     """
-    path = output_dir(df.sparkSession, table)
+    spark = df.sparkSession
+    path = output_dir(spark, table)
     save_table(df, path, "errorifexists", partition_by)
-    return df.sparkSession.read.parquet(path)
+    folder, version = os.path.split(path)
+    record = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("stored_at"))
+    save_table(record, os.path.join(folder, "versions"), "append")
+    return spark.read.parquet(path)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The version of a stored table that was recorded last."""
+    folder = os.path.join(tables_dir(spark), table)
+    versions = spark.read.parquet(os.path.join(folder, "versions"))
+    return spark.read.parquet(os.path.join(folder, versions.agg(F.max_by("version", "stored_at")).first()[0]))

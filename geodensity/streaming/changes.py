@@ -112,16 +112,15 @@ def changed_boundaries(ways: DataFrame, relations: DataFrame, changes: DataFrame
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed read as a stream with the declared schema.
 
-    ``path`` is a folder that receives feed files, or a single file; a file
-    is streamed as its folder restricted to that file name.
+    ``path`` is a folder that receives feed files, or a single file. It is
+    given as a pattern that only it matches, because a plain stream path has
+    to be a folder.
     """
     reader = spark.readStream.schema(SCHEMAS["element_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def hourly_element_counts(stream: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Fixed cut-offs fit one language and one kind of page. Here every document gets a few rates (word
 length, symbols, capitals, repeated lines), the rates of each language and source go into mergeable
-quantile sketches, and a document fails where a rate lies far outside its group's middle half. A
-group with few documents uses the merged sketches of its language. Two rules stay fixed: too few
-words, and too many words in repeated passages.
+quantile sketches, and a document fails where a rate lies far outside its group's middle half. The
+group's quartiles are weighed against those of its language, which count as a few more documents: one
+or two documents can't vouch for themselves, and no group size switches the rule. Two rules stay fixed:
+too few words, and too many words in repeated passages.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
-# A group's own quantiles count from this many documents on.
-GROUP_DOCS = 200
+# The quartiles of a language weigh as much as this many documents of the group.
+LANGUAGE_DOCS = 30
 # A rate fails beyond the quartiles by this many times their distance ...
 FENCE = 4.0
 # ... or by this much, if the quartiles lie closer together.
@@ -123,8 +124,11 @@ def thresholds(measured: DataFrame, lang_col: str = "lang", source_col: str = "s
     both = groups.join(languages, F.col("for_lang").eqNullSafe(F.col("of_lang")))
 
     def limits(k: str) -> F.Column:
-        sketch = F.when(F.col("n") >= GROUP_DOCS, F.col(k)).otherwise(F.col(f"all_{k}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (
+            (F.col("n") * F.kll_sketch_get_quantile_double(k, F.lit(q)) + LANGUAGE_DOCS * F.kll_sketch_get_quantile_double(f"all_{k}", F.lit(q)))
+            / (F.col("n") + LANGUAGE_DOCS)
+            for q in (0.25, 0.75)
+        )
         margin = F.greatest(FENCE * (high - low), F.lit(LEAST_MARGIN[k]))
         return F.struct((low - margin).alias("low"), (high + margin).alias("high")).alias(k)
 

@@ -40,6 +40,17 @@ def test_limits_follow_language_and_source(spark):
     assert sum(kept.values()) == len(rows) - 2
 
 
+def test_small_groups_have_limits_of_their_own(spark):
+    def text(i, symbols):
+        return " ".join(f"word{1000 + i}n{k:02}" + "#" * (k < symbols) for k in range(40))
+
+    # Half as many symbols as words are usual in one source of 150 documents and in no other.
+    rows = [(i, text(i, 0), "en", "prose") for i in range(600)] + [(i, text(i, 20), "en", "code") for i in range(600, 750)]
+    rows += [(750, text(750, 20), "en", "prose"), (751, text(751, 20), "en", "single")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    assert {r["doc_id"] for r in keep_good(docs).collect()} == set(range(750))
+
+
 def test_stage_keeps_columns_and_drops_failures(spark):
     docs = documents(spark, [*ODD_TEXTS, " ".join(f"good{i}" for i in range(40))]).withColumn("measures", F.lit(1)).withColumn("n", F.lit("x"))
     kept = keep_good(docs)

@@ -2,8 +2,9 @@
 
 Each source has a budget of words. Whole epochs come first: a source whose budget is twice its size or
 more gives every document that often. The rest is a weighted sample without replacement: a document's
-key is an exponential variable divided by its quality weight, and documents are taken by rising key
-until the budget is met. Keys come from a hash of the id, so reruns agree.
+key is an exponential variable divided by its quality weight, and documents are taken by rising key,
+passing over those that are larger than what is left of the budget. Keys come from a hash of the id, so
+reruns agree.
 """
 
 from __future__ import annotations
@@ -47,6 +48,42 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     )
 
 
+def _take_in_order(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``taken``: whether a row and all before it in its source's key order fit into ``room``.
+
+    A row's place in its source is the sum of the slices before its own plus its place in the slice.
+    """
+    slices = rows.groupBy("of", "slice").agg(F.sum("size").alias("slice_size"))
+    earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        F.col("of").alias("slice_of"), F.col("slice").alias("slice_no"), F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before")
+    )
+    within = Window.partitionBy("of", "slice").orderBy("key", "doc_id", "size", "row_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("place", F.sum("size").over(within)).join(
+        slices, F.col("of").eqNullSafe(F.col("slice_of")) & (F.col("slice") == F.col("slice_no"))
+    )
+    return placed.withColumn("taken", F.col("before") + F.col("place") <= F.col("room")).drop("slice_of", "slice_no", "before", "place")
+
+
+def _take_all_that_fit(rows: DataFrame) -> DataFrame:
+    """``row_no`` of the rows taken by going through each source once in key order and taking what still fits.
+
+    One pass ends at the first row that is too large for the ``room`` left. It and all others that are too
+    large are set aside, and the next pass goes on with the rest, until nothing fits.
+    """
+    left = materialize(_take_in_order(rows))
+    taken = left.filter("taken").select("row_no")
+    while True:
+        used = F.coalesce(F.sum(F.when(F.col("taken"), F.col("size"))), F.lit(0))
+        rooms = left.groupBy(F.col("of").alias("room_of")).agg((F.max("room") - used).alias("room"))
+        rest = left.filter("not taken and size > 0").drop("taken", "room").join(F.broadcast(rooms), F.col("of").eqNullSafe(F.col("room_of")))
+        rest = materialize(rest.filter("size <= room").drop("room_of"))
+        if rest.isEmpty():
+            return taken
+        left = materialize(_take_in_order(rest))
+        taken = taken.union(left.filter("taken").select("row_no"))
+
+
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 1
 ) -> DataFrame:
@@ -54,16 +91,16 @@ def mix_sources(
 
     Returns ``doc_id``, ``size`` (words; null and empty texts have none), ``source``, ``source_size``, ``target`` and
     ``copies``. A source's taken words differ from its target by less than a document: those that the sample
-    leaves open go to the one document whose size comes nearest. Rows that repeat an id are documents of
-    their own, in order of size; among equal ones the last place may count twice.
+    leaves open, when no other document fits, go to the one document whose size comes nearest. Rows that
+    repeat an id are documents of their own, in order of size.
 
-    No source is sorted in one task: keys are cut into slices of even share, and a document's place in its
-    source is the sum of the slices before its own plus its place in the slice.
+    No source is sorted in one task: keys are cut into slices of even share.
     """
     n_words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words.alias("size"), F.col(text_col).alias("text"))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**52)) + 0.5) / 2.0**52
-    keyed = materialize(sized.select("doc_id", "source", "size", (-F.log(uniform) / quality_weight(F.col("text"), F.col("size"))).alias("key")))
+    key = -F.log(uniform) / quality_weight(F.col("text"), F.col("size"))
+    keyed = materialize(sized.select("doc_id", "source", "size", key.alias("key"), F.monotonically_increasing_id().alias("row_no")))
 
     sources = materialize(keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
     targets = source_targets(sources.select("source", "source_size"), weights, max_epochs).join(
@@ -78,16 +115,9 @@ def mix_sources(
     # exp(-key) spreads the keys evenly enough to cut them.
     n_slices = F.ceil(F.col("n_docs") / SLICE_ROWS)
     rows = keyed.join(plans, F.col("source").eqNullSafe(F.col("of"))).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * n_slices))
-    slices = rows.groupBy("of", "slice").agg(F.sum("size").alias("slice_size"))
-    earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        F.col("of").alias("slice_of"), F.col("slice").alias("slice_no"), F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before")
-    )
-    within = Window.partitionBy("of", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.withColumn("place", F.sum("size").over(within)).join(
-        slices, F.col("of").eqNullSafe(F.col("slice_of")) & (F.col("slice") == F.col("slice_no"))
-    )
-    chosen = materialize(placed.withColumn("chosen", F.col("before") + F.col("place") <= F.col("open")))
+    rows = materialize(rows)
+    taken = _take_all_that_fit(rows.select("of", "slice", "key", "doc_id", "size", "row_no", F.col("open").alias("room")))
+    chosen = materialize(rows.join(taken.withColumn("chosen", F.lit(True)), "row_no", "left").fillna(False, "chosen"))
 
     got = chosen.groupBy("of").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("got"))
     gaps = got.select(F.col("of").alias("gap_of"), "got")
@@ -96,11 +126,10 @@ def mix_sources(
     last = (
         rest.filter(miss < F.col("open") - F.col("got"))
         .groupBy("of")
-        .agg(F.min(F.struct(miss.alias("miss"), "key", "doc_id", "size")).alias("last"))
-        .select(F.col("of").alias("last_of"), "last")
+        .agg(F.min(F.struct(miss.alias("miss"), "key", "doc_id", "size", "row_no")).alias("last"))
+        .select(F.col("last.row_no").alias("last_no"))
     )
-    is_last = (F.col("key") == F.col("last.key")) & F.col("doc_id").eqNullSafe(F.col("last.doc_id")) & (F.col("size") == F.col("last.size"))
-    extra = (F.col("chosen") | F.coalesce(is_last, F.lit(False))) & (F.col("epochs") < max_epochs)
-    return chosen.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").select(
+    extra = (F.col("chosen") | F.col("last_no").isNotNull()) & (F.col("epochs") < max_epochs)
+    return chosen.join(last, F.col("row_no") == F.col("last_no"), "left").select(
         "doc_id", "size", "source", "source_size", "target", (F.col("epochs") + extra.cast("int")).cast("long").alias("copies")
     )

@@ -43,5 +43,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert again == {r["doc_id"]: r["copies"] for r in rows}
 
 
+def test_long_document_leaves_room_to_the_others(spark):
+    # The long text is larger than what its source may give; a second source makes the budget smaller than the first.
+    texts = [("a", "word " * 100)] * 300 + [("a", "word " * 30_000)] * 3 + [("b", "word " * 100)] * 900
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id int, text string, source string")
+    for seed in range(1, 4):
+        own = [r for r in mix_sources(docs, weights=(1, 20), seed=seed).collect() if r["source"] == "a"]
+        open_words = own[0]["target"]
+        taken = sum(r["size"] * r["copies"] for r in own)
+        assert open_words < 30_000 and abs(taken - open_words) <= 100
+
+
 def test_empty_table(spark):
     assert mix_sources(documents(spark, [])).count() == 0

@@ -26,11 +26,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return keep_good(docs)
 
 
+def with_stored_row(docs: DataFrame) -> DataFrame:
+    """A stored table with ``stored_row``, the file and place of each row; ids may repeat or be null."""
+    return docs.withColumn("stored_row", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows that share an id stay together."""
-    groups = near_duplicates(docs, shingle=3, max_distance=2)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Keep one row of each near-duplicate group: that with the smallest id, null last, and the first of these."""
+    rows = with_stored_row(docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "stored_row").alias("rank"), "text")
+    groups = near_duplicates(ranked, shingle=3, max_distance=2, id_col="rank")
+    first = groups.filter(F.col("doc_id.stored_row") == F.col("component_id.stored_row")).select(F.col("doc_id.stored_row").alias("first_row"))
+    return rows.join(first, F.col("stored_row") == F.col("first_row"), "left_semi").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +54,9 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often each is to be read."""
-    taken = mix_sources(docs).filter("copies > 0 and size > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*[docs[c] for c in docs.columns if c != "copies"], taken["copies"])
+    rows = with_stored_row(docs)
+    taken = mix_sources(rows, carry=("stored_row",)).filter("copies > 0 and size > 0").select(F.col("stored_row").alias("taken_row"), F.col("copies").alias("times"))
+    return rows.join(taken, F.col("stored_row") == F.col("taken_row")).select(*[c for c in docs.columns if c != "copies"], F.col("times").alias("copies"))
 
 
 STAGES = [

@@ -85,22 +85,22 @@ def _take_all_that_fit(rows: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 1
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 1, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns ``doc_id``, ``size`` (words; null and empty texts have none), ``source``, ``source_size``, ``target`` and
-    ``copies``. A source's taken words differ from its target by less than a document: those that the sample
+    Returns ``doc_id``, ``size`` (words; null and empty texts have none), ``source``, ``source_size``, ``target``,
+    ``copies`` and the columns of ``docs`` named in ``carry``. A source's taken words differ from its target by less than a document: those that the sample
     leaves open, when no other document fits, go to the one document whose size comes nearest. Rows that
     repeat an id are documents of their own, in order of size.
 
     No source is sorted in one task: keys are cut into slices of even share.
     """
     n_words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words.alias("size"), F.col(text_col).alias("text"))
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words.alias("size"), F.col(text_col).alias("text"), *carry)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**52)) + 0.5) / 2.0**52
     key = -F.log(uniform) / quality_weight(F.col("text"), F.col("size"))
-    keyed = materialize(sized.select("doc_id", "source", "size", key.alias("key"), F.monotonically_increasing_id().alias("row_no")))
+    keyed = materialize(sized.select("doc_id", "source", "size", key.alias("key"), F.monotonically_increasing_id().alias("row_no"), *carry))
 
     sources = materialize(keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
     targets = source_targets(sources.select("source", "source_size"), weights, max_epochs).join(
@@ -131,5 +131,5 @@ def mix_sources(
     )
     extra = (F.col("chosen") | F.col("last_no").isNotNull()) & (F.col("epochs") < max_epochs)
     return chosen.join(last, F.col("row_no") == F.col("last_no"), "left").select(
-        "doc_id", "size", "source", "source_size", "target", (F.col("epochs") + extra.cast("int")).cast("long").alias("copies")
+        "doc_id", "size", "source", "source_size", "target", (F.col("epochs") + extra.cast("int")).cast("long").alias("copies"), *carry
     )

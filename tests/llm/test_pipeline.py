@@ -25,3 +25,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(clean) == set(single) - {43}
     assert set(mixed) <= set(clean) and docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "copies"]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(mixed)
+
+
+def test_rows_with_repeated_or_no_ids_are_judged_each(spark, tmp_path):
+    def prose(i):
+        return " ".join(f"{'abcdefgh'[(i * 7 + k * k) % 8]}word{i}n{k}" for k in range(60))
+
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(3)), (None, prose(4)), (5, prose(4)), (6, ""), (6, prose(6))]
+    spark.createDataFrame([(i, t, "en", "a") for i, t in rows], "doc_id bigint, text string, lang string, source string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    single = sorted((r["doc_id"] or 0, r["text"]) for r in corpus_pipeline.near_copies(spark, docs, "").collect())
+    assert single == sorted([(1, prose(1)), (1, prose(2)), (0, prose(3)), (5, prose(4)), (6, ""), (6, prose(6))])
+    mixed = corpus_pipeline.source_mix(spark, docs, "").collect()
+    assert len(mixed) == 8 and all(r["text"] for r in mixed)

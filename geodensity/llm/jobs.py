@@ -23,7 +23,7 @@ from geodensity.llm.unigrams import with_word_likelihood
 from geodensity.session import materialize
 
 
-BASE_LICENSES = ("mit", "apache-2", "cc-by-nc")
+BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,7 +90,7 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document: places without errors, and labels with and without inexact finds."""
     found = find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
-    exact = F.filter("matches", lambda m: (m["errors"] == 0) & m["label"].isin(*BASE_LICENSES))
+    exact = F.filter("matches", lambda m: (m["errors"] == 0) & m["found"].isin(*BASE_NOTICES))
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")

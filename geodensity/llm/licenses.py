@@ -49,6 +49,27 @@ NOTICES = (
     Notice("apache-2", "apache license version", 2, "2"),
     Notice("cc-by-nc", "cc by nc", 0),
     Notice("gpl-3", "gnu general public license version", 3, "3"),
+    # Other wordings and licences. Short names must be exact, since one letter makes them another word.
+    *[Notice("mit", words, 0) for words in ("mit license", "mit licence")],
+    *[Notice("apache-2", words, 0, "2") for words in ("apache license", "apache licence", "apache", "apache license v")],
+    Notice("apache-2", "apache license", 0, "v2"),
+    Notice("gpl-2", "gnu general public license version", 3, "2"),
+    *[Notice(f"gpl-{n}", words, 0, f"{v}{n}") for n in "23" for words in ("gpl", "gnu general public license") for v in ("", "v")],
+    *[Notice(f"gpl-{n}", f"gplv{n}", 0) for n in "23"],
+    *[Notice(f"lgpl-{n}", "gnu lesser general public license version", 3, n.replace(".", " ")) for n in ("2.1", "3")],
+    Notice("lgpl-2", "gnu library general public license version", 3, "2"),
+    *[Notice(f"lgpl-{n}", words, 0, v + n.replace(".", " ")) for n in ("2.1", "3") for words in ("lgpl", "gnu lesser general public license") for v in ("", "v")],
+    *[Notice(f"lgpl-{n}", "lgplv" + n.replace(".", " "), 0) for n in ("2.1", "3")],
+    Notice("agpl-3", "gnu affero general public license version", 3, "3"),
+    *[Notice("agpl-3", words, 0) for words in ("agpl 3", "agpl v3", "agplv3")],
+    *[Notice(f"bsd-{n}", words, 0) for n in "23" for words in (f"bsd {n} clause", f"{n} clause bsd")],
+    *[Notice("bsd", words, 0) for words in ("bsd license", "bsd licence")],
+    Notice("mpl-2", "mozilla public license version", 3, "2"),
+    *[Notice("mpl-2", words, 0) for words in ("mozilla public license 2", "mozilla public license v 2", "mpl 2")],
+    *[Notice("isc", words, 0) for words in ("isc license", "isc licence")],
+    Notice("cc-by-sa", "cc by sa", 0),
+    Notice("cc-by-sa", "creative commons attribution sharealike", 3),
+    Notice("cc0", "cc0", 0),
 )
 
 _MATCH = T.StructType(
@@ -80,6 +101,15 @@ def find_notice(text: bytes, notice: Notice, pattern: regex.Pattern) -> list[tup
     return sorted(out)
 
 
+def find_all(text: bytes, patterns: list[tuple[Notice, regex.Pattern]]) -> list[tuple[Notice, int, int, int]]:
+    """Occurrences of all notices; of those with one label that overlap, the notice listed first counts."""
+    out: list[tuple[Notice, int, int, int]] = []
+    for notice, pattern in patterns:
+        earlier = [(s, e) for n, s, e, _ in out if n.label == notice.label]
+        out += [(notice, *place) for place in find_notice(text, notice, pattern) if all(place[1] <= s or e <= place[0] for s, e in earlier)]
+    return out
+
+
 def find_licenses(docs: DataFrame, text_col: str = "text", notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """Each document as ``row`` with ``n_words`` and ``matches``: label, first word, errors and the words found.
 
@@ -99,8 +129,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text", notices: tuple[Notice
                 matches.append(
                     [
                         {"label": n.label, "first_word": text.count(b" ", 0, s), "errors": errors, "found": text[s:e].decode("utf-8", "replace")}
-                        for n, pattern in patterns
-                        for s, e, errors in find_notice(text, n, pattern)
+                        for n, s, e, errors in find_all(text, patterns)
                     ]
                 )
             kind = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("errors", pa.int64()), ("found", pa.string())]))

@@ -5,6 +5,23 @@ from geodensity.llm.licenses import find_licenses
 from .corpora import ODD_TEXTS, documents
 
 
+def test_common_licences_and_wordings(spark):
+    wanted = {
+        "The MIT License (MIT)": "mit",
+        "Apache License 2.0": "apache-2",
+        "GNU General Public License, version 2": "gpl-2",
+        "GPLv3": "gpl-3",
+        "GNU Lesser General Public License version 2.1": "lgpl-2.1",
+        "GNU Affero General Public Licence version 3": "agpl-3",
+        "BSD 3-Clause License": "bsd-3",
+        "Mozilla Public License, v. 2.0": "mpl-2",
+        "ISC License": "isc",
+        "CC BY-SA 4.0": "cc-by-sa",
+    }
+    rows = {r["row"]["text"]: [m["label"] for m in r["matches"]] for r in find_licenses(documents(spark, list(wanted))).collect()}
+    assert rows == {text: [label] for text, label in wanted.items()}
+
+
 def test_exact_and_inexact_places(spark):
     texts = [
         "Under the MIT-License, under the\nmit license. sunder the mit license",

@@ -1,14 +1,18 @@
 """Corpus jobs: each takes a Spark session and a data folder and returns a DataFrame.
 
 The operators in this package return texts, links and lists; the jobs apply them to the tables
-``documents``, ``benchmark``, ``labels`` and ``pages`` and give compact results for every row.
+``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings`` and give compact results for every row.
 """
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geodensity.llm.clustering import assign, first_centroids, refine_centroids
 from geodensity.llm.common import held_out
 from geodensity.llm.decontaminate import find_benchmark_passages
 from geodensity.llm.hosts import filter_urls
@@ -18,11 +22,14 @@ from geodensity.llm.passages import remove_repeated_passages
 from geodensity.llm.ppm import learn_contexts, text_scorer
 from geodensity.llm.quality import COUNTS, judge, thresholds, with_counts
 from geodensity.llm.simhash import near_duplicates
+from geodensity.llm.token_store import read_token_store, write_token_store
 from geodensity.llm.toxicity import learn, score_toxicity
 from geodensity.llm.unigrams import with_word_likelihood
-from geodensity.session import materialize
-
+from geodensity.llm.whitening import fit_whitening, identity_error, whiten
+from geodensity.session import materialize, output_dir
 
+# Scaled vector components beyond this size count as this, so that exact sums of squares fit into 64 bits.
+LARGEST_COMPONENT = 1 << 27
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
@@ -112,3 +119,62 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by the rules for its URL, else by the trust of its host."""
     return filter_urls(_table(spark, root, "pages"))
+
+
+def _whole_numbers(vectors: DataFrame, scale: int, shift: int = 0) -> DataFrame:
+    """``vec_id`` and ``vector``: the scaled components, rounded down. Vectors with null or non-finite components go."""
+    embedding = F.col("embedding")
+    finite = vectors.filter(F.forall(embedding, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))))
+
+    def whole(c: Column) -> Column:
+        scaled = F.floor(F.greatest(F.least(c.cast("double") * scale, F.lit(float(LARGEST_COMPONENT))), F.lit(-float(LARGEST_COMPONENT))))
+        return scaled.cast("long") + shift
+
+    return finite.select("vec_id", F.transform(embedding, whole).alias("vector"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 32 directions of largest variance, scaled to variance one; a row for each direction."""
+    vectors = _whole_numbers(_table(spark, root, "embeddings"), 64, 1_000_000)
+    fitted = fit_whitening(vectors, "vector")
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    explained = F.array(*map(F.lit, fitted.explained.tolist()))
+    rows = whiten(vectors, fitted, "vector").select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(explained, F.col("place") + 1).alias("explained"),
+        F.lit(identity_error(vectors, fitted, "vector")).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding of 64 components after ten rounds from eight starting vectors."""
+    vectors = _whole_numbers(_table(spark, root, "embeddings").filter(F.size("embedding") == 64), 1024)
+    start = first_centroids(vectors, 8, F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256))
+    if not len(start):
+        return spark.createDataFrame([], "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    centroids = refine_centroids(vectors, start)
+    placed = materialize(assign(vectors, centroids).select("vec_id", "cluster", "distance"))
+    inertia = {r["cluster"]: int(r["total"]) for r in placed.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    names = spark.createDataFrame(
+        [(c, inertia.get(c, 0), ",".join(map(str, centroid))) for c, centroid in enumerate(centroids.tolist())], "cluster int, cluster_inertia bigint, components string"
+    )
+    return placed.join(F.broadcast(names), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(sum(inertia.values())).cast("long").alias("inertia"), F.sha2("components", 256).alias("centroid_sha256")
+    )
+
+
+def stored_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in a new store of token ids, read back from its files, with a checksum of its ids.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default the environment variable TOKENIZER_DIR names it.
+    """
+    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    path = output_dir(spark, "token_ids")
+    write_token_store(_table(spark, root, "documents"), path, definition, end_id=2)
+    return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

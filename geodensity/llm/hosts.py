@@ -17,7 +17,8 @@ from geodensity.llm.common import broadcast_if_small
 from geodensity.session import materialize
 
 DAMPING = 0.85
-ROUNDS = 12
+# Ranks are final once four rounds reach no further host and move less than this share of all rank.
+TOLERANCE = 1e-4
 MAX_DISTRUST = 0.5
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?:href|src|HREF|SRC)\s*=\s*["']?(?:[Hh][Tt][Tt][Pp][Ss]?:)?//([^/?#"'\s>]+)"""
@@ -67,21 +68,28 @@ def host_edges(pages: DataFrame, host: Column, html_col: str = "html") -> DataFr
     return links.select("a", _lower(F.col("b")).alias("b")).unionAll(domains).filter("a != '' and b != '' and a != b").distinct()
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank for each ``kind``: edges (kind, a, b), seeds (kind, host, share); returns kind, host, rank.
 
-    Every round is one join and one partial sum by host. Rank that reaches a host without links ends there.
+    Every round is one join and one partial sum by host; every fourth is stored and compared with the one before
+    it. Rounds end when no new host was reached and the summed change is below ``tolerance``, so every host that
+    links lead to has a rank, however far it is. Rank that reaches a host without links ends there.
     """
     degree = edges.groupBy("kind", "a").agg(F.count("*").alias("degree"))
     weighted = materialize(edges.join(degree, ["kind", "a"]).select("kind", F.col("a").alias("host"), "b", (damping / F.col("degree")).alias("part")))
     start = seeds.select("kind", "host", ((1 - damping) * F.col("share")).alias("rank"))
     ranks = start
-    for i in range(1, rounds + 1):
-        passed = ranks.join(weighted, ["kind", "host"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("part")).alias("rank"))
-        ranks = start.unionAll(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % 4 == 0:
-            ranks = materialize(ranks)
-    return ranks
+    while True:
+        before = ranks
+        for _ in range(4):
+            passed = ranks.join(weighted, ["kind", "host"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("part")).alias("rank"))
+            ranks = start.unionAll(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = materialize(ranks)
+        both = ranks.select("kind", "host", "rank", F.lit(1).alias("new")).unionAll(before.select("kind", "host", -F.col("rank"), F.lit(-1)))
+        moved = both.groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"), F.sum("new").alias("new"))
+        change, reached = moved.agg(F.coalesce(F.sum("change"), F.lit(0.0)), F.coalesce(F.sum("new"), F.lit(0))).first()
+        if change < tolerance and not reached:
+            return ranks
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", rules: Sequence[Rule] = RULES, max_distrust: float = MAX_DISTRUST) -> DataFrame:

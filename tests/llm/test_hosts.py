@@ -36,7 +36,13 @@ def test_spread_same_as_plain_pagerank(spark):
     edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     rank = {x: 0.15 * (x == "a") for x in "abcd"}
     start, degree = dict(rank), {x: sum(e[0] == x for e in edges) for x in "abcd"}
-    for _ in range(5):
+    for _ in range(200):
         rank = {x: start[x] + 0.85 * sum(rank[u] / degree[u] for u, v in edges if v == x) for x in "abcd"}
-    got = spread(spark.createDataFrame([("t", *e) for e in edges], "kind string, a string, b string"), spark.createDataFrame([("t", "a", 1.0)], "kind string, host string, share double"), 5)
-    assert {r["host"]: r["rank"] for r in got.collect()} == pytest.approx({k: v for k, v in rank.items() if v})
+    got = spread(spark.createDataFrame([("t", *e) for e in edges], "kind string, a string, b string"), spark.createDataFrame([("t", "a", 1.0)], "kind string, host string, share double"), 1e-4)
+    assert {r["host"]: r["rank"] for r in got.collect()} == pytest.approx({k: v for k, v in rank.items() if v}, abs=1e-3)
+
+
+def test_rank_reaches_the_end_of_a_long_chain(spark):
+    chain = spark.createDataFrame([("t", i, i + 1) for i in range(21)], "kind string, a int, b int")
+    ranks = spread(chain, spark.createDataFrame([("t", 0, 1.0)], "kind string, host int, share double"), tolerance=1.0)
+    assert {r["host"]: r["rank"] for r in ranks.collect()} == pytest.approx({i: 0.15 * 0.85**i for i in range(22)})

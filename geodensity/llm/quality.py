@@ -2,7 +2,8 @@
 
 Fixed cut-offs fit one language and one kind of page. Here every document gets a few rates (word
 length, symbols, capitals, repeated lines), the rates of each language and source go into mergeable
-quantile sketches, and a document fails where a rate lies far outside its group's middle half. The
+quantile sketches (counts in bins of equal relative width), and a document fails where a rate lies far outside
+its group's middle half. The
 group's quartiles are weighed against those of its language, which count as a few more documents: one
 or two documents can't vouch for themselves, and no group size switches the rule. Two rules stay fixed:
 too few words, and too many words in repeated passages.
@@ -10,16 +11,18 @@ too few words, and too many words in repeated passages.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geodensity.llm.common import broadcast_if_small
 from geodensity.llm.text import PLAIN_WORD, covered, mix, read_words, small_batches, span_hashes, windows
+from geodensity.session import materialize
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -28,6 +31,9 @@ SYMBOLS = b"#*$%&|<>"
 
 # The quartiles of a language weigh as much as this many documents of the group.
 LANGUAGE_DOCS = 30
+# Bins of the sketches: quantiles are right to half a hundredth of their value; smaller rates count as none.
+BIN_RATIO = 1.01
+LEAST_RATE = 1e-6
 # A rate fails beyond the quartiles by this many times their distance ...
 FENCE = 4.0
 # ... or by this much, if the quartiles lie closer together.
@@ -108,31 +114,38 @@ def _base_failed() -> F.Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
 
 
+def _quartiles(sketches: DataFrame, *groups: str) -> DataFrame:
+    """Lower and upper quartile and number of rates of each group's sketch (``bin``, ``n``)."""
+    rising = Window.partitionBy(*groups).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    placed = sketches.withColumn("up_to", F.sum("n").over(rising)).withColumn("total", F.sum("n").over(Window.partitionBy(*groups)))
+    rate = F.when(F.col("bin").isNull(), 0.0).otherwise(F.pow(F.lit(BIN_RATIO), F.col("bin") - 0.5))
+    low, high = (F.min(F.when(F.col("up_to") > F.floor(share * (F.col("total") - 1)), rate)) for share in (0.25, 0.75))
+    return placed.groupBy(*groups).agg(low.alias("low"), high.alias("high"), F.max("total").alias("total"))
+
+
 def thresholds(measured: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Lowest and highest accepted rate for each language and source (columns ``for_lang``, ``for_source``).
 
-    Sketches are built per group before the shuffle and merged; a language's sketch is the merge of its
-    groups'. Documents that fail the fixed rules do not count. Nulls form a language or source of their own.
+    Sketches are counted per group before the shuffle and added up; a language's sketch is the sum of its groups'.
+    Nothing is drawn by chance, so reruns agree. Documents that fail the fixed rules do not count. Nulls form a
+    language or source of their own.
     """
-    rates = _rates()
-    groups = (
-        measured.filter(~_base_failed())
-        .groupBy(F.col("row")[lang_col].alias("for_lang"), F.col("row")[source_col].alias("for_source"))
-        .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(rate).alias(k) for k, rate in rates.items()])
-    )
-    languages = groups.groupBy(F.col("for_lang").alias("of_lang")).agg(*[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in rates])
-    both = groups.join(languages, F.col("for_lang").eqNullSafe(F.col("of_lang")))
+    rates = F.explode(F.array(*[F.struct(F.lit(k).alias("rate"), value.alias("value")) for k, value in _rates().items()]))
+    groups = [F.col("row")[lang_col].alias("for_lang"), F.col("row")[source_col].alias("for_source")]
+    bins = F.when(F.col("of.value") > LEAST_RATE, F.ceil(F.log(F.col("of.value")) / math.log(BIN_RATIO))).alias("bin")
+    sketches = measured.filter(~_base_failed()).select(*groups, rates.alias("of")).groupBy("for_lang", "for_source", "of.rate", bins).agg(F.count("*").alias("n"))
+    sketches = materialize(sketches)
+    own = _quartiles(sketches, "for_lang", "for_source", "rate")
+    of_language = _quartiles(sketches.groupBy("for_lang", "rate", "bin").agg(F.sum("n").alias("n")), "for_lang", "rate")
+    language = of_language.select(F.col("for_lang").alias("of_lang"), F.col("rate").alias("of_rate"), F.col("low").alias("all_low"), F.col("high").alias("all_high"))
+    both = own.join(language, F.col("for_lang").eqNullSafe(F.col("of_lang")) & (F.col("rate") == F.col("of_rate")))
 
     def limits(k: str) -> F.Column:
-        low, high = (
-            (F.col("n") * F.kll_sketch_get_quantile_double(k, F.lit(q)) + LANGUAGE_DOCS * F.kll_sketch_get_quantile_double(f"all_{k}", F.lit(q)))
-            / (F.col("n") + LANGUAGE_DOCS)
-            for q in (0.25, 0.75)
-        )
+        low, high = ((F.col("total") * F.col(q) + LANGUAGE_DOCS * F.col(f"all_{q}")) / (F.col("total") + LANGUAGE_DOCS) for q in ("low", "high"))
         margin = F.greatest(FENCE * (high - low), F.lit(LEAST_MARGIN[k]))
-        return F.struct((low - margin).alias("low"), (high + margin).alias("high")).alias(k)
+        return F.max(F.when(F.col("rate") == k, F.struct((low - margin).alias("low"), (high + margin).alias("high")))).alias(k)
 
-    return both.select("for_lang", "for_source", *[limits(k) for k in rates])
+    return both.groupBy("for_lang", "for_source").agg(*[limits(k) for k in LEAST_MARGIN])
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:

@@ -40,6 +40,17 @@ def test_limits_follow_language_and_source(spark):
     assert sum(kept.values()) == len(rows) - 2
 
 
+def test_limits_are_near_the_quartiles_and_repeat(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=rng.randint(1, 30))) for _ in range(30)) for _ in range(400)]
+    docs = spark.createDataFrame([(t, "en", None) for t in texts], "text string, lang string, source string")
+    limits = thresholds(with_counts(docs)).collect()
+    lengths = sorted(len(t.replace(" ", "")) / 30 for t in texts)
+    low, high = lengths[99], lengths[299]
+    assert abs(limits[0]["word_length"]["low"] - (low - max(1.5, 4 * (high - low)))) < 0.05 * high
+    assert limits == thresholds(with_counts(docs.repartition(9))).collect()
+
+
 def test_small_groups_have_limits_of_their_own(spark):
     def text(i, symbols):
         return " ".join(f"word{1000 + i}n{k:02}" + "#" * (k < symbols) for k in range(40))

@@ -501,6 +501,12 @@ def country_mask(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY)
     return OV.mask_outside(_border(Extract(spark, root), country), country)
 
 
+def dissolve_tiles(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY, z: int = 8) -> DataFrame:
+    """The country's map tiles with everything outside its merged border masked white, written as z/x/y.png files."""
+    ex = Extract(spark, root)
+    return RD.dissolve_tiles(materialize(_border(ex, country)), _density(ex), z, output_dir(spark, "masked_tiles"))
+
+
 # --- change feed -------------------------------------------------------------------
 
 

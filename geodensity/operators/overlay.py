@@ -7,30 +7,21 @@
   every edge of the part is cut at the border's vertices and proper
   crossings and the middle of each piece is covered, and no border hole
   lies inside the part.
-* :func:`dissolve` measures the union of many parts by horizontal bands.
-  Edges are exploded into fixed-height bands, so one band of one group is
-  the unit of work however large the group. Inside a band the plane is cut
-  at every vertex height and every edge crossing; between cuts the union's
-  width at height y is linear, so its area is exact from the width at the
-  middle of each slab.
+* :func:`dissolve` and :func:`mask_region` merge parts and find what lies
+  outside them, as regions made of trapezoids.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geodensity.functions import geometry as G
 from geodensity.functions.geometry import let
 from geodensity.functions.projection import MERCATOR_HALF_WORLD, mercator_xy
+from geodensity.operators.regions import CELL_M, piece_area, region_pieces
 from geodensity.operators.spatial import box_join
 
-# Band height for the union sweep, in Mercator metres.
-DEFAULT_BAND_M = 16384.0
-
 # The mask frame: longitude -180..180 and latitude -80..80 in Mercator metres.
 MASK_FRAME = (-MERCATOR_HALF_WORLD, -mercator_xy(0.0, 80.0)[1], MERCATOR_HALF_WORLD, mercator_xy(0.0, 80.0)[1])
 
@@ -179,174 +170,37 @@ def parts_within(candidates: DataFrame, borders: DataFrame) -> DataFrame:
     return inside.select(F.col("c_osm_id").alias("osm_id"), F.col("c_part_no").alias("part_no")).distinct()
 
 
-# --- union by bands ----------------------------------------------------------------
-
-_BAND_SCHEMA = T.StructType(
-    [
-        T.StructField("group_key", T.StringType()),
-        T.StructField("area_m2", T.DoubleType()),
-    ]
-)
-
-
-def _union_width(y: float, ax, ay, bx, by, part) -> float:
-    straddle = (ay > y) != (by > y)
-    if not straddle.any():
-        return 0.0
-    x = ax[straddle] + (y - ay[straddle]) * (bx[straddle] - ax[straddle]) / (by[straddle] - ay[straddle])
-    p = part[straddle]
-    order = np.lexsort((x, p))
-    x, p = x[order], p[order]
-    starts, ends = [], []
-    for pid in np.unique(p):
-        xs = x[p == pid]
-        n = len(xs) // 2 * 2
-        starts.append(xs[0:n:2])
-        ends.append(xs[1:n:2])
-    if not starts:
-        return 0.0
-    s = np.concatenate(starts)
-    e = np.concatenate(ends)
-    order = np.argsort(s)
-    s, e = s[order], e[order]
-    total, cur_s, cur_e = 0.0, s[0], e[0]
-    for a, b in zip(s[1:], e[1:]):
-        if a > cur_e:
-            total += cur_e - cur_s
-            cur_s, cur_e = a, b
-        elif b > cur_e:
-            cur_e = b
-    return total + (cur_e - cur_s)
-
-
-def band_union_area(ax, ay, bx, by, part, y0: float, y1: float, x0: float = -np.inf, x1: float = np.inf) -> float:
-    """Exact area of the union of polygons (given by their edges) between y0 and y1.
-
-    Optionally clipped to x0 <= x <= x1. ``part`` labels each edge's polygon,
-    whose rings combine by the even-odd rule.
-    """
-    if y1 <= y0 or len(ax) == 0:
-        return 0.0
-    cuts = [np.array([y0, y1]), ay[(ay > y0) & (ay < y1)], by[(by > y0) & (by < y1)]]
-    # Heights where two edges of different polygons cross inside the band.
-    dx, dy = bx - ax, by - ay
-    den = dx[:, None] * dy[None, :] - dy[:, None] * dx[None, :]
-    sx = ax[None, :] - ax[:, None]
-    sy = ay[None, :] - ay[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = (sx * dy[None, :] - sy * dx[None, :]) / den
-        u = (sx * dy[:, None] - sy * dx[:, None]) / den
-    hit = (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1) & (part[:, None] != part[None, :])
-    if hit.any():
-        yc = (ay[:, None] + t * dy[:, None])[hit]
-        cuts.append(yc[(yc > y0) & (yc < y1)])
-    ys = np.unique(np.concatenate(cuts))
-    area = 0.0
-    clip = np.isfinite(x0) or np.isfinite(x1)
-    for lo, hi in zip(ys[:-1], ys[1:]):
-        mid = (lo + hi) / 2
-        if clip:
-            w = _clipped_width(mid, ax, ay, bx, by, part, x0, x1)
-        else:
-            w = _union_width(mid, ax, ay, bx, by, part)
-        area += (hi - lo) * w
-    return area
-
-
-def _clipped_width(y, ax, ay, bx, by, part, x0, x1) -> float:
-    straddle = (ay > y) != (by > y)
-    if not straddle.any():
-        return 0.0
-    x = ax[straddle] + (y - ay[straddle]) * (bx[straddle] - ax[straddle]) / (by[straddle] - ay[straddle])
-    p = part[straddle]
-    spans = []
-    for pid in np.unique(p):
-        xs = np.sort(x[p == pid])
-        for a, b in zip(xs[0::2], xs[1::2]):
-            a, b = max(a, x0), min(b, x1)
-            if b > a:
-                spans.append((a, b))
-    spans.sort()
-    total, cur = 0.0, None
-    for a, b in spans:
-        if cur is None or a > cur[1]:
-            if cur is not None:
-                total += cur[1] - cur[0]
-            cur = [a, b]
-        else:
-            cur[1] = max(cur[1], b)
-    return total + (cur[1] - cur[0] if cur else 0.0)
-
-
-def _band_area_fn(band_m: float, frame):
-    def area(pdf: pd.DataFrame) -> pd.DataFrame:
-        band = int(pdf["band"].iloc[0])
-        y0, y1 = band * band_m, (band + 1) * band_m
-        x0, x1 = -np.inf, np.inf
-        if frame is not None:
-            x0, x1 = frame[0], frame[2]
-            y0, y1 = max(y0, frame[1]), min(y1, frame[3])
-        a = band_union_area(
-            pdf["ax"].to_numpy(float),
-            pdf["ay"].to_numpy(float),
-            pdf["bx"].to_numpy(float),
-            pdf["by"].to_numpy(float),
-            pdf["part"].to_numpy(np.int64),
-            y0,
-            y1,
-            x0,
-            x1,
-        )
-        return pd.DataFrame({"group_key": [pdf["group_key"].iloc[0]], "area_m2": [a]})
-
-    return area
-
+def union_area(parts: DataFrame, group: Column, cell_m: float = CELL_M) -> DataFrame:
+    """``group_key`` and ``area_m2`` of the union of each group's polygons; 0 where they have no area."""
+    keyed = parts.select(group.alias("group_key"), "way")
+    areas = region_pieces(keyed, F.col("group_key"), cell_m=cell_m).groupBy(F.col("group_key").alias("of")).agg(F.sum(piece_area()).alias("union_m2"))
+    # Sums of many pieces may pass the sum of the parts by rounding.
+    single = keyed.groupBy("group_key").agg(F.sum(G.polygon_area(F.col("way"))).alias("parts_m2"))
+    return single.join(areas, F.col("group_key").eqNullSafe(F.col("of")), "left").select(
+        "group_key", F.least(F.coalesce("union_m2", F.lit(0.0)), "parts_m2").alias("area_m2")
+    )
 
-def union_area(parts: DataFrame, group: Column, band_m: float = DEFAULT_BAND_M, frame=None) -> DataFrame:
-    """Area of the union of each group's polygons, optionally clipped to a frame box.
 
-    ``parts`` carries ``way``; ``group`` is a string column (null is one
-    group). Returns ``group_key`` and ``area_m2``. Groups whose union is
-    empty give an area of 0.
-    """
-    keyed = parts.select(
-        F.coalesce(group, F.lit("\u0000")).alias("group_key"),
-        F.monotonically_increasing_id().alias("part"),
-        G.polygon_segments(F.col("way")).alias("_edges"),
-    )
-    edges = keyed.select("group_key", "part", F.explode("_edges").alias("e")).select(
-        "group_key", "part", F.col("e.ax").alias("ax"), F.col("e.ay").alias("ay"), F.col("e.bx").alias("bx"), F.col("e.by").alias("by")
-    ).filter(F.col("ay") != F.col("by"))
-    lo = F.floor(F.least("ay", "by") / band_m).cast("long")
-    hi = F.floor(F.greatest("ay", "by") / band_m).cast("long")
-    banded = edges.withColumn("band", F.explode(F.sequence(lo, hi)))
-    per_band = banded.groupBy("group_key", "band").applyInPandas(_band_area_fn(band_m, frame), _BAND_SCHEMA)
-    total = per_band.groupBy("group_key").agg(F.sum("area_m2").alias("area_m2"))
-    keys = keyed.select("group_key").distinct()
-    return keys.join(total, "group_key", "left").select("group_key", F.coalesce("area_m2", F.lit(0.0)).alias("area_m2"))
-
-
-def dissolve(parts: DataFrame, name_col: str = "name", band_m: float = DEFAULT_BAND_M) -> DataFrame:
+def dissolve(parts: DataFrame, name_col: str = "name", cell_m: float = CELL_M) -> DataFrame:
     """Union of each name's parts: Mercator area, part count and box."""
-    key = F.coalesce(F.col(name_col), F.lit("\u0000"))
-    stats = parts.groupBy(key.alias("group_key")).agg(
-        F.first(name_col).alias("name"),
+    stats = parts.groupBy(F.col(name_col).alias("name")).agg(
         F.count(F.lit(1)).alias("n_parts"),
         F.min("xmin").alias("xmin"),
         F.min("ymin").alias("ymin"),
         F.max("xmax").alias("xmax"),
         F.max("ymax").alias("ymax"),
     )
-    areas = union_area(parts, F.col(name_col), band_m)
-    return stats.join(areas, "group_key").select("name", "n_parts", "area_m2", "xmin", "ymin", "xmax", "ymax")
-
-
-def mask_outside(border: DataFrame, country: str, band_m: float = DEFAULT_BAND_M) -> DataFrame:
-    """Area of the frame minus the union of the country's border parts; no row without parts."""
-    x0, y0, x1, y1 = MASK_FRAME
-    frame_area = (x1 - x0) * (y1 - y0)
-    inside = union_area(border, F.lit(country), band_m, MASK_FRAME)
-    counts = border.groupBy(F.lit(country).alias("group_key")).agg(F.count(F.lit(1)).alias("n_parts"))
-    return counts.join(inside, "group_key").select(
-        F.col("group_key").alias("country"), "n_parts", (F.lit(frame_area) - F.col("area_m2")).alias("area_m2")
-    )
+    areas = union_area(parts, F.col(name_col), cell_m)
+    return stats.join(areas, F.col("name").eqNullSafe(F.col("group_key"))).select("name", "n_parts", "area_m2", "xmin", "ymin", "xmax", "ymax")
+
+
+def mask_region(border: DataFrame, cell_m: float = CELL_M) -> DataFrame:
+    """What lies outside the union of the border parts, within the mask's frame, in pieces (see ``regions``)."""
+    return region_pieces(border, F.lit("border"), MASK_FRAME, cell_m).filter("not inside")
+
+
+def mask_outside(border: DataFrame, country: str, cell_m: float = CELL_M) -> DataFrame:
+    """Area of the frame outside the country's border parts; no row without parts."""
+    counts = border.agg(F.count(F.lit(1)).alias("n_parts")).filter("n_parts > 0")
+    area = mask_region(border, cell_m).agg(F.sum(piece_area()).alias("area_m2"))
+    return counts.join(F.broadcast(area)).select(F.lit(country).alias("country"), "n_parts", "area_m2")

@@ -23,7 +23,7 @@ def test_union_of_overlapping_and_touching_parts(spark):
         ("c", square(2, 2, 3)),
     ]
     df = spark.createDataFrame(rows, f"name string, way {POLY}")
-    got = {r.group_key: r.area_m2 for r in union_area(df, F.col("name"), band_m=3.0).collect()}
+    got = {r.group_key: r.area_m2 for r in union_area(df, F.col("name"), cell_m=3.0).collect()}
     assert got["a"] == pytest.approx(175.0)
     assert got["b"] == pytest.approx(200.0)
     assert got["c"] == pytest.approx(100.0)

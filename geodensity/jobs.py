@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geodensity.functions import geometry as G
 from geodensity.functions.viewport import valid_views, viewport_bounds
 from geodensity.operators import boundaries as B
+from geodensity.operators import grid as GR
 from geodensity.operators import layers as L
 from geodensity.operators import osm as O
 from geodensity.operators import overlay as OV
@@ -290,6 +291,12 @@ def layer_labels(spark: SparkSession, root: str) -> DataFrame:
     return L.layer_labels(_density(Extract(spark, root))).select("osm_id", "part_no", "population", "label", "x", "y")
 
 
+def population_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal populations over the 1 km cells of the European equal-area grid."""
+    ex = Extract(spark, root)
+    return GR.population_grid(ex.boundary_polygons, _density(ex))
+
+
 def interior_points(spark: SparkSession, root: str) -> DataFrame:
     """A point strictly inside every density part."""
     return L.interior_points(_density(Extract(spark, root)))

@@ -22,9 +22,11 @@ from geodensity.operators import raster as RS
 from geodensity.operators import rings as RG
 from geodensity.operators.places import match_places, name_variant_matches, populated_places
 from geodensity.plans import density as D
+from geodensity.plans import imports as IM
 from geodensity.plans import render as RD
 from geodensity.plans import reports as R
 from geodensity.sources.extent import scan_area_extent
+from geodensity.sources.pbf import read_osm_pbf
 from geodensity.sources.sinks import store_and_reload
 from geodensity.sources.tables import Extract, table_path
 from geodensity.streaming import changes as CH
@@ -381,13 +383,17 @@ def import_extract(spark: SparkSession, root: str) -> DataFrame:
     table and kept out of the area import. Returns the stored area table.
     """
     ex = Extract(spark, root)
-    nodes, ways, relations = ex.osm_nodes, ex.osm_ways, ex.osm_relations
-    report = store_and_reload(O.unclosed_rings(ways, relations), "unclosed_rings")
-    store_and_reload(O.build_points(nodes), "points")
-    store_and_reload(O.build_lines(ways, nodes), "lines")
-    importable = relations.join(report.select(F.col("relation_id").alias("id")), "id", "left_anti")
-    areas = store_and_reload(RG.build_polygons(nodes, ways, importable), "areas")
-    return areas.drop("way")
+    return IM.import_features(ex.osm_nodes, ex.osm_ways, ex.osm_relations).areas.drop("way")
+
+
+def density_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """From map files to the density table: read a folder of block-format files, import the features, derive the densities.
+
+    The table is stored as the newest version of ``extract_density``, which
+    ``geodensity.sources.sinks.current_table`` finds; the features are stored too.
+    """
+    nodes, ways, relations = (materialize(read_osm_pbf(spark, folder, kind)) for kind in ("node", "way", "relation"))
+    return IM.store_density(IM.import_features(nodes, ways, relations)).select(*D.DENSITY_COLUMNS)
 
 
 def unclosed_rings(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,10 @@ source:
   seeking past each blob, to list ``(file, offset, length)`` ranges;
 * ``read()`` runs on executors, one range per task, and decompresses and
   decodes its blocks. Packed numeric fields (dense node ids, coordinates,
-  way references) are decoded with vectorised numpy varint arithmetic.
+  way references) are decoded with vectorised numpy varint arithmetic, and
+  each block goes to Spark as one Arrow batch.
+
+Nodes may come as dense groups or as plain records; both give the same rows.
 
 Each element kind has its own declared schema (option ``kind``: ``node``,
 ``way`` or ``relation``). Coordinates are ``lat_offset + granularity · n``
@@ -26,9 +29,13 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from geodensity.sources.files import filesystem
+
 SCHEMAS = {
     "node": "id bigint, version int, ts timestamp, uid bigint, lon double, lat double, tags map<string,string>",
     "way": "id bigint, version int, ts timestamp, uid bigint, refs array<bigint>, tags map<string,string>",
@@ -37,6 +44,14 @@ SCHEMAS = {
         "members array<struct<type:string,ref:bigint,role:string>>, tags map<string,string>"
     ),
 }
+_TAGS = pa.map_(pa.string(), pa.string())
+_COMMON = [("id", pa.int64()), ("version", pa.int32()), ("ts", pa.timestamp("us", tz="UTC")), ("uid", pa.int64())]
+ARROW_SCHEMAS = {
+    "node": pa.schema([*_COMMON, ("lon", pa.float64()), ("lat", pa.float64()), ("tags", _TAGS)]),
+    "way": pa.schema([*_COMMON, ("refs", pa.list_(pa.int64())), ("tags", _TAGS)]),
+    "relation": pa.schema([*_COMMON, ("members", pa.list_(pa.struct([("type", pa.string()), ("ref", pa.int64()), ("role", pa.string())]))), ("tags", _TAGS)]),
+}
+BLOCKS_PER_TASK = 16
 MEMBER_TYPES = ("node", "way", "relation")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -141,8 +156,8 @@ def blob_data(blob: bytes) -> bytes:
     raise ValueError("blob has no supported payload")
 
 
-def _tags(keys, vals, strings) -> dict:
-    return {strings[k]: strings[v] for k, v in zip(keys, vals)}
+def _tags(keys, vals, strings) -> list[tuple[str, str]]:
+    return list({strings[k]: strings[v] for k, v in zip(keys, vals)}.items())
 
 
 def _info(buf: bytes, date_gran: int) -> tuple:
@@ -177,7 +192,9 @@ def decode_block(data: bytes, kind: str) -> Iterator[tuple]:
             lon_off = signed(v)
     for g in groups:
         for no, _, v in fields(g):
-            if no == 2 and kind == "node":
+            if no == 1 and kind == "node":
+                yield _plain_node(v, strings, gran, lat_off, lon_off, date_gran)
+            elif no == 2 and kind == "node":
                 yield from _dense_nodes(v, strings, gran, lat_off, lon_off, date_gran)
             elif no == 3 and kind == "way":
                 yield _way(v, strings, date_gran)
@@ -185,6 +202,32 @@ def decode_block(data: bytes, kind: str) -> Iterator[tuple]:
                 yield _relation(v, strings, date_gran)
 
 
+def _degrees(n, offset: int, gran: int):
+    return (offset + gran * n) / 1e9
+
+
+def _plain_node(buf, strings, gran, lat_off, lon_off, date_gran) -> tuple:
+    nid, lat, lon, keys, vals, info = 0, 0, 0, [], [], (None, None, None)
+    for no, _, v in fields(buf):
+        if no == 1:
+            nid = _unzigzag_one(v)
+        elif no == 2:
+            keys = packed_varints(v).tolist()
+        elif no == 3:
+            vals = packed_varints(v).tolist()
+        elif no == 4:
+            info = _info(v, date_gran)
+        elif no == 8:
+            lat = _unzigzag_one(v)
+        elif no == 9:
+            lon = _unzigzag_one(v)
+    return (nid, *info, _degrees(lon, lon_off, gran), _degrees(lat, lat_off, gran), _tags(keys, vals, strings))
+
+
+def _unzigzag_one(v: int) -> int:
+    return (v >> 1) ^ -(v & 1)
+
+
 def _dense_nodes(buf, strings, gran, lat_off, lon_off, date_gran) -> Iterator[tuple]:
     ids = lats = lons = kv = None
     versions = tss = uids = None
@@ -208,8 +251,7 @@ def _dense_nodes(buf, strings, gran, lat_off, lon_off, date_gran) -> Iterator[tu
     if ids is None:
         return
     n = ids.size
-    lat = (lat_off + gran * lats) * 1e-9
-    lon = (lon_off + gran * lons) * 1e-9
+    lat, lon = _degrees(lats, lat_off, gran), _degrees(lons, lon_off, gran)
     tag_lists: list[dict] = [{} for _ in range(n)]
     if kv is not None and kv.size:
         i, k = 0, 0
@@ -224,7 +266,7 @@ def _dense_nodes(buf, strings, gran, lat_off, lon_off, date_gran) -> Iterator[tu
         version = int(versions[j]) if versions is not None else None
         ts = _EPOCH + dt.timedelta(milliseconds=int(tss[j]) * date_gran) if tss is not None else None
         uid = int(uids[j]) if uids is not None and uids[j] >= 0 else None
-        yield (int(ids[j]), version, ts, uid, float(lon[j]), float(lat[j]), tag_lists[j])
+        yield (int(ids[j]), version, ts, uid, float(lon[j]), float(lat[j]), list(tag_lists[j].items()))
 
 
 def _way(buf, strings, date_gran) -> tuple:
@@ -270,35 +312,17 @@ def _relation(buf, strings, date_gran) -> tuple:
 
 
 def _open(path: str):
-    from urllib.parse import urlparse
-
-    from pyarrow import fs
-
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem().open_input_file(parsed.path if parsed.scheme else path)
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
+    files, inner = filesystem(path)
+    return files.open_input_file(inner)
 
 
 def _list_files(path: str) -> list[str]:
-    from urllib.parse import urlparse
-
-    from pyarrow import fs
-
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        filesystem, inner = fs.LocalFileSystem(), (parsed.path if parsed.scheme else path)
-    else:
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    info = filesystem.get_file_info(inner)
-    if info.type == fs.FileType.Directory:
-        found = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
-        names = sorted(f.path for f in found if f.type == fs.FileType.File and f.path.endswith(".pbf"))
-    else:
-        names = [inner]
-    prefix = "" if parsed.scheme in ("", "file") else f"{parsed.scheme}://{parsed.netloc}"
-    return [prefix + n for n in names]
+    files, inner = filesystem(path)
+    if files.get_file_info(inner).type != fs.FileType.Directory:
+        return [path]
+    found = files.get_file_info(fs.FileSelector(inner, recursive=True))
+    names = sorted(f.path for f in found if f.type == fs.FileType.File and f.path.endswith(".pbf"))
+    return [path.rstrip("/") + name[len(inner.rstrip("/")) :] for name in names]
 
 
 class BlockRange(InputPartition):
@@ -311,7 +335,7 @@ class PbfReader(DataSourceReader):
     def __init__(self, options: dict):
         self.paths = [p for p in options["path"].split(",") if p]
         self.kind = options.get("kind", "node")
-        self.blocks_per_task = int(options.get("blocksPerTask", "1"))
+        self.blocks_per_task = int(options.get("blockspertask", BLOCKS_PER_TASK))
 
     def partitions(self):
         parts = []
@@ -327,7 +351,10 @@ class PbfReader(DataSourceReader):
         with _open(partition.path) as f:
             for offset, length in partition.blobs:
                 f.seek(offset)
-                yield from decode_block(blob_data(f.read(length)), self.kind)
+                rows = list(decode_block(blob_data(f.read(length)), self.kind))
+                if rows:
+                    schema = ARROW_SCHEMAS[self.kind]
+                    yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
 
 class PbfDataSource(DataSource):
@@ -344,7 +371,7 @@ class PbfDataSource(DataSource):
         return PbfReader(dict(self.options))
 
 
-def read_osm_pbf(spark: SparkSession, paths: str | list[str], kind: str, blocks_per_task: int = 1) -> DataFrame:
+def read_osm_pbf(spark: SparkSession, paths: str | list[str], kind: str, blocks_per_task: int = BLOCKS_PER_TASK) -> DataFrame:
     """Elements of one kind from block-format files (a file, a folder, or a list)."""
     if kind not in SCHEMAS:
         raise ValueError(f"kind must be one of {sorted(SCHEMAS)}")

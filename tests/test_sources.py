@@ -62,6 +62,8 @@ def test_reader_on_hand_assembled_file(spark):
     way = vi(1, 7) + ld(2, varint(1)) + ld(3, varint(2)) + ld(4, vi(1, 2) + vi(2, 1700000500) + vi(4, 9)) + ld(8, varint(zz(100)) + varint(zz(2)))
     rel = vi(1, 8) + ld(4, vi(1, 1)) + ld(8, varint(3)) + ld(9, varint(zz(7))) + ld(10, varint(1))
     block = ld(1, strings) + ld(2, ld(2, dense)) + ld(2, ld(3, way) + ld(4, rel))
+    plain = vi(1, zz(-5)) + ld(2, varint(1)) + ld(3, varint(2)) + ld(4, vi(1, 4) + vi(2, 1700000000) + vi(4, 42)) + vi(8, zz(-473000000)) + vi(9, zz(85000000))
+    plain_block = ld(1, strings) + ld(2, ld(1, plain) + ld(1, vi(1, zz(6)) + vi(8, zz(1)) + vi(9, zz(2))))
 
     def blob(kind, payload):
         body = vi(2, len(payload)) + ld(3, zlib.compress(payload))
@@ -73,12 +75,18 @@ def test_reader_on_hand_assembled_file(spark):
     with open(path, "wb") as f:
         f.write(blob(b"OSMHeader", ld(4, b"OsmSchema-V0.6")) + blob(b"OSMData", block) + blob(b"OSMData", block))
     nodes = read_osm_pbf(spark, path, "node").orderBy("id").collect()
-    assert len(nodes) == 4 and read_osm_pbf(spark, path, "node").rdd.getNumPartitions() == 2
+    assert len(nodes) == 4 and read_osm_pbf(spark, path, "node", blocks_per_task=1).rdd.getNumPartitions() == 2
     n0, n1 = nodes[0], nodes[2]
     assert (n0.id, n0.version, n0.uid, n0.tags) == (100, 3, 42, {"name": "Zürich"})
     assert (n1.id, n1.version, n1.uid, n1.tags) == (102, 1, None, {})
     assert abs(n0.lat - 47.3) < 1e-9 and abs(n0.lon - 8.5) < 1e-9 and abs(n1.lon - 8.499998) < 1e-9
     assert n0.ts == dt.datetime(2023, 11, 14, 22, 13, 20)
+    with open(os.path.join(folder, "plain.osm.pbf"), "wb") as f:
+        f.write(blob(b"OSMHeader", ld(4, b"OsmSchema-V0.6")) + blob(b"OSMData", plain_block))
+    assert read_osm_pbf(spark, folder, "node").count() == 6 and read_osm_pbf(spark, f"file://{folder}", "way").count() == 2
+    a, b = read_osm_pbf(spark, os.path.join(folder, "plain.osm.pbf"), "node").orderBy("id").collect()
+    assert (a.id, a.version, a.uid, a.tags, a.ts) == (-5, 4, 42, {"name": "Zürich"}, n0.ts) and (a.lat, a.lon) == (-n0.lat, n0.lon)
+    assert (b.id, b.version, b.uid, b.tags, b.ts) == (6, None, None, {}, None) and (b.lat, b.lon) == (1e-7, 2e-7)
     ways = read_osm_pbf(spark, path, "way").collect()
     assert (ways[0].id, ways[0].refs, ways[0].tags, ways[0].uid) == (7, [100, 102], {"name": "Zürich"}, 9)
     rels = read_osm_pbf(spark, path, "relation").collect()

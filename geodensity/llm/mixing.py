@@ -2,13 +2,15 @@
 
 Each source has a budget of words. Whole epochs come first: a source whose budget is twice its size or
 more gives every document that often. The rest is a weighted sample without replacement: a document's
-key is an exponential variable divided by its quality weight, and documents are taken by rising key,
-passing over those that are larger than what is left of the budget. Keys come from a hash of the id, so
-reruns agree.
+key is an exponential variable divided by its quality weight, and documents are taken by rising key until
+one doesn't fit. What is then left of the budget is less than that document; others fill it, large ones first.
+Keys come from a hash of the id, so reruns agree.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from geodensity.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
-SLICE_ROWS = 10_000
 
 
 def quality_weight(text: Column, n_words: Column) -> Column:
@@ -48,40 +49,56 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     )
 
 
-def _take_in_order(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``taken``: whether a row and all before it in its source's key order fit into ``room``.
+def _with_running_size(rows: DataFrame, *groups: str) -> DataFrame:
+    """``rows`` with ``running``: the size of a row and all before it in the key order of its group.
 
-    A row's place in its source is the sum of the slices before its own plus its place in the slice.
+    Sorted ranges of rows are summed alone and then added up, so no group is sorted or summed in one task.
     """
-    slices = rows.groupBy("of", "slice").agg(F.sum("size").alias("slice_size"))
-    earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        F.col("of").alias("slice_of"), F.col("slice").alias("slice_no"), F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before")
-    )
-    within = Window.partitionBy("of", "slice").orderBy("key", "doc_id", "size", "row_no").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.withColumn("place", F.sum("size").over(within)).join(
-        slices, F.col("of").eqNullSafe(F.col("slice_of")) & (F.col("slice") == F.col("slice_no"))
-    )
-    return placed.withColumn("taken", F.col("before") + F.col("place") <= F.col("room")).drop("slice_of", "slice_no", "before", "place")
+    order = ["key", "doc_id", "size", "row_no"]
+    dealt = materialize(rows.repartitionByRange(*groups, *order).withColumn("slice", F.spark_partition_id()))
+    slices = dealt.groupBy(*groups, "slice").agg(F.sum("size").alias("slice_size"))
+    earlier = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select(*groups, "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(*groups, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("place", F.sum("size").over(within)).join(before, [*groups, "slice"])
+    return placed.withColumn("running", F.col("before") + F.col("place")).drop("slice", "before", "place")
+
+
+def _fill(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows that still fit into their source's room, tried by falling size class."""
+    rows = rows.sort_values(["size_class", "running"], ascending=[False, True])
+    left, taken = rows["room"].iloc[0], np.zeros(len(rows), dtype=bool)
+    for i, size in enumerate(rows["size"].to_numpy()):
+        if size <= left:
+            left, taken[i] = left - size, True
+    return rows.loc[taken, ["source_no", "size", "row_no"]]
+
+
+def _rooms(taken: DataFrame, plans: DataFrame) -> DataFrame:
+    got = taken.groupBy("source_no").agg(F.sum("size").alias("got"))
+    return plans.join(got, "source_no", "left").select("source_no", (F.col("open") - F.coalesce("got", F.lit(0))).alias("room"))
 
 
-def _take_all_that_fit(rows: DataFrame) -> DataFrame:
-    """``row_no`` of the rows taken by going through each source once in key order and taking what still fits.
+def _sample(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """``row_no`` of the rows (``source_no``, ``key``, ``doc_id``, ``size``, ``row_no``) that fill the ``open`` words of each source.
 
-    One pass ends at the first row that is too large for the ``room`` left. It and all others that are too
-    large are set aside, and the next pass goes on with the rest, until nothing fits.
+    The room that the first pass leaves is less than one document. So the rows that may fill it are few too: of
+    each size class those that would fit alone.
     """
-    left = materialize(_take_in_order(rows))
-    taken = left.filter("taken").select("row_no")
-    while True:
-        used = F.coalesce(F.sum(F.when(F.col("taken"), F.col("size"))), F.lit(0))
-        rooms = left.groupBy(F.col("of").alias("room_of")).agg((F.max("room") - used).alias("room"))
-        rest = left.filter("not taken and size > 0").drop("taken", "room").join(F.broadcast(rooms), F.col("of").eqNullSafe(F.col("room_of")))
-        rest = materialize(rest.filter("size <= room").drop("room_of"))
-        if rest.isEmpty():
-            return taken
-        left = materialize(_take_in_order(rest))
-        taken = taken.union(left.filter("taken").select("row_no"))
+    columns = ["source_no", "size", "row_no"]
+    ordered = materialize(_with_running_size(rows.join(plans.select("source_no", "open"), "source_no").filter("size <= open"), "source_no"))
+    first = ordered.filter("running <= open").select(*columns)
+    rooms = materialize(_rooms(first, plans))
+    rest = ordered.filter("running > open").drop("running", "open").join(rooms, "source_no").filter("size <= room")
+    classed = rest.withColumn("size_class", F.floor(F.log2("size")).cast("int"))
+    fitting = _with_running_size(classed, "source_no", "size_class").filter("running <= room")
+    more = materialize(fitting.select(*columns, "size_class", "running", "room").groupBy("source_no").applyInPandas(_fill, "source_no bigint, size bigint, row_no bigint"))
+    taken = first.unionAll(more)
+    # The words still open go to the document that comes nearest to them, if that is better than none.
+    miss = F.abs(F.col("room") - F.col("size"))
+    open_rows = rows.join(_rooms(taken, plans), "source_no").filter(miss < F.col("room")).join(taken.select("row_no"), "row_no", "left_anti")
+    last = open_rows.groupBy("source_no").agg(F.min(F.struct(miss.alias("miss"), "key", "doc_id", "size", "row_no")).alias("last"))
+    return taken.select("row_no").unionAll(last.select("last.row_no"))
 
 
 def mix_sources(
@@ -90,46 +107,26 @@ def mix_sources(
     """How often the mix takes each document.
 
     Returns ``doc_id``, ``size`` (words; null and empty texts have none), ``source``, ``source_size``, ``target``,
-    ``copies`` and the columns of ``docs`` named in ``carry``. A source's taken words differ from its target by less than a document: those that the sample
-    leaves open, when no other document fits, go to the one document whose size comes nearest. Rows that
-    repeat an id are documents of their own, in order of size.
-
-    No source is sorted in one task: keys are cut into slices of even share.
+    ``copies`` and the columns of ``docs`` named in ``carry``, whatever their names. A source's taken words differ
+    from its target by less than a document: those that the sample leaves open go to the one document whose size
+    comes nearest. Rows that repeat an id are documents of their own, in order of size.
     """
     n_words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words.alias("size"), F.col(text_col).alias("text"), *carry)
+    sized = docs.select(
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words.alias("size"), F.col(text_col).alias("text"), F.struct(F.lit(0), *carry).alias("carried")
+    )
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**52)) + 0.5) / 2.0**52
     key = -F.log(uniform) / quality_weight(F.col("text"), F.col("size"))
-    keyed = materialize(sized.select("doc_id", "source", "size", key.alias("key"), F.monotonically_increasing_id().alias("row_no"), *carry))
+    keyed = materialize(sized.select("doc_id", "source", "size", key.alias("key"), F.monotonically_increasing_id().alias("row_no"), "carried"))
 
-    sources = materialize(keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
-    targets = source_targets(sources.select("source", "source_size"), weights, max_epochs).join(
-        sources.select(F.col("source").alias("of"), "n_docs"), F.col("source").eqNullSafe(F.col("of"))
-    )
+    sources = materialize(keyed.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("source_no", F.monotonically_increasing_id()))
+    targets = source_targets(sources.select("source", "source_size"), weights, max_epochs).select(F.col("source").alias("of"), "target")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plans = materialize(
-        targets.select(F.col("source").alias("of"), "source_size", "target", "n_docs", epochs.alias("epochs")).withColumn(
-            "open", F.col("target") - F.col("epochs") * F.col("source_size")
-        )
-    )
-    # exp(-key) spreads the keys evenly enough to cut them.
-    n_slices = F.ceil(F.col("n_docs") / SLICE_ROWS)
-    rows = keyed.join(plans, F.col("source").eqNullSafe(F.col("of"))).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * n_slices))
-    rows = materialize(rows)
-    taken = _take_all_that_fit(rows.select("of", "slice", "key", "doc_id", "size", "row_no", F.col("open").alias("room")))
-    chosen = materialize(rows.join(taken.withColumn("chosen", F.lit(True)), "row_no", "left").fillna(False, "chosen"))
-
-    got = chosen.groupBy("of").agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("got"))
-    gaps = got.select(F.col("of").alias("gap_of"), "got")
-    rest = chosen.filter("not chosen and size > 0").join(gaps, F.col("of").eqNullSafe(F.col("gap_of")))
-    miss = F.abs(F.col("open") - F.col("got") - F.col("size"))
-    last = (
-        rest.filter(miss < F.col("open") - F.col("got"))
-        .groupBy("of")
-        .agg(F.min(F.struct(miss.alias("miss"), "key", "doc_id", "size", "row_no")).alias("last"))
-        .select(F.col("last.row_no").alias("last_no"))
-    )
-    extra = (F.col("chosen") | F.col("last_no").isNotNull()) & (F.col("epochs") < max_epochs)
-    return chosen.join(last, F.col("row_no") == F.col("last_no"), "left").select(
-        "doc_id", "size", "source", "source_size", "target", (F.col("epochs") + extra.cast("int")).cast("long").alias("copies"), *carry
-    )
+    plans = sources.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("epochs", epochs).drop("source")
+    plans = materialize(plans.withColumn("open", F.when(F.col("epochs") < max_epochs, F.col("target") - F.col("epochs") * F.col("source_size")).otherwise(0)))
+
+    planned = keyed.join(plans, F.col("source").eqNullSafe(F.col("of")))
+    taken = _sample(planned.filter("size > 0").select("source_no", "key", "doc_id", "size", "row_no"), plans)
+    chosen = planned.join(taken.withColumn("extra", F.lit(1)), "row_no", "left")
+    copies = (F.col("epochs") + F.coalesce("extra", F.lit(0))).cast("long").alias("copies")
+    return chosen.select("doc_id", "size", "source", "source_size", "target", copies, *[F.col("carried")[c].alias(c) for c in carry])

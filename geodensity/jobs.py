@@ -527,11 +527,24 @@ def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change feed into the raw tables; store merged node, way and relation tables."""
     ex = Extract(spark, root)
     merged = materialize(CH.merged_elements(ex.osm_nodes, ex.osm_ways, ex.osm_relations, ex.element_changes))
-    for kind in ("node", "way", "relation"):
-        store_and_reload(merged.filter(F.col("kind") == kind), f"merged_{kind}s")
+    for name, table in zip(("nodes", "ways", "relations"), CH.element_tables(merged)):
+        store_and_reload(table, f"merged_{name}")
     return merged
 
 
+def density_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the change feed did to each boundary's parts, populations and densities.
+
+    The raw extract is imported and its density table stored; then the feed is merged, the result imported, and the new
+    density table stored in place of the old one. Relations that no longer close are in ``merged_unclosed_rings``.
+    """
+    ex = Extract(spark, root)
+    old = IM.store_density(IM.import_features(ex.osm_nodes, ex.osm_ways, ex.osm_relations))
+    merged = materialize(CH.merged_elements(ex.osm_nodes, ex.osm_ways, ex.osm_relations, ex.element_changes))
+    new = IM.store_density(IM.import_features(*CH.element_tables(merged), prefix="merged_"))
+    return R.density_changes(old, new)
+
+
 def changed_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundary relations whose area must be rebuilt because the feed touched them."""
     ex = Extract(spark, root)

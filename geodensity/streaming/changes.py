@@ -75,6 +75,23 @@ def merged_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame, cha
     return latest.select("_w.*").filter(~F.col("deleted")).drop("deleted")
 
 
+def element_tables(merged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merged elements as node, way and relation tables in the raw extract's form.
+
+    Nodes without coordinates and ways without references count as absent; missing tags and members are empty.
+    """
+
+    def table(kind: str) -> DataFrame:
+        schema = SCHEMAS[f"osm_{kind}s"]
+        empty = {"tags": F.create_map().cast(schema["tags"].dataType)}
+        if kind == "relation":
+            empty["members"] = F.array().cast(schema["members"].dataType)
+        rows = merged.filter(F.col("kind") == kind).select(*[F.coalesce(c, empty[c]).alias(c) if c in empty else F.col(c) for c in schema.names])
+        return rows.dropna(subset=[c for c in ("lon", "lat", "refs") if c in schema.names]) if kind != "relation" else rows
+
+    return table("node"), table("way"), table("relation")
+
+
 def changed_boundaries(ways: DataFrame, relations: DataFrame, changes: DataFrame) -> DataFrame:
     """Boundary relations touched by the feed directly, through a member way, or a node of one."""
     rels = boundary_relations(relations).select(F.col("id").alias("relation_id"), "members")

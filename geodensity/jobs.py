@@ -39,27 +39,40 @@ def _density(ex: Extract, keep_duplicates: bool = False) -> DataFrame:
     return D.population_density(ex.boundary_polygons, ex.place_points, keep_duplicates)
 
 
+def _density_table(ex: Extract, keep_duplicates: bool = False) -> DataFrame:
+    """The density table without geometry."""
+    return D.density_table(ex.boundary_polygons, ex.place_points, keep_duplicates)
+
+
 def _admin(ex: Extract) -> DataFrame:
     return D.admin_parts(ex.boundary_polygons)
 
 
+def _admin_rows(ex: Extract) -> DataFrame:
+    return D.admin_rows(ex.boundary_polygons)
+
+
+def _matches(ex: Extract, parts: DataFrame) -> DataFrame:
+    return match_places(parts, populated_places(ex.place_points), ex.boundary_polygons)
+
+
 # --- the density table and its branches -------------------------------------
 
 
 def population_density(spark: SparkSession, root: str) -> DataFrame:
     """The density table: one row per (part, figure), flagged extremes; stored as a new table version."""
-    stored = store_and_reload(_density(Extract(spark, root)), "population_density")
+    stored = store_and_reload(_density_table(Extract(spark, root)), "population_density")
     return stored.select(*D.DENSITY_COLUMNS)
 
 
 def population_density_with_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The density table with rows repeated the way a plain chain of SQL joins over parts and places repeats them."""
-    return _density(Extract(spark, root), keep_duplicates=True).select(*D.DENSITY_COLUMNS)
+    return _density_table(Extract(spark, root), keep_duplicates=True).select(*D.DENSITY_COLUMNS)
 
 
 def single_part_tag_density(spark: SparkSession, root: str) -> DataFrame:
     """Density of every single-part administrative boundary that carries its own usable figure."""
-    parts = _admin(Extract(spark, root)).filter((F.col("n_parts") == 1) & F.col("own_valid"))
+    parts = _admin_rows(Extract(spark, root)).filter((F.col("n_parts") == 1) & F.col("own_valid"))
     return parts.select(
         "osm_id",
         "name",
@@ -71,7 +84,7 @@ def single_part_tag_density(spark: SparkSession, root: str) -> DataFrame:
 
 def _branch(spark: SparkSession, root: str, name: str) -> DataFrame:
     ex = Extract(spark, root)
-    branches = D.density_branches(_admin(ex), populated_places(ex.place_points))
+    branches = D.density_branches(_admin_rows(ex), populated_places(ex.place_points), ex.boundary_polygons)
     return branches[name].select(*D.DENSITY_COLUMNS)
 
 
@@ -98,7 +111,7 @@ def density_unknown(spark: SparkSession, root: str) -> DataFrame:
 def flag_extremes(spark: SparkSession, root: str) -> DataFrame:
     """The rows at the minimum and maximum density, ties included."""
     return (
-        _density(Extract(spark, root))
+        _density_table(Extract(spark, root))
         .filter(F.col("flags").isNotNull())
         .select("osm_id", "part_no", "population", "population_per_km2", "flags")
     )
@@ -106,7 +119,7 @@ def flag_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def with_density(spark: SparkSession, root: str) -> DataFrame:
     """Each tagged administrative part's figure over its own equal-area size."""
-    parts = _admin(Extract(spark, root)).filter(F.col("own_valid"))
+    parts = _admin_rows(Extract(spark, root)).filter(F.col("own_valid"))
     return parts.select(
         "osm_id",
         "part_no",
@@ -133,7 +146,7 @@ def part_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def boundary_areas(spark: SparkSession, root: str) -> DataFrame:
     """Total equal-area km^2 per administrative boundary and name."""
-    return B.boundary_areas(_admin(Extract(spark, root))).select("osm_id", "name", "area_km2", "n_parts")
+    return B.boundary_areas(_admin_rows(Extract(spark, root))).select("osm_id", "name", "area_km2", "n_parts")
 
 
 def part_equal_area(spark: SparkSession, root: str) -> DataFrame:
@@ -155,8 +168,8 @@ def populated_places_job(spark: SparkSession, root: str) -> DataFrame:
 def match_places_job(spark: SparkSession, root: str) -> DataFrame:
     """Each administrative part with its same-name settlements strictly inside (null row if none)."""
     ex = Extract(spark, root)
-    parts = _admin(ex)
-    matches = match_places(parts, populated_places(ex.place_points))
+    parts = _admin_rows(ex)
+    matches = _matches(ex, parts)
     return parts.select("osm_id", "part_no").join(matches, ["osm_id", "part_no"], "left").select(
         "osm_id", "part_no", "place_osm_id", "population"
     )
@@ -165,8 +178,8 @@ def match_places_job(spark: SparkSession, root: str) -> DataFrame:
 def unique_node_populations(spark: SparkSession, root: str) -> DataFrame:
     """Place figure texts matched exactly once over a multi-part boundary without own figure."""
     ex = Extract(spark, root)
-    parts = _admin(ex).filter((F.col("n_parts") > 1) & ~F.col("own_valid"))
-    matches = match_places(parts, populated_places(ex.place_points))
+    parts = _admin_rows(ex).filter((F.col("n_parts") > 1) & ~F.col("own_valid"))
+    matches = _matches(ex, parts)
     return (
         matches.groupBy("osm_id", "population_text")
         .agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("name"))
@@ -185,8 +198,8 @@ def invalid_population_tags(spark: SparkSession, root: str) -> DataFrame:
 def tag_node_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Tagged single-part boundaries whose matching places give another figure."""
     ex = Extract(spark, root)
-    parts = _admin(ex)
-    return R.tag_node_conflicts(parts, match_places(parts, populated_places(ex.place_points)))
+    parts = _admin_rows(ex)
+    return R.tag_node_conflicts(parts, _matches(ex, parts))
 
 
 def name_variant_matches_job(spark: SparkSession, root: str) -> DataFrame:
@@ -200,24 +213,24 @@ def name_variant_matches_job(spark: SparkSession, root: str) -> DataFrame:
 
 def density_class(spark: SparkSession, root: str) -> DataFrame:
     """Each density row with its map class and fill colour."""
-    return L.with_class(_density(Extract(spark, root))).select(
+    return L.with_class(_density_table(Extract(spark, root))).select(
         "osm_id", "part_no", "population", "population_per_km2", "class", "fill"
     )
 
 
 def class_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Rows, parts and boundaries per density class."""
-    return R.class_histogram(_density(Extract(spark, root)))
+    return R.class_histogram(_density_table(Extract(spark, root)))
 
 
 def density_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Boundary counts, density range and area per administrative level."""
-    return R.density_by_level(_density(Extract(spark, root)))
+    return R.density_by_level(_density_table(Extract(spark, root)))
 
 
 def approx_density_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate deciles and quartiles of the known densities."""
-    return R.approx_density_quantiles(_density(Extract(spark, root)))
+    return R.approx_density_quantiles(_density_table(Extract(spark, root)))
 
 
 def approx_distinct_place_names(spark: SparkSession, root: str) -> DataFrame:
@@ -252,21 +265,21 @@ def state_population_check(spark: SparkSession, root: str) -> DataFrame:
 
 def draw_order(spark: SparkSession, root: str) -> DataFrame:
     """Painting order of the density rows within the unknown and choropleth layers."""
-    return L.draw_order(_density(Extract(spark, root))).select(
+    return L.draw_order(_density_table(Extract(spark, root))).select(
         "osm_id", "part_no", "population", "layer", "way_area", "draw_rank"
     )
 
 
 def layer_unknown(spark: SparkSession, root: str) -> DataFrame:
     """Bottom layer: parts without a known density, orange."""
-    return L.layer_unknown(_density(Extract(spark, root))).select(
+    return L.layer_unknown(_density_table(Extract(spark, root))).select(
         "osm_id", "part_no", "name", "way_area", "fill", "draw_rank"
     )
 
 
 def layer_choropleth(spark: SparkSession, root: str) -> DataFrame:
     """Main layer: parts with a known density in class colours."""
-    return L.layer_choropleth(_density(Extract(spark, root))).select(
+    return L.layer_choropleth(_density_table(Extract(spark, root))).select(
         "osm_id", "part_no", "population", "population_per_km2", "class", "fill", "draw_rank"
     )
 
@@ -296,7 +309,7 @@ def layer_labels(spark: SparkSession, root: str) -> DataFrame:
 def population_grid(spark: SparkSession, root: str) -> DataFrame:
     """Municipal populations over the 1 km cells of the European equal-area grid."""
     ex = Extract(spark, root)
-    return GR.population_grid(ex.boundary_polygons, _density(ex))
+    return GR.population_grid(ex.boundary_polygons, _density_table(ex))
 
 
 def interior_points(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +319,7 @@ def interior_points(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_features(spark: SparkSession, root: str) -> DataFrame:
     """Distinct unknown-density features of the density table with its repeated rows."""
-    dup = _density(Extract(spark, root), keep_duplicates=True)
+    dup = _density_table(Extract(spark, root), keep_duplicates=True)
     return (
         dup.filter(F.col("population_per_km2").isNull())
         .select("osm_id", "part_no", "name", "way_area")
@@ -493,7 +506,7 @@ def population_density_in_country(spark: SparkSession, root: str, country: str =
     """The density table cut to parts inside the country's border, flags set afterwards; stored."""
     ex = Extract(spark, root)
     rows = materialize(D.density_rows(ex.boundary_polygons, ex.place_points))
-    parts = rows.dropDuplicates(["osm_id", "part_no"]).select(
+    parts = B.with_geometry(rows.dropDuplicates(["osm_id", "part_no"]), ex.boundary_polygons).select(
         "osm_id", "part_no", "way", *G.polygon_bbox_columns(F.col("way"))
     )
     inside = OV.parts_within(parts, _border(ex, country))

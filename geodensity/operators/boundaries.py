@@ -37,27 +37,22 @@ def _part_order(polygons: DataFrame) -> list:
     ]
 
 
-def number_parts(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
-    """Add ``part_no`` (1, 2, ... per ``osm_id``), ``n_rows``, ring 0's box and part 1's centre.
+def _with_row_key(polygons: DataFrame) -> DataFrame:
+    """``polygons`` with ``row_key``, a hash of all columns; nulls count, so rows that differ anywhere have different keys."""
+    columns = sorted(polygons.columns)
+    return polygons.withColumn("row_key", F.xxhash64(*columns, *[F.isnull(c) for c in columns]))
 
-    Parts are ranked by ring 0's (xmin, ymin, xmax, ymax) among all rows of
-    the id, before any tag filter, so the numbering does not depend on which
-    subset a job looks at. Exact box ties fall back to the stored Mercator
-    area, then the tag texts (nulls first), then a hash of the geometry,
-    which keeps the order deterministic. ``first_x`` and ``first_y`` are the
-    centre of the box of the id's part 1, whatever its tags.
 
-    One path serves ids of every size: rows without their geometry get a
-    global rank from a range-partitioned sort, which spreads one id over many
-    tasks, minus the id's first rank, and are joined back by id and row hash.
-    ``extra`` maps names to columns that are computed once per row and also
-    summed per id as ``sum_<name>``.
+def numbered_rows(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
+    """The rows of the area table without their geometry, numbered; see :func:`number_parts`.
+
+    ``row_key`` leads back to the geometry with :func:`with_geometry`. The table is stored, so it is cheap to read again.
     """
     ring0 = F.try_element_at(F.col("way"), F.lit(1))
     tags = [c for c in TIE_BREAK_TAGS if c in polygons.columns]
-    keyed = polygons.withColumn("_row", F.xxhash64("way", "way_area", *tags))
     extras = [col.alias(name) for name, col in (extra or {}).items()]
-    slim = materialize(keyed.select("osm_id", "_row", "way_area", *tags, *G.bbox_columns(ring0), F.xxhash64("way").alias("_geom_hash"), *extras))
+    keyed = _with_row_key(polygons)
+    slim = materialize(keyed.select("osm_id", "row_key", "way_area", *tags, *G.bbox_columns(ring0), F.xxhash64("way").alias("_geom_hash"), *extras))
     ranked = global_rank(slim, _part_order(slim), "_g")
     centre = F.struct(((F.col("xmin") + F.col("xmax")) / 2).alias("x"), ((F.col("ymin") + F.col("ymax")) / 2).alias("y"))
     per_id = ranked.groupBy("osm_id").agg(
@@ -66,14 +61,38 @@ def number_parts(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         *[F.sum(name).alias(f"sum_{name}") for name in (extra or {})],
     )
-    numbers = (
+    return (
         ranked.join(per_id, "osm_id")
         .withColumn("part_no", (F.col("_g") - F.col("_g0") + 1).cast("int"))
         .withColumn("first_x", F.col("_first.centre.x"))
         .withColumn("first_y", F.col("_first.centre.y"))
-        .drop("_g", "_g0", "_first", "_geom_hash", "way_area", *tags)
+        .drop("_g", "_g0", "_first", "_geom_hash")
     )
-    return keyed.join(numbers, ["osm_id", "_row"]).drop("_row")
+
+
+def with_geometry(rows: DataFrame, polygons: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``polygons`` that they lack, joined by ``osm_id`` and ``row_key``."""
+    missing = [c for c in polygons.columns if c not in rows.columns]
+    return rows.join(_with_row_key(polygons).select("osm_id", "row_key", *missing), ["osm_id", "row_key"])
+
+
+def number_parts(polygons: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Add ``part_no`` (1, 2, ... per ``osm_id``), ``n_rows``, ring 0's box and part 1's centre.
+
+    Parts are ranked by ring 0's (xmin, ymin, xmax, ymax) among all rows of
+    the id, before any tag filter, so the numbering does not depend on which
+    subset a job looks at. Exact box ties fall back to the stored Mercator
+    area, then the tag texts (nulls first), then a hash of the geometry,
+    which keeps the order deterministic. ``first_x`` and ``first_y`` are the
+    centre of the box of the id's part 1, whatever its tags.
+
+    One path serves ids of every size: rows without their geometry get a
+    global rank from a range-partitioned sort, which spreads one id over many
+    tasks, minus the id's first rank, and are joined back by id and row hash.
+    ``extra`` maps names to columns that are computed once per row and also
+    summed per id as ``sum_<name>``.
+    """
+    return with_geometry(numbered_rows(polygons, extra), polygons).drop("row_key")
 
 
 def is_admin(levels: Sequence[str] = DENSITY_LEVELS):

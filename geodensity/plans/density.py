@@ -35,8 +35,9 @@ from geodensity.operators.boundaries import (
     DENSITY_LEVELS,
     UNKNOWN_LEVELS,
     is_admin,
-    number_parts,
+    numbered_rows,
     with_equal_area_column,
+    with_geometry,
 )
 from geodensity.operators.places import match_places, populated_places
 from geodensity.session import materialize
@@ -52,12 +53,12 @@ DENSITY_COLUMNS = [
     "source",
 ]
 
-# Extra columns carried for the map layers: level, geometry and boxes.
-FEATURE_COLUMNS = ["admin_level", "way_area", "way", "xmin", "ymin", "xmax", "ymax"]
+# Extra columns carried for the map layers: level, boxes and the key that leads to the geometry.
+FEATURE_COLUMNS = ["admin_level", "way_area", "row_key", "xmin", "ymin", "xmax", "ymax"]
 
 
-def admin_parts(polygons: DataFrame) -> DataFrame:
-    """Numbered administrative parts with part count, own figure and areas.
+def admin_rows(polygons: DataFrame) -> DataFrame:
+    """Numbered administrative parts with part count, own figure and areas, without their geometry.
 
     Adds ``n_parts`` (rows of the id in the whole table), ``own_valid``,
     ``own_population``, ``part_km2`` and ``area_km2`` (summed over the
@@ -66,8 +67,7 @@ def admin_parts(polygons: DataFrame) -> DataFrame:
     per-id aggregate as the numbering.
     """
     km2 = F.when(is_admin(DENSITY_LEVELS), with_equal_area_column())
-    numbered = number_parts(polygons, {"part_km2": km2})
-    admin = numbered.filter(is_admin(DENSITY_LEVELS))
+    admin = numbered_rows(polygons, {"part_km2": km2}).filter(is_admin(DENSITY_LEVELS))
     return admin.select(
         "osm_id",
         "part_no",
@@ -75,7 +75,7 @@ def admin_parts(polygons: DataFrame) -> DataFrame:
         "admin_level",
         "population",
         F.col("way_area").cast("double").alias("way_area"),
-        "way",
+        "row_key",
         "xmin",
         "ymin",
         "xmax",
@@ -90,6 +90,11 @@ def admin_parts(polygons: DataFrame) -> DataFrame:
     )
 
 
+def admin_parts(polygons: DataFrame) -> DataFrame:
+    """:func:`admin_rows` with the parts' geometry as ``way``."""
+    return with_geometry(admin_rows(polygons), polygons).drop("row_key")
+
+
 def _rows(parts: DataFrame, population: Column, source: str) -> DataFrame:
     return parts.select(
         "osm_id",
@@ -114,15 +119,17 @@ def _repeat(df: DataFrame, times: Column) -> DataFrame:
 
 
 def density_branches(
-    parts: DataFrame, places: DataFrame, keep_duplicates: bool = False
+    parts: DataFrame, places: DataFrame, polygons: DataFrame, keep_duplicates: bool = False
 ) -> dict[str, DataFrame]:
     """The four branches of the density table, before flags.
 
-    ``parts`` is :func:`admin_parts` output, ``places`` is
-    :func:`~geodensity.operators.places.populated_places` output.
+    ``parts`` is :func:`admin_rows` output, ``places`` is
+    :func:`~geodensity.operators.places.populated_places` output, and
+    ``polygons`` is the area table with the geometry.
     Returns ``multi_tag``, ``multi_node``, ``single`` and ``unknown``.
     """
-    matches = match_places(parts, places)
+    # A part with its own figure needs no place, except to repeat its row once for each.
+    matches = materialize(match_places(parts if keep_duplicates else parts.filter(~F.col("own_valid")), places, polygons))
     multi = F.col("n_parts") > 1
     single = F.col("n_parts") == 1
 
@@ -180,13 +187,13 @@ def density_branches(
 
 
 def density_rows(polygons: DataFrame, points: DataFrame, keep_duplicates: bool = False) -> DataFrame:
-    """All density rows before the extremes are flagged.
+    """All density rows before the extremes are flagged, without their geometry.
 
     The administrative parts, with their areas, feed all four branches, so
     they are computed once and stored in the checkpoint folder first.
     """
-    parts = materialize(admin_parts(polygons))
-    branches = density_branches(parts, populated_places(points), keep_duplicates)
+    parts = materialize(admin_rows(polygons))
+    branches = density_branches(parts, populated_places(points), polygons, keep_duplicates)
     out = branches["multi_tag"]
     for name in ("multi_node", "single", "unknown"):
         out = out.unionByName(branches[name])
@@ -210,8 +217,16 @@ def flag_extremes(rows: DataFrame) -> DataFrame:
     return stored.withColumn("flags", F.when(d == lo, F.lit("min")).when(d == hi, F.lit("max")))
 
 
-def population_density(
-    polygons: DataFrame, points: DataFrame, keep_duplicates: bool = False
-) -> DataFrame:
-    """The whole density table with flags, with geometry and level columns."""
+def density_table(polygons: DataFrame, points: DataFrame, keep_duplicates: bool = False) -> DataFrame:
+    """The whole density table with flags, levels and boxes; :func:`population_density` adds the geometry."""
     return flag_extremes(density_rows(polygons, points, keep_duplicates))
+
+
+def population_density(polygons: DataFrame, points: DataFrame, keep_duplicates: bool = False) -> DataFrame:
+    """The density table with each part's geometry as ``way``, for the map layers."""
+    return add_geometry(density_table(polygons, points, keep_duplicates), polygons)
+
+
+def add_geometry(density: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Density rows with each part's geometry as ``way``."""
+    return with_geometry(density, polygons).select(*DENSITY_COLUMNS, *[c for c in FEATURE_COLUMNS if c != "row_key"], "way")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geodensity.operators.osm import build_lines, build_points, unclosed_rings
 from geodensity.operators.rings import build_polygons
-from geodensity.plans.density import population_density
+from geodensity.plans.density import density_table
 from geodensity.sources.sinks import store_and_reload
 
 
@@ -39,10 +39,10 @@ def import_features(nodes: DataFrame, ways: DataFrame, relations: DataFrame, pre
 
 
 def imported_density(features: Features) -> DataFrame:
-    """The density table of imported features, with geometry and level columns."""
+    """The density table of imported features, without geometry."""
     polygons = features.areas.drop("part_no", "xmin", "ymin", "xmax", "ymax").withColumnRenamed("area_m2", "way_area")
     points = features.points.withColumn("way", F.struct("x", "y")).drop("x", "y")
-    return population_density(polygons, points)
+    return density_table(polygons, points)
 
 
 def store_density(features: Features, table: str = "extract_density") -> DataFrame:

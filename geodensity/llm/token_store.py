@@ -16,6 +16,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 from geodensity.llm.text import small_batches
 
 PACK_BYTES = 1 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 # The dictionary learns from at most this many documents, none longer than this many bytes.
 SAMPLE_DOCS = 2000
 SAMPLE_DOC_BYTES = 16 << 10
@@ -41,48 +42,73 @@ _PACK = (
 )
 
 
+_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+_ALNUM = np.array([chr(b).isascii() and chr(b).isalnum() for b in range(256)])
+# First bytes of the characters that include all white space outside of ASCII.
+_MAYBE_BLANK = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, bool]:
-    """The tokenizer, and whether it cuts words off at single spaces whatever stands around them."""
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """The tokenizer, and the marks before which it always ends a word; None if it doesn't work on words of bytes."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     parts = json.loads(definition)
     before = parts.get("pre_tokenizer") or {}
-    plain = parts.get("normalizer") is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
-    separate = plain and before.get("use_regex", True) and not any(" " in t["content"] for t in parts.get("added_tokens", []))
-    return Tokenizer.from_str(definition), separate
+    plain = parts.get("normalizer") is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
+    added = "".join(t["content"] for t in parts.get("added_tokens", [])).encode()
+    if not plain or b" " in added or b"\n" in added:
+        return Tokenizer.from_str(definition), None
+    return Tokenizer.from_str(definition), _VISIBLE & ~_ALNUM & ~np.isin(np.arange(256), list(added))
 
 
-def _pieces(texts: pa.Array, separate: bool) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before single spaces inside of plain text, and the number of pieces of each text.
+def _cuts(data: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Places between bytes that no word of a byte-level tokenizer spans.
 
-    A byte-level tokenizer never joins what such a cut parts, so each distinct piece is encoded once.
+    These lie before and after a line break, and before a space, between two visible characters, and where a mark
+    follows a letter or digit.
     """
+    maybe = _MAYBE_BLANK[data]
+    maybe[1:] |= _MAYBE_BLANK[data[:-1]]
+    maybe[2:] |= _MAYBE_BLANK[data[:-2]]
+    solid = _VISIBLE[data] | ((data >= 0x80) & ~maybe)
+    lone = np.zeros(len(data) + 1, dtype=bool)
+    lone[1:-2] = ((data[1:-1] == 0x20) | (data[1:-1] == 0x0A)) & solid[:-2] & solid[2:]
+    latin = np.zeros(len(data), dtype=bool)
+    latin[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cut = lone.copy()
+    cut[1:] |= lone[:-1] & np.append(data == 0x0A, False)[:-1]
+    cut[1:-1] |= marks[data[1:]] & (_ALNUM[data[:-1]] | latin[:-1])
+    return cut
+
+
+def _pieces(texts: pa.Array, marks: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
+    """Texts in pieces that a tokenizer encodes alike alone and in the text, and the number of pieces of each text."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if not separate or offsets[0] == offsets[-1]:
+    if marks is None or offsets[0] == offsets[-1]:
         return texts, np.ones(len(texts), dtype=np.int64)
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
     begins = offsets - offsets[0]
-    visible = (data > 0x20) & (data < 0x7F)
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[1:-2] = (data[1:-1] == 0x20) & visible[:-2] & visible[2:]
+    cut = _cuts(data, marks)
     cut[begins] = True
     at = np.flatnonzero(cut)
-    first = np.searchsorted(at, begins)
     pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-    return pieces, np.diff(first)
+    return pieces, np.diff(np.searchsorted(at, begins))
 
 
 def encode_texts(texts: pa.Array, definition: str, end_id: int | None = None) -> list[np.ndarray]:
-    """Token ids of each text, followed by ``end_id`` if given; a null text is empty."""
-    tokenizer, separate = _tokenizer(definition)
+    """Token ids of each text, followed by ``end_id`` if given; a null text is empty.
+
+    Each distinct word is encoded once for all texts.
+    """
+    tokenizer, marks = _tokenizer(definition)
     if not len(texts):
         return []
-    pieces, per_text = _pieces(texts, separate)
+    pieces, per_text = _pieces(texts, marks)
     coded = pieces.dictionary_encode()
     kinds = tokenizer.encode_batch_fast([b.decode("utf-8", "replace") for b in coded.dictionary.to_pylist()], add_special_tokens=False)
     sizes = np.fromiter((len(k) for k in kinds), dtype=np.int64, count=len(kinds))
-    known = np.concatenate([np.zeros(0, dtype="<u4"), *(np.array(k.ids, dtype="<u4") for k in kinds)])
+    known = np.fromiter(chain.from_iterable(k.ids for k in kinds), dtype="<u4", count=sizes.sum())
     which = coded.indices.to_numpy()
     lengths = sizes[which]
     ends = np.cumsum(lengths)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodensity.functions import geometry as G
-from geodensity.functions.viewport import valid_views, viewport_bounds
+from geodensity.functions.viewport import invalid_viewports, valid_views, viewport_bounds
 from geodensity.operators import boundaries as B
 from geodensity.operators import grid as GR
 from geodensity.operators import layers as L
@@ -328,8 +328,13 @@ def distinct_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def viewport_bounds_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mercator box, resolution and scale denominator of every drawable view."""
-    return viewport_bounds(Extract(spark, root).viewports)
+    """Mercator box, resolution and scale denominator of every drawable view.
+
+    Views that can't be drawn are stored with their reason as the newest version of ``invalid_viewports``.
+    """
+    views = Extract(spark, root).viewports
+    store_and_reload(invalid_viewports(views), "invalid_viewports")
+    return viewport_bounds(views)
 
 
 def visible_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -17,14 +17,15 @@ from geodensity.llm.common import held_out
 from geodensity.llm.decontaminate import find_benchmark_passages
 from geodensity.llm.hosts import filter_urls
 from geodensity.llm.licenses import find_licenses
+from geodensity.llm.lookups import with_scores
 from geodensity.llm.mixing import mix_sources
 from geodensity.llm.passages import remove_repeated_passages
-from geodensity.llm.ppm import learn_contexts, text_scorer
+from geodensity.llm.ppm import context_model
 from geodensity.llm.quality import COUNTS, judge, thresholds, with_counts
 from geodensity.llm.simhash import near_duplicates
 from geodensity.llm.token_store import read_token_store, write_token_store
 from geodensity.llm.toxicity import learn, score_toxicity
-from geodensity.llm.unigrams import with_word_likelihood
+from geodensity.llm.unigrams import word_model
 from geodensity.llm.whitening import fit_whitening, identity_error, whiten
 from geodensity.session import materialize, output_dir
 
@@ -88,9 +89,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under single-word counts and under the byte-context model."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    training = docs.filter(~held_out(F.col("doc_id"), 7, 2))
-    contexts = text_scorer(spark, learn_contexts(training))
-    scored = with_word_likelihood(docs, training, other_scores={"score": contexts})
+    learn = ~held_out(F.col("doc_id"), 7, 2)
+    scored = with_scores(docs, [word_model(docs.filter(learn)), context_model(docs, learn)])
     return scored.select("doc_id", held_out(F.col("doc_id"), 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

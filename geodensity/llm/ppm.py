@@ -3,7 +3,8 @@
 A trie of byte contexts says how often each byte followed the last few bytes. A byte that never followed
 the longest context costs an escape to the next shorter one, where bytes that the longer context knows are
 excluded; the last resort is all remaining bytes alike. The trie is trained once and then fixed, so every
-byte's cost is a matter of table look-ups, done for a whole batch of texts at once.
+byte's cost depends on its context alone. Spark prices each distinct byte with its context once, one branch of
+the trie at a time, and hands the prices to the texts that need them.
 
 Every text is lower-cased (A-Z) and ends with a byte that no text contains. Contexts do not reach into
 the text before.
@@ -11,24 +12,24 @@ the text before.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geodensity.llm.lookups import KeyedModel, Lookup, with_scores
 from geodensity.llm.text import LOWER, small_batches, sum_equal, text_bytes
 from geodensity.session import materialize
 
 ORDER = 5
-MAX_NODES = 4_000_000
+BRANCH_GRAMS = 1_000_000
 _END = 0xFF
 _STEP = 1 << 17
-_SCORED_BYTES = 1 << 19
+_COUNTED_BYTES = 4 << 20
 
 
 def _grams(data: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:
@@ -44,30 +45,38 @@ def _grams(data: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:
     return grams
 
 
-def count_contexts(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
-    """``gram`` (a byte and its context) and ``n`` over all texts; null texts are empty."""
+def count_contexts(docs: DataFrame, learn: Column | None = None, text_col: str = "text", order: int = ORDER) -> DataFrame:
+    """``gram`` (a byte and its context) for all texts, and ``n``, how often it occurs in the texts marked ``learn``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        for batch in small_batches(batches, lambda b: b.column("text")):
-            grams = np.sort(_grams(*text_bytes(batch.column("text")), order))
-            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-            times = np.diff(np.append(first, len(grams)))
-            keys, counts = sum_equal(np.concatenate([keys, grams[first]]), np.concatenate([counts, times]))
+        for batch in small_batches(batches, lambda b: b.column("text"), _COUNTED_BYTES):
+            for learned in (True, False):
+                texts = batch.column("text").filter(pc.equal(batch.column("learn"), learned))
+                grams = np.sort(_grams(*text_bytes(texts), order))
+                first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, dtype=np.int64)
+                times = np.diff(np.append(first, len(grams))) * learned
+                keys, counts = sum_equal(np.concatenate([keys, grams[first]]), np.concatenate([counts, times]))
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
-    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram bigint, n bigint")
+    marked = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
+    counted = docs.select(F.col(text_col).alias("text"), marked.alias("learn")).mapInArrow(count, "gram bigint, n bigint")
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 class ContextTrie:
-    """Fixed PPM model over contexts of up to ``order`` bytes; method C escapes, with exclusion."""
+    """Fixed PPM model over contexts of up to ``order`` bytes; method C escapes, with exclusion.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int = ORDER):
+    ``pairs`` are the counts of all bytes after one byte of context. ``grams`` may then be one branch of the trie:
+    all grams with certain two nearest context bytes, which decide every longer context.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, pairs: tuple[np.ndarray, np.ndarray]):
         self.order, self.levels = order, []
         below = None
         for k in range(order + 1):
-            keys, n = sum_equal(grams & np.uint64((1 << 8 * (k + 1)) - 1), counts)
+            known, times = pairs if k < 2 else (grams, counts)
+            keys, n = sum_equal(known & np.uint64((1 << 8 * (k + 1)) - 1), times)
             context = keys >> np.uint64(8)
             first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
             each = np.diff(np.append(first, len(keys)))
@@ -77,25 +86,10 @@ class ContextTrie:
             known = np.add.reduceat(shorter, first) if len(keys) else n
             self.levels.append((keys, n, context[first], total, each, known))
             below = (keys, n)
-        keys, n, contexts, total, each, _ = self.levels[-1]
-        at = np.searchsorted(contexts, keys >> np.uint64(8))
-        cost = np.log10(n / (total[at] + each[at])).astype(np.float32) if len(keys) else np.zeros(0, dtype=np.float32)
-        # Most look-ups end in this table: one slot for each hash, later keys overwrite.
-        self.shift = np.uint64(64 - max(8, int(2 * len(keys)).bit_length()))
-        self.slots = np.full(1 << (64 - int(self.shift)), np.iinfo(np.uint64).max, dtype=np.uint64)
-        self.costs = np.zeros(len(self.slots), dtype=np.float32)
-        slot = self._slot(keys)
-        self.slots[slot], self.costs[slot] = keys, cost
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of each gram's last byte after the others."""
-        slot = self._slot(grams)
-        out = self.costs[slot].astype(np.float64)
-        rest = np.flatnonzero(self.slots[slot] != grams)
-        out[rest] = 0
+        out, rest = np.zeros(len(grams)), np.arange(len(grams))
         gone, gone_kinds = np.zeros(len(rest)), np.zeros(len(rest))
         for k in range(self.order, -1, -1):
             keys, n, contexts, total, each, known = self.levels[k]
@@ -116,63 +110,52 @@ class ContextTrie:
         out[rest] -= np.log10(256 - gone_kinds)
         return out
 
-    def score(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text, its end included."""
-        sums = np.zeros(len(begins) - 1)
-        grams = _grams(data, begins, self.order)
-        texts = np.repeat(np.arange(len(sums)), np.diff(begins))
-        for i in range(0, len(grams), _STEP):
-            sums += np.bincount(texts[i : i + _STEP], self.log10(grams[i : i + _STEP]), len(sums))
-        return sums
-
-
-@dataclass
-class ContextCounts:
-    """What a trie is built from; each Python worker builds its own once, so only the counts travel."""
-
-    grams: np.ndarray
-    counts: np.ndarray
-    order: int = ORDER
-
-    @cached_property
-    def trie(self) -> ContextTrie:
-        return ContextTrie(self.grams, self.counts, self.order)
 
+def context_costs(grams: DataFrame, order: int = ORDER, branch_grams: int = BRANCH_GRAMS) -> DataFrame:
+    """``key`` and ``value``: the log10 probability of each gram's last byte after the others.
 
-def learn_contexts(docs: DataFrame, text_col: str = "text", order: int = ORDER, max_nodes: int = MAX_NODES) -> ContextCounts:
-    """Train on all texts of ``docs``.
-
-    Counts cover every text and are summed by Spark. The trie has to fit into every task, so while it has over
-    ``max_nodes`` deepest nodes, contexts lose their farthest byte.
+    ``grams`` comes from :func:`count_contexts`; those that were never learned are priced by escapes. The trie is
+    built in branches of about ``branch_grams`` grams, and contexts keep their full length whatever its size.
     """
-    counts = materialize(count_contexts(docs, text_col, order))
-    while order and counts.count() > max_nodes:
-        nearer = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        counts = materialize(counts.groupBy(nearer.alias("gram")).agg(F.sum("n").alias("n")))
-        order -= 1
-    table = counts.toArrow()
-    return ContextCounts(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), order)
-
-
-def text_scorer(spark: SparkSession, counts: ContextCounts) -> Callable[[pa.Array | pa.ChunkedArray], pa.Array]:
-    """A function for Python tasks: the log10 probability of each of some texts; a null text is an empty one."""
-    shared = spark.sparkContext.broadcast(counts)
-
-    def score(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
-        parts = small_batches(pa.table({"text": texts}).to_batches(), lambda b: b.column("text"), _SCORED_BYTES)
-        scores = [shared.value.trie.score(*text_bytes(part.column("text"))) for part in parts]
-        return pa.array(np.concatenate([np.zeros(0), *scores]))
-
-    return score
+    grams = materialize(grams)
+    pair = F.col("gram").bitwiseAND(F.lit(0xFFFF))
+    # At most 65,536 rows, whatever the corpus.
+    table = grams.filter("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    pairs = (table["pair"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    branch = F.pmod(F.xxhash64(context), F.lit(1 + grams.count() // branch_grams))
+
+    def price(table: pa.Table) -> pa.Table:
+        keys, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        trie = ContextTrie(keys[n > 0], n[n > 0], order, pairs)
+        costs = [trie.log10(keys[i : i + _STEP]) for i in range(0, len(keys), _STEP)]
+        return pa.table({"key": keys.view(np.int64), "value": np.concatenate(costs)})
+
+    return grams.groupBy(branch.alias("branch")).applyInArrow(price, "key bigint, value double")
+
+
+def context_model(docs: DataFrame, learn: Column | None = None, text_col: str = "text", order: int = ORDER, branch_grams: int = BRANCH_GRAMS) -> KeyedModel:
+    """The model that texts of ``docs`` marked ``learn`` (all, unless given) train, ready to score ``docs``."""
+
+    def score(texts: pa.Array, costs: Lookup) -> tuple[np.ndarray]:
+        data, begins = text_bytes(texts)
+        grams, which = _grams(data, begins, order), np.repeat(np.arange(len(texts)), np.diff(begins))
+        sums = np.zeros(len(texts))
+        for i in range(0, len(grams), _STEP):
+            sums += np.bincount(which[i : i + _STEP], costs(grams[i : i + _STEP]), len(sums))
+        return (sums,)
 
+    return KeyedModel(
+        keys=lambda texts: _grams(*text_bytes(texts), order),
+        values=context_costs(count_contexts(docs, learn, text_col, order), order, branch_grams),
+        score=score,
+        columns={"score": T.DoubleType()},
+    )
 
-def with_code_length(docs: DataFrame, counts: ContextCounts, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the log10 probability of each text; a null text is an empty one."""
-    docs = docs.drop("score")
-    scorer = text_scorer(docs.sparkSession, counts)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, scorer(batch.column(text_col))], names=[*batch.schema.names, "score"])
+def with_code_length(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
+    """``docs`` with ``score``, the log10 probability of each text; a null text is an empty one.
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+    The model learns from the texts marked ``learn``, all unless given; a null mark counts as false.
+    """
+    return with_scores(docs, [context_model(docs, learn, text_col, order)], id_col, text_col)

@@ -1,12 +1,11 @@
 """Likelihood of texts under single-word counts, the yardstick for better language models.
 
-The vocabulary grows with the corpus, so it is never sent whole to a task: texts are dealt into blocks, and
-each block gets the counts of the words that occur in it.
+The vocabulary grows with the corpus, so it stays a table; see :mod:`geodensity.llm.lookups`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geodensity.llm.common import block_count, block_of
+from geodensity.llm.lookups import BLOCK_BYTES, KeyedModel, Lookup, with_scores
 from geodensity.llm.text import read_words, small_batches, sum_equal
 from geodensity.session import materialize
 
-BLOCK_BYTES = 4 << 20
-
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word`` (hash, A-Z lower-cased) and ``n`` over all texts."""
@@ -35,57 +32,33 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def with_word_likelihood(
-    docs: DataFrame,
-    training: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    block_bytes: int = BLOCK_BYTES,
-    other_scores: dict[str, Callable[[pa.ChunkedArray], pa.Array]] | None = None,
-) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
-
-    Tokens are a text's words and one end. A token with count c among the N training tokens of V kinds has
-    probability (c + 1) / (N + V + 1); ``base_score`` sums the log10. Null texts are empty. Columns of these
-    names are replaced.
-
-    ``other_scores`` maps names of further columns to functions that score texts. They run in the same tasks,
-    so the texts are sent to Python once.
-    """
-    others = other_scores or {}
-    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", *others)
-    names = docs.columns
+def word_model(training: DataFrame, text_col: str = "text") -> KeyedModel:
+    """Single-word likelihood under the counts of ``training``; see :func:`with_word_likelihood`."""
     vocabulary = materialize(count_words(training, text_col))
     n_ends = training.count()
     n, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, kinds = n + n_ends, kinds + (n_ends > 0)
-    n_blocks = block_count(docs, text_col, block_bytes)
-    blocks = docs.select(F.struct(*names).alias("row"), block_of(F.col(id_col), n_blocks).alias("block")).repartition("block").groupBy("block")
-
-    def distinct(table: pa.Table) -> pa.Table:
-        words = read_words(pa.Table.from_struct_array(table["row"])[names.index(text_col)], lower=True)
-        found = np.unique(words.hashes()).view(np.int64)
-        return pa.table({"word": found, "block": np.full(len(found), table["block"][0].as_py(), dtype=np.int32)})
-
-    known = blocks.applyInArrow(distinct, "word bigint, block int").join(vocabulary, "word")
-
-    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(table["row"]).rename_columns(names)
-        words = read_words(rows[text_col], lower=True)
-        keys, often = sum_equal(np.append(counts["word"].to_numpy().view(np.uint64), np.uint64(0)), np.append(counts["n"].to_numpy(), 0))
-        kinds_here, which = np.unique(words.hashes(), return_inverse=True)
-        at = np.minimum(np.searchsorted(keys, kinds_here), len(keys) - 1)
-        count = np.where(keys[at] == kinds_here, often[at], 0)[which]
+
+    def score(texts: pa.Array, counts: Lookup) -> tuple[np.ndarray, ...]:
+        words = read_words(texts, lower=True)
+        count = counts(words.hashes())
         tokens = words.counts + 1
         logs = words.per_text(np.log10(count + 1.0)) + np.log10(n_ends + 1.0) - tokens * np.log10(n + kinds + 1.0)
-        added = {"n_tokens": tokens, "n_known": words.per_text(count > 0) + (n_ends > 0), "train_tokens": np.full(len(tokens), n, dtype=np.int64), "base_score": logs}
-        for name, values in added.items():
-            rows = rows.append_column(name, pa.array(values))
-        for name, scorer in others.items():
-            rows = rows.append_column(name, scorer(rows[text_col]))
-        return rows
-
-    longs = [T.StructField(k, T.LongType()) for k in ("n_tokens", "n_known", "train_tokens")]
-    doubles = [T.StructField(k, T.DoubleType()) for k in ("base_score", *others)]
-    schema = T.StructType([*docs.schema.fields, *longs, *doubles])
-    return blocks.cogroup(known.groupBy("block")).applyInArrow(score, schema)
+        return tokens, words.per_text(count > 0) + (n_ends > 0), np.full(len(tokens), n, dtype=np.int64), logs
+
+    return KeyedModel(
+        keys=lambda texts: read_words(texts, lower=True).hashes(),
+        values=vocabulary.select(F.col("word").alias("key"), F.col("n").alias("value")),
+        score=score,
+        columns={"n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType(), "base_score": T.DoubleType()},
+    )
+
+
+def with_word_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+
+    Tokens are a text's words and one end. A token with count c among the N training tokens of V kinds has
+    probability (c + 1) / (N + V + 1); ``base_score`` sums the log10. Null texts are empty. Columns of these
+    names are replaced.
+    """
+    return with_scores(docs, [word_model(training, text_col)], id_col, text_col, block_bytes)

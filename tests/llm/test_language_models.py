@@ -6,10 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import functions as F
 
-from geodensity.llm.ppm import ContextCounts, learn_contexts, with_code_length
-from geodensity.llm.text import text_bytes
+from geodensity.llm.lookups import with_scores
+from geodensity.llm.ppm import context_model, with_code_length
 from geodensity.llm.toxicity import learn, score_toxicity
 from geodensity.llm.unigrams import with_word_likelihood
 
@@ -51,18 +51,27 @@ def brute_ppm(training, text, order):
 
 def test_code_length_same_as_symbol_by_symbol(spark):
     training, texts = random_texts(30, longest=30) + ODD_TEXTS[:5], random_texts(10, seed=8) + ODD_TEXTS[:5] + ["Ünknown ÿ 漢"]
-    counts = learn_contexts(documents(spark, training), order=3)
-    got = {r["doc_id"]: r["score"] for r in with_code_length(documents(spark, texts), counts).collect()}
-    np.testing.assert_allclose([got[i] for i in range(len(texts))], [brute_ppm(training, t, 3) for t in texts], rtol=1e-4)
-
-
-def test_smaller_tries_and_no_training(spark):
-    texts = random_texts(5)
-    counts = learn_contexts(documents(spark, texts), order=3, max_nodes=60)
-    assert len(counts.grams) <= 60 and counts.order < 3
-    np.testing.assert_allclose(counts.trie.score(*text_bytes(pa.array(texts))), [brute_ppm(texts, t, counts.order) for t in texts], rtol=1e-4)
-    empty = ContextCounts(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
-    assert np.isclose(empty.trie.score(*text_bytes(pa.array(["abc"])))[0], -4 * math.log10(256))
+    docs = documents(spark, training + texts)
+    got = {r["doc_id"]: r["score"] for r in with_code_length(docs, F.col("doc_id") < len(training), order=3).collect()}
+    want = [brute_ppm(training, t, 3) for t in training + texts]
+    np.testing.assert_allclose([got[i] for i in range(len(want))], want, rtol=1e-9)
+
+
+def test_many_branches_and_blocks_give_the_same_scores(spark):
+    """Contexts keep their length however the trie and the texts are divided."""
+    texts = random_texts(40, seed=5) + ODD_TEXTS
+    docs = documents(spark, texts)
+    model = context_model(docs, order=5, branch_grams=50)
+    got = {r["doc_id"]: r["score"] for r in with_scores(docs, [model], block_bytes=500).collect()}
+    np.testing.assert_allclose([got[i] for i in range(8)], [brute_ppm(texts, t, 5) for t in texts[:8]], rtol=1e-9)
+
+
+def test_code_length_without_training_or_rows(spark):
+    """Repeated rows, null ids and a column with the name of the result."""
+    rows = spark.createDataFrame([(None, "abc", "x"), (None, "abc", "x"), (1, None, "y")], "doc_id int, text string, score string")
+    got = sorted(r["score"] for r in with_code_length(rows, F.lit(False)).collect())
+    np.testing.assert_allclose(got, [-4 * math.log10(256)] * 2 + [-math.log10(256)])
+    assert with_code_length(rows.limit(0)).count() == 0
 
 
 def test_word_likelihood_same_as_plain_counts(spark):

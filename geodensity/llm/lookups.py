@@ -29,23 +29,24 @@ class Lookup:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
-        bits = max(8, int(2 * len(keys)).bit_length())
+        bits = max(8, int(4 * len(keys)).bit_length())
         self.shift = np.uint64(64 - bits)
-        self.places = np.zeros(1 << bits, dtype=np.int32)
-        self.places[self._slot(self.keys)] = np.arange(len(keys), dtype=np.int32)
+        # One slot for each hash; later keys overwrite earlier ones.
+        self.slot_keys, self.slot_values = np.zeros(1 << bits, dtype=np.uint64), np.zeros(1 << bits)
+        slots = self._slot(self.keys)
+        self.slot_keys[slots], self.slot_values[slots] = self.keys, self.values
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key; 0 for keys without one."""
-        if not len(self.keys):
-            return np.zeros(len(keys))
-        at = self.places[self._slot(keys)]
-        rest = np.flatnonzero(self.keys[at] != keys)
-        at[rest] = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
-        found = self.values[at]
-        found[rest[self.keys[at[rest]] != keys[rest]]] = 0
+        slots = self._slot(keys)
+        found = self.slot_values[slots]
+        rest = np.flatnonzero(self.slot_keys[slots] != keys)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
+            found[rest] = np.where(self.keys[at] == keys[rest], self.values[at], 0)
         return found
 
 
@@ -64,8 +65,13 @@ class KeyedModel:
 
 
 def distinct_keys(keys: Iterable[np.ndarray]) -> np.ndarray:
-    """All different keys of several arrays."""
-    return reduce(lambda seen, new: np.unique(np.concatenate([seen, np.unique(new)])), keys, np.zeros(0, dtype=np.uint64))
+    """All different keys of several arrays, in order."""
+
+    def distinct(some: np.ndarray) -> np.ndarray:
+        some = np.sort(some)
+        return some[np.append(True, some[1:] != some[:-1])] if len(some) else some
+
+    return distinct(np.concatenate([np.zeros(0, dtype=np.uint64), *[distinct(some) for some in keys]]))
 
 
 def with_scores(docs: DataFrame, models: Sequence[KeyedModel], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -36,12 +36,14 @@ def _grams(data: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:
     """Each byte with the ``order`` bytes before it, the nearest in the next higher place."""
     data = LOWER[data]
     data[begins[1:] - 1] = _END
-    padded = np.concatenate([np.full(order, _END, dtype=np.uint8), data])
-    grams = data.astype(np.uint64)
-    since = np.arange(len(data)) - np.repeat(begins[:-1], np.diff(begins))
+    wide = np.concatenate([np.full(order, _END, dtype=np.uint8), data]).astype(np.uint64)
+    grams = wide[order:].copy()
     for k in range(1, order + 1):
-        byte = np.where(since >= k, padded[order - k : len(padded) - k], np.uint8(_END))
-        grams |= byte.astype(np.uint64) << np.uint64(8 * k)
+        grams |= wide[order - k : len(wide) - k] << np.uint64(8 * k)
+    # The first bytes of a text have nothing but ends before them.
+    for k in range(order):
+        at = begins[:-1][np.diff(begins) > k] + k
+        grams[at] |= np.uint64((1 << 8 * (order + 1)) - (1 << 8 * (k + 1)))
     return grams
 
 

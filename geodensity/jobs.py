@@ -15,6 +15,7 @@ from geodensity.functions import geometry as G
 from geodensity.functions.viewport import invalid_viewports, valid_views, viewport_bounds
 from geodensity.operators import boundaries as B
 from geodensity.operators import grid as GR
+from geodensity.operators import history as H
 from geodensity.operators import layers as L
 from geodensity.operators import osm as O
 from geodensity.operators import overlay as OV
@@ -404,6 +405,15 @@ def import_extract(spark: SparkSession, root: str) -> DataFrame:
     return IM.import_features(ex.osm_nodes, ex.osm_ways, ex.osm_relations).areas.drop("way")
 
 
+def regional_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """One self-contained extract per state; stored as ``regional_nodes``, ``regional_ways`` and ``regional_relations``.
+
+    Each stored table has the raw table's columns and is partitioned by ``region_id``.
+    """
+    ex = Extract(spark, root)
+    return IM.store_regional_extracts(ex.osm_nodes, ex.osm_ways, ex.osm_relations)
+
+
 def density_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """From map files to the density table: read a folder of block-format files, import the features, derive the densities.
 
@@ -563,6 +573,12 @@ def density_change_report(spark: SparkSession, root: str) -> DataFrame:
     return R.density_changes(old, new)
 
 
+def population_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods during which each element had one population figure."""
+    ex = Extract(spark, root)
+    return H.population_history(ex.osm_nodes, ex.osm_ways, ex.osm_relations, ex.element_changes)
+
+
 def changed_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundary relations whose area must be rebuilt because the feed touched them."""
     ex = Extract(spark, root)

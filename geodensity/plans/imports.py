@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geodensity.operators.osm import build_lines, build_points, unclosed_rings
+from geodensity.operators.boundaries import is_admin
+from geodensity.operators.extracts import regional_elements
+from geodensity.operators.osm import build_lines, build_points, current_versions, unclosed_rings
 from geodensity.operators.rings import build_polygons
 from geodensity.plans.density import density_table
+from geodensity.session import materialize
 from geodensity.sources.sinks import store_and_reload
 
 
@@ -48,3 +51,18 @@ def imported_density(features: Features) -> DataFrame:
 def store_density(features: Features, table: str = "extract_density") -> DataFrame:
     """Store the density table of imported features as the newest version of ``table``."""
     return store_and_reload(imported_density(features), table)
+
+
+def store_regional_extracts(nodes: DataFrame, ways: DataFrame, relations: DataFrame, level: str = "4") -> DataFrame:
+    """Store the elements of each administrative area of ``level`` as tables of their own; returns what each holds.
+
+    ``regional_nodes``, ``regional_ways`` and ``regional_relations`` have the raw tables' columns, current versions
+    only, and ``region_id``, by which their files are parted.
+    """
+    unclosed = unclosed_rings(ways, relations).select(F.col("relation_id").alias("id"))
+    areas = materialize(build_polygons(nodes, ways, relations.join(unclosed, "id", "left_anti")).filter(is_admin((level,))))
+    held = materialize(regional_elements(nodes, ways, relations, areas.select("osm_id", "part_no", "way")))
+    for kind, table in (("node", nodes), ("way", ways), ("relation", relations)):
+        ids = held.filter(F.col("kind") == kind).select("region_id", "id")
+        store_and_reload(current_versions(table).join(ids, "id").select(*table.columns, "region_id"), f"regional_{kind}s", ("region_id",))
+    return held

@@ -23,6 +23,7 @@ from geodensity.operators import raster as RS
 from geodensity.operators import rings as RG
 from geodensity.operators.places import match_places, name_variant_matches, populated_places
 from geodensity.plans import density as D
+from geodensity.plans import explain as E
 from geodensity.plans import imports as IM
 from geodensity.plans import render as RD
 from geodensity.plans import reports as R
@@ -196,6 +197,12 @@ def invalid_population_tags(spark: SparkSession, root: str) -> DataFrame:
     return store_and_reload(bad, "population_quarantine")
 
 
+def explain_unknown_density(spark: SparkSession, root: str) -> DataFrame:
+    """For every boundary without a known density, why no population was found."""
+    ex = Extract(spark, root)
+    return E.explain_unknown_density(ex.boundary_polygons, ex.place_points, _density_table(ex))
+
+
 def tag_node_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Tagged single-part boundaries whose matching places give another figure."""
     ex = Extract(spark, root)

@@ -13,10 +13,10 @@ from geodensity.operators.spatial import DEFAULT_CELL_M, cell_index, guarded
 from geodensity.session import materialize
 
 
-def points_in_areas(points: DataFrame, areas: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
-    """``region_id`` and ``id`` of every point inside or on an edge of any part of an area; holes don't count as inside.
+def points_by_part(points: DataFrame, areas: DataFrame, edges_count: bool, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+    """``osm_id``, ``part_no`` and ``id`` of every point inside a part of an area, also on its edges if these count.
 
-    ``points`` has ``id``, ``x`` and ``y``; ``areas`` has ``osm_id``, ``part_no`` and ``way``. A part's edges are dealt
+    Holes don't count as inside. ``points`` has ``id``, ``x`` and ``y``; ``areas`` has ``osm_id``, ``part_no`` and ``way``. A part's edges are dealt
     to horizontal bands, and a point meets only the edges of its own band, so detailed borders cost no more per point
     than plain ones.
     """
@@ -32,7 +32,8 @@ def points_in_areas(points: DataFrame, areas: DataFrame, cell_m: float = DEFAULT
         )
     )
     cells = bands.select(
-        F.col("osm_id").alias("region_id"),
+        "osm_id",
+        "part_no",
         "cy",
         F.explode(F.sequence(cell_index(F.col("x0"), cell_m), cell_index(F.col("x1"), cell_m))).alias("cx"),
         "edges",
@@ -41,8 +42,9 @@ def points_in_areas(points: DataFrame, areas: DataFrame, cell_m: float = DEFAULT
     )
     x, y = F.col("x"), F.col("y")
     placed = points.select("id", "x", "y", cell_index(x, cell_m).alias("cx"), cell_index(y, cell_m).alias("cy"))
-    covered = guarded(x.between(F.col("x0"), F.col("x1")), G.crossing_parity(F.col("edges"), x, y) | G.on_boundary(F.col("edges"), x, y))
-    return placed.join(cells, ["cx", "cy"]).filter(covered).select("region_id", "id").distinct()
+    odd, on_edge = G.crossing_parity(F.col("edges"), x, y), G.on_boundary(F.col("edges"), x, y)
+    inside = guarded(x.between(F.col("x0"), F.col("x1")), odd | on_edge if edges_count else odd & ~on_edge)
+    return placed.join(cells, ["cx", "cy"]).filter(inside).select("osm_id", "part_no", "id")
 
 
 def regional_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame, areas: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def regional_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame, a
     relations that are members of relations. References to absent elements are left out. An element may belong to
     several regions or to none.
     """
-    inside = materialize(points_in_areas(node_points(nodes), areas))
+    covered = points_by_part(node_points(nodes), areas, edges_count=True)
+    inside = materialize(covered.select(F.col("osm_id").alias("region_id"), "id").distinct())
     current_ways = current_versions(ways.select("id", "version", "refs"))
     way_nodes = materialize(current_ways.select(F.col("id").alias("way_id"), F.explode("refs").alias("id")).distinct())
     touching = materialize(way_nodes.join(inside, "id").select("region_id", F.col("way_id").alias("id")).distinct())

@@ -49,9 +49,13 @@ def tag_columns(keys: Sequence[str] = FEATURE_TAGS):
 
 
 def project_node_tags(nodes: DataFrame, keys: Sequence[str] = FEATURE_TAGS) -> DataFrame:
-    """Current nodes carrying any of ``keys``, with one column per key (values as stored)."""
-    current = current_versions(nodes)
-    return current.filter(has_any_tag(keys)).select("id", *tag_columns(keys), "lon", "lat")
+    """Current nodes carrying any of ``keys``, with one column per key (values as stored).
+
+    Most nodes have no tags, so whole rows are compared only for those that do.
+    """
+    newest = nodes.groupBy("id").agg(F.max("version").alias("version"))
+    current = current_versions(nodes.filter(has_any_tag(keys)).join(newest, ["id", "version"]))
+    return current.select("id", *tag_columns(keys), "lon", "lat")
 
 
 def build_points(nodes: DataFrame, keys: Sequence[str] = FEATURE_TAGS) -> DataFrame:
@@ -67,7 +71,7 @@ def build_points(nodes: DataFrame, keys: Sequence[str] = FEATURE_TAGS) -> DataFr
 
 def node_points(nodes: DataFrame) -> DataFrame:
     """Current nodes as ``id`` and Mercator ``x``, ``y`` (nodes at the poles dropped)."""
-    current = current_versions(nodes.select("id", "version", "lon", "lat"))
+    current = nodes.groupBy("id").agg(*[F.max_by(c, "version").alias(c) for c in ("lon", "lat")])
     return current.select("id", mercator_x(F.col("lon")).alias("x"), mercator_y(F.col("lat")).alias("y")).filter(
         F.col("y").isNotNull()
     )
@@ -99,10 +103,14 @@ def build_lines(ways: DataFrame, nodes: DataFrame, keys: Sequence[str] = FEATURE
     Closed ways carrying ``place`` are areas, not lines. Lines left with
     fewer than two points are dropped.
     """
-    current = current_versions(ways)
+    return lines_of(current_versions(ways), node_points(nodes), keys)
+
+
+def lines_of(ways: DataFrame, points: DataFrame, keys: Sequence[str] = FEATURE_TAGS) -> DataFrame:
+    """:func:`build_lines` from current ways and :func:`node_points`."""
     has_place = F.coalesce(F.map_contains_key(F.col("tags"), F.lit("place")), F.lit(False))
-    tagged = current.filter(has_any_tag(keys) & ~(is_closed_way() & has_place))
-    lines = resolve_refs(tagged.select("id", "refs"), ["id"], node_points(nodes))
+    tagged = ways.filter(has_any_tag(keys) & ~(is_closed_way() & has_place))
+    lines = resolve_refs(tagged.select("id", "refs"), ["id"], points)
     out = tagged.select("id", *tag_columns(keys)).join(lines, "id")
     return out.filter(F.size("line") >= 2).select(
         F.col("id").alias("osm_id"),
@@ -183,15 +191,18 @@ def unclosed_rings(ways: DataFrame, relations: DataFrame) -> DataFrame:
     odd number of times cannot be closed; a closed way adds its end node
     twice, so it never counts.
     """
-    rels = boundary_relations(relations)
+    return unclosed_relations(current_versions(ways.select("id", "version", "refs")), boundary_relations(relations))
+
+
+def unclosed_relations(ways: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """:func:`unclosed_rings` from current ways and :func:`boundary_relations`."""
     member_ways = (
-        rels.select(F.col("id").alias("relation_id"), F.explode("members").alias("m"))
+        boundaries.select(F.col("id").alias("relation_id"), F.explode("members").alias("m"))
         .filter(F.col("m.type") == "way")
         .select("relation_id", F.col("m.ref").alias("way_id"))
         .distinct()
     )
-    cur_ways = current_versions(ways.select("id", "version", "refs")).withColumnRenamed("id", "way_id")
-    joined = member_ways.join(cur_ways, "way_id", "left")
+    joined = member_ways.join(ways.select(F.col("id").alias("way_id"), "refs"), "way_id", "left")
     counts = joined.groupBy("relation_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_member_ways"),
         F.sum(F.col("refs").isNull().cast("int")).cast("int").alias("n_absent_ways"),

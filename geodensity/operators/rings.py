@@ -5,7 +5,7 @@ Steps, all distributed:
 1. Member ways of each current boundary/multipolygon relation are joined
    to their current node lists.
 2. Ways are stitched end to end on shared node *ids* (either direction) in
-   a per-relation pandas step: a relation is one object, so its group is
+   a step per relation: a relation is one object, so its row is
    bounded by the relation's member count (OSM caps relations at 32,000
    members). A relation with an absent member way, or whose ways cannot all be
    closed, yields nothing.
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,17 +39,9 @@ from geodensity.operators.osm import (
     tag_columns,
 )
 from geodensity.operators.spatial import box_join
-from geodensity.session import materialize
+from geodensity.session import materialize, spread
 from geodensity.sources.tables import FEATURE_TAGS
 
-_RING_SCHEMA = T.StructType(
-    [
-        T.StructField("area_id", T.LongType()),
-        T.StructField("ring_id", T.IntegerType()),
-        T.StructField("refs", T.ArrayType(T.LongType())),
-    ]
-)
-
 
 def stitch_rings(ways: list[list[int]]) -> list[list[int]] | None:
     """Join node-id sequences end to end into closed rings, or None if impossible.
@@ -94,36 +86,39 @@ def stitch_rings(ways: list[list[int]]) -> list[list[int]] | None:
     return rings
 
 
-def _stitch_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rings of one relation; none if a member way is absent or the ways do not close."""
-    ways = pdf.sort_values("member_pos")["refs"]
-    rings = [] if ways.isna().any() else stitch_rings([list(w) for w in ways]) or []
-    area = pd.Series([pdf["area_id"].iloc[0]] * len(rings), dtype="int64")
-    return pd.DataFrame({"area_id": area, "ring_id": pd.Series(range(len(rings)), dtype="int32"), "refs": pd.Series(rings, dtype=object)})
+@F.arrow_udf(T.ArrayType(T.ArrayType(T.LongType())))
+def _stitched(ways: pa.Array) -> pa.Array:
+    """Rings of each row's ways; none if these do not close. One row at a time is held as Python numbers."""
+    kind = pa.list_(pa.list_(pa.int64()))
+    return pa.concat_arrays([pa.array([], kind), *[pa.array([stitch_rings(row.as_py()) or []], kind) for row in ways]])
 
 
-def relation_rings(ways: DataFrame, relations: DataFrame) -> DataFrame:
-    """Closed node-id rings of every boundary relation that can be assembled.
+def relation_rings(ways: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Closed node-id rings of every boundary relation that can be assembled, from current ways and relations.
 
-    ``area_id`` is minus the relation id.
+    ``area_id`` is minus the relation id. Stitching takes long for the few bytes it reads, so relations are
+    spread over all tasks.
     """
     members = (
-        boundary_relations(relations)
-        .select((-F.col("id")).alias("area_id"), F.posexplode("members").alias("member_pos", "m"))
+        boundaries.select((-F.col("id")).alias("area_id"), F.posexplode("members").alias("member_pos", "m"))
         .filter(F.col("m.type") == "way")
         .select("area_id", "member_pos", F.col("m.ref").alias("way_id"))
     )
-    cur_ways = current_versions(ways.select("id", "version", "refs")).select(F.col("id").alias("way_id"), "refs")
-    return members.join(cur_ways, "way_id", "left").drop("way_id").groupBy("area_id").applyInPandas(_stitch_group, _RING_SCHEMA)
+    found = members.join(ways.select(F.col("id").alias("way_id"), "refs"), "way_id", "left").drop("way_id")
+    whole = (
+        spread(found, "area_id")
+        .groupBy("area_id")
+        .agg(F.array_sort(F.collect_list(F.struct("member_pos", "refs"))).alias("ways"), F.count_if(F.col("refs").isNull()).alias("n_absent"))
+        .filter("n_absent = 0")
+    )
+    rings = whole.select("area_id", _stitched(F.transform("ways", lambda w: w["refs"])).alias("rings"))
+    return rings.select("area_id", F.posexplode("rings").alias("ring_id", "refs"))
 
 
-def place_way_rings(ways: DataFrame) -> DataFrame:
-    """Closed current ways tagged ``place``, as one ring each (``area_id`` = way id)."""
-    cur = current_versions(ways)
+def place_ways(ways: DataFrame) -> DataFrame:
+    """The closed ways tagged ``place``, which are areas."""
     has_place = F.coalesce(F.map_contains_key(F.col("tags"), F.lit("place")), F.lit(False))
-    return cur.filter(is_closed_way() & has_place).select(
-        F.col("id").alias("area_id"), F.lit(0).alias("ring_id"), "refs"
-    )
+    return ways.filter(is_closed_way() & has_place)
 
 
 def _close(line):
@@ -208,11 +203,16 @@ def assemble_areas(rings: DataFrame, points: DataFrame) -> DataFrame:
 
 def build_polygons(nodes: DataFrame, ways: DataFrame, relations: DataFrame, keys=FEATURE_TAGS) -> DataFrame:
     """Area features from raw elements, one row per outer ring, numbered per area."""
-    points = node_points(nodes)
-    rings = relation_rings(ways, relations).unionByName(place_way_rings(ways))
-    areas = assemble_areas(rings, points)
-    rel_tags = boundary_relations(relations).select((-F.col("id")).alias("area_id"), *tag_columns(keys))
-    way_tags = current_versions(ways).select(F.col("id").alias("area_id"), *tag_columns(keys))
+    return polygons_of(node_points(nodes), materialize(current_versions(ways)), boundary_relations(relations), keys)
+
+
+def polygons_of(points: DataFrame, ways: DataFrame, boundaries: DataFrame, keys=FEATURE_TAGS) -> DataFrame:
+    """:func:`build_polygons` from :func:`~geodensity.operators.osm.node_points`, current ways and boundary relations."""
+    closed = place_ways(ways)
+    way_rings = closed.select(F.col("id").alias("area_id"), F.lit(0).alias("ring_id"), "refs")
+    areas = assemble_areas(relation_rings(ways, boundaries).unionByName(way_rings), points)
+    rel_tags = boundaries.select((-F.col("id")).alias("area_id"), *tag_columns(keys))
+    way_tags = closed.select(F.col("id").alias("area_id"), *tag_columns(keys))
     tags = rel_tags.unionByName(way_tags)
     out = areas.join(tags, "area_id").withColumnRenamed("area_id", "osm_id")
     ring0 = F.element_at(F.col("way"), 1)

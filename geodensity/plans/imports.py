@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from geodensity.operators.boundaries import is_admin
 from geodensity.operators.extracts import regional_elements
-from geodensity.operators.osm import build_lines, build_points, current_versions, unclosed_rings
-from geodensity.operators.rings import build_polygons
+from geodensity.operators.osm import (
+    boundary_relations,
+    build_points,
+    current_versions,
+    lines_of,
+    node_points,
+    tag,
+    unclosed_relations,
+)
+from geodensity.operators.rings import polygons_of
 from geodensity.plans.density import density_table
 from geodensity.session import materialize
 from geodensity.sources.sinks import store_and_reload
@@ -31,12 +39,13 @@ def import_features(nodes: DataFrame, ways: DataFrame, relations: DataFrame, pre
 
     The tables become the newest versions of ``points``, ``lines``, ``areas`` and ``unclosed_rings``, each after ``prefix``.
     """
-    unclosed = store_and_reload(unclosed_rings(ways, relations), f"{prefix}unclosed_rings")
-    importable = relations.join(unclosed.select(F.col("relation_id").alias("id")), "id", "left_anti")
+    located, current, boundaries = (materialize(df) for df in (node_points(nodes), current_versions(ways), boundary_relations(relations)))
+    unclosed = store_and_reload(unclosed_relations(current, boundaries), f"{prefix}unclosed_rings")
+    importable = boundaries.join(unclosed.select(F.col("relation_id").alias("id")), "id", "left_anti")
     return Features(
         store_and_reload(build_points(nodes), f"{prefix}points"),
-        store_and_reload(build_lines(ways, nodes), f"{prefix}lines"),
-        store_and_reload(build_polygons(nodes, ways, importable), f"{prefix}areas"),
+        store_and_reload(lines_of(current, located), f"{prefix}lines"),
+        store_and_reload(polygons_of(located, current, importable), f"{prefix}areas"),
         unclosed,
     )
 
@@ -59,10 +68,14 @@ def store_regional_extracts(nodes: DataFrame, ways: DataFrame, relations: DataFr
     ``regional_nodes``, ``regional_ways`` and ``regional_relations`` have the raw tables' columns, current versions
     only, and ``region_id``, by which their files are parted.
     """
-    unclosed = unclosed_rings(ways, relations).select(F.col("relation_id").alias("id"))
-    areas = materialize(build_polygons(nodes, ways, relations.join(unclosed, "id", "left_anti")).filter(is_admin((level,))))
+    located, current = materialize(node_points(nodes)), materialize(current_versions(ways))
+    of_level = (tag("boundary") == "administrative") & (tag("admin_level") == level)
+    boundaries = materialize(boundary_relations(relations).filter(of_level))
+    unclosed = unclosed_relations(current, boundaries).select(F.col("relation_id").alias("id"))
+    areas = materialize(polygons_of(located, current, boundaries.join(unclosed, "id", "left_anti")).filter(is_admin((level,))))
     held = materialize(regional_elements(nodes, ways, relations, areas.select("osm_id", "part_no", "way")))
     for kind, table in (("node", nodes), ("way", ways), ("relation", relations)):
         ids = held.filter(F.col("kind") == kind).select("region_id", "id")
-        store_and_reload(current_versions(table).join(ids, "id").select(*table.columns, "region_id"), f"regional_{kind}s", ("region_id",))
+        rows = current_versions(table).join(ids, "id").select(*table.columns, "region_id")
+        store_and_reload(rows, f"regional_{kind}s", ("region_id",))
     return held

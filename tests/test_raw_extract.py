@@ -7,9 +7,11 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from geodensity.functions.projection import mercator_xy
 from geodensity.operators import osm as O
-from geodensity.operators.rings import build_polygons, stitch_rings
+from geodensity.operators.rings import build_polygons, relation_rings, stitch_rings
 from geodensity.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 1, 1)
@@ -90,3 +92,11 @@ def test_ring_components_against_union_find(spark):
     df = spark.createDataFrame([(i, 1, T0, 1, r, {}) for i, r in ways], SCHEMAS["osm_ways"])
     got = {r.way_id: (r.component_id, r.n_ways) for r in O.ring_components(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 6: (6, 1), 7: (7, 1)}
+
+
+def test_small_relations_are_stitched_in_several_tasks(spark):
+    ways = spark.range(1, 41).select("id", F.expr("array(3 * id, 3 * id + 1, 3 * id + 2, 3 * id)").alias("refs"))
+    members = F.expr("array(named_struct('type', 'way', 'ref', id, 'role', 'outer'))").alias("members")
+    rings = relation_rings(ways, spark.range(1, 41).select("id", members)).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.area_id, r.ring_id, r.refs[0], len(r.refs)) for r in rings} == {(-i, 0, 3 * i, 4) for i in range(1, 41)}
+    assert len({r.task for r in rings}) > 1

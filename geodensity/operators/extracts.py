@@ -13,17 +13,16 @@ from geodensity.operators.spatial import DEFAULT_CELL_M, cell_index, guarded
 from geodensity.session import materialize
 
 
-def points_by_part(points: DataFrame, areas: DataFrame, edges_count: bool, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
-    """``osm_id``, ``part_no`` and ``id`` of every point inside a part of an area, also on its edges if these count.
+# Height of the bands that border edges are dealt to: a point meets the edges of one band, so bands are narrow.
+BAND_M = 500.0
 
-    Holes don't count as inside. ``points`` has ``id``, ``x`` and ``y``; ``areas`` has ``osm_id``, ``part_no`` and ``way``. A part's edges are dealt
-    to horizontal bands, and a point meets only the edges of its own band, so detailed borders cost no more per point
-    than plain ones.
-    """
+
+def edge_cells(areas: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+    """The edges of each area part by band ``cy``, once for every cell ``cx`` between the outermost ones (``x0`` to ``x1``)."""
     edges = areas.select("osm_id", "part_no", F.explode(G.polygon_segments(F.col("way"))).alias("e"))
     low, high = F.least("e.ay", "e.by"), F.greatest("e.ay", "e.by")
     bands = (
-        edges.select("*", F.explode(F.sequence(cell_index(low, cell_m), cell_index(high, cell_m))).alias("cy"))
+        edges.select("*", F.explode(F.sequence(cell_index(low, BAND_M), cell_index(high, BAND_M))).alias("cy"))
         .groupBy("osm_id", "part_no", "cy")
         .agg(
             F.collect_list("e").alias("edges"),
@@ -31,20 +30,22 @@ def points_by_part(points: DataFrame, areas: DataFrame, edges_count: bool, cell_
             F.max(F.greatest("e.ax", "e.bx")).alias("x1"),
         )
     )
-    cells = bands.select(
-        "osm_id",
-        "part_no",
-        "cy",
-        F.explode(F.sequence(cell_index(F.col("x0"), cell_m), cell_index(F.col("x1"), cell_m))).alias("cx"),
-        "edges",
-        "x0",
-        "x1",
-    )
+    across = F.explode(F.sequence(cell_index(F.col("x0"), cell_m), cell_index(F.col("x1"), cell_m)))
+    return bands.select("osm_id", "part_no", "cy", across.alias("cx"), "edges", "x0", "x1")
+
+
+def points_by_part(points: DataFrame, areas: DataFrame, edges_count: bool, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+    """``osm_id``, ``part_no`` and ``id`` of every point inside a part of an area, also on its edges if these count.
+
+    Holes don't count as inside. ``points`` has ``id``, ``x`` and ``y``; ``areas`` has ``osm_id``, ``part_no`` and ``way``. A part's edges are dealt
+    to horizontal bands, and a point meets only the edges of its own band, so detailed borders cost no more per point
+    than plain ones.
+    """
     x, y = F.col("x"), F.col("y")
-    placed = points.select("id", "x", "y", cell_index(x, cell_m).alias("cx"), cell_index(y, cell_m).alias("cy"))
+    placed = points.select("id", "x", "y", cell_index(x, cell_m).alias("cx"), cell_index(y, BAND_M).alias("cy"))
     odd, on_edge = G.crossing_parity(F.col("edges"), x, y), G.on_boundary(F.col("edges"), x, y)
     inside = guarded(x.between(F.col("x0"), F.col("x1")), odd | on_edge if edges_count else odd & ~on_edge)
-    return placed.join(cells, ["cx", "cy"]).filter(inside).select("osm_id", "part_no", "id")
+    return placed.join(edge_cells(areas, cell_m), ["cx", "cy"]).filter(inside).select("osm_id", "part_no", "id")
 
 
 def regional_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame, areas: DataFrame) -> DataFrame:

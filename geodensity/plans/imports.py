@@ -77,5 +77,6 @@ def store_regional_extracts(nodes: DataFrame, ways: DataFrame, relations: DataFr
     for kind, table in (("node", nodes), ("way", ways), ("relation", relations)):
         ids = held.filter(F.col("kind") == kind).select("region_id", "id")
         rows = current_versions(table).join(ids, "id").select(*table.columns, "region_id")
-        store_and_reload(rows, f"regional_{kind}s", ("region_id",))
+        # Each region's rows come together first; else every task would write a file for every region.
+        store_and_reload(rows.hint("rebalance", F.col("region_id")), f"regional_{kind}s", ("region_id",))
     return held

@@ -1,11 +1,13 @@
 """Self-contained regional extracts, and population figures over time, against plain loops."""
 
+import math
 import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from geodensity import jobs
+from geodensity.operators.extracts import edge_cells
 from geodensity.operators.osm import node_points
 from geodensity.operators.rings import build_polygons
 from geodensity.sources.sinks import current_table
@@ -101,3 +103,10 @@ def test_population_periods_same_as_replaying_every_moment(spark):
     got = [tuple(r) for r in jobs.population_history(spark, folder).collect()]
     assert len(got) == len(set(got)) and set(got) == want
     assert any(row[3] for row in want)
+
+
+def test_a_point_meets_few_edges_of_a_detailed_border(spark):
+    turn = [2 * math.pi * (i % 4000) / 4000 for i in range(4001)]
+    ring = [(20000 * math.cos(a), 20000 * math.sin(a)) for a in turn]
+    areas = spark.createDataFrame([(1, 1, [ring])], "osm_id long, part_no int, way array<array<struct<x double, y double>>>")
+    assert edge_cells(areas).agg(F.max(F.size("edges"))).first()[0] < 400

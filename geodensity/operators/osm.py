@@ -145,26 +145,27 @@ def duplicate_versions(elements: DataFrame, kind: str) -> DataFrame:
 
 
 def missing_references(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
-    """References from current ways and relations to elements absent from the extract."""
-    node_ids = nodes.select("id").distinct()
-    way_ids = ways.select("id").distinct()
-    rel_ids = relations.select("id").distinct()
+    """References from current ways and relations to elements absent from the extract.
+
+    References are by far the most rows, so they are sorted and compared as two numbers each.
+    """
     cur_ways = current_versions(ways.select("id", "version", "refs"))
     cur_rels = current_versions(relations.select("id", "version", "members"))
-    way_refs = cur_ways.select(
-        F.lit("way").alias("kind"), "id", F.lit("node").alias("member_kind"), F.explode("refs").alias("ref")
-    )
-    members = cur_rels.select(F.lit("relation").alias("kind"), "id", F.explode("members").alias("m")).select(
-        "kind", "id", F.col("m.type").alias("member_kind"), F.col("m.ref").alias("ref")
-    )
-    refs = way_refs.unionByName(members)
+    way_refs = cur_ways.select("id", F.explode("refs").alias("ref"))
+    members = cur_rels.select("id", F.explode("members").alias("m"))
     missing = None
-    for member_kind, ids in (("node", node_ids), ("way", way_ids), ("relation", rel_ids)):
-        part = refs.filter(F.col("member_kind") == member_kind).join(
-            ids.withColumnRenamed("id", "ref"), "ref", "left_anti"
-        )
+    for kind, member_kind, refs, present in (
+        ("way", "node", way_refs, nodes),
+        *[
+            ("relation", of, members.filter(F.col("m.type") == of).select("id", F.col("m.ref").alias("ref")), table)
+            for of, table in (("node", nodes), ("way", ways), ("relation", relations))
+        ],
+    ):
+        absent = refs.join(present.select(F.col("id").alias("ref")), "ref", "left_anti")
+        counts = absent.groupBy("id").agg(F.count(F.lit(1)).alias("n_missing"))
+        part = counts.select(F.lit(kind).alias("kind"), "id", F.lit(member_kind).alias("member_kind"), "n_missing")
         missing = part if missing is None else missing.unionByName(part)
-    return missing.groupBy("kind", "id", "member_kind").agg(F.count(F.lit(1)).alias("n_missing"))
+    return missing
 
 
 def mercator_round_trip(nodes: DataFrame) -> DataFrame:

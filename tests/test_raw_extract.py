@@ -100,3 +100,15 @@ def test_small_relations_are_stitched_in_several_tasks(spark):
     rings = relation_rings(ways, spark.range(1, 41).select("id", members)).withColumn("task", F.spark_partition_id()).collect()
     assert {(r.area_id, r.ring_id, r.refs[0], len(r.refs)) for r in rings} == {(-i, 0, 3 * i, 4) for i in range(1, 41)}
     assert len({r.task for r in rings}) > 1
+
+
+def test_references_are_compared_as_bare_numbers(spark):
+    T = SCHEMAS
+    nodes = spark.createDataFrame([(i, 1, T0, 1, 0.0, 0.0, {}) for i in range(1, 40)], T["osm_nodes"])
+    ways = spark.createDataFrame([(i, 1, T0, 1, [i, i + 1, 99, 99], {}) for i in range(1, 40)], T["osm_ways"])
+    relations = spark.createDataFrame([(7, 1, T0, 1, [{"type": "way", "ref": 40, "role": ""}, {"type": "node", "ref": 1, "role": ""}], {})], T["osm_relations"])
+    found = O.missing_references(nodes, ways, relations)
+    want = {("way", i, "node", 3 if i == 39 else 2) for i in range(1, 40)} | {("relation", 7, "way", 1)}
+    assert {tuple(r) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("way AS kind") < plan.index("Join LeftAnti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from geodensity.functions import geometry as G
 from geodensity.functions.projection import lat_from_mercator, lon_from_mercator, mercator_x, mercator_y
 from geodensity.operators.components import connected_components
-from geodensity.session import materialize
+from geodensity.session import materialize, spread
 from geodensity.sources.tables import FEATURE_TAGS
 
 BOUNDARY_RELATION_TYPES = ("boundary", "multipolygon")
@@ -60,7 +60,10 @@ def project_node_tags(nodes: DataFrame, keys: Sequence[str] = FEATURE_TAGS) -> D
 
 def build_points(nodes: DataFrame, keys: Sequence[str] = FEATURE_TAGS) -> DataFrame:
     """Point features: tagged current nodes with Mercator ``x``, ``y``."""
-    tagged = project_node_tags(nodes, keys)
+    return _points_of(project_node_tags(nodes, keys), keys)
+
+
+def _points_of(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tagged.select(
         F.col("id").alias("osm_id"),
         *keys,
@@ -69,9 +72,32 @@ def build_points(nodes: DataFrame, keys: Sequence[str] = FEATURE_TAGS) -> DataFr
     )
 
 
+def points_and_places_of_nodes(nodes: DataFrame, current: bool = False, keys: Sequence[str] = FEATURE_TAGS) -> tuple[DataFrame, DataFrame]:
+    """:func:`build_points` and :func:`node_points` from one reduction of the node table, which is stored.
+
+    Only numbers are kept while all nodes are reduced; the few tagged nodes fetch their tags afterwards. Nodes that
+    are ``current``, each once, are not reduced.
+    """
+    if current:
+        newest = materialize(nodes.select("id", "lon", "lat", has_any_tag(keys).alias("tagged"), *tag_columns(keys)))
+        tagged = newest.filter("tagged")
+    else:
+        last_tagged = F.max(F.when(has_any_tag(keys), F.col("version")))
+        places = [F.max_by(c, "version").alias(c) for c in ("lon", "lat")]
+        reduced = nodes.groupBy("id").agg(F.max("version").alias("version"), last_tagged.alias("tagged"), *places)
+        newest = materialize(reduced.withColumn("tagged", F.col("tagged") == F.col("version")))
+        rows = nodes.filter(has_any_tag(keys)).join(newest.filter("tagged").select("id", "version"), ["id", "version"])
+        tagged = current_versions(rows).select("id", *tag_columns(keys), "lon", "lat")
+    return _points_of(tagged, keys), _located(newest)
+
+
 def node_points(nodes: DataFrame) -> DataFrame:
     """Current nodes as ``id`` and Mercator ``x``, ``y`` (nodes at the poles dropped)."""
     current = nodes.groupBy("id").agg(*[F.max_by(c, "version").alias(c) for c in ("lon", "lat")])
+    return _located(current)
+
+
+def _located(current: DataFrame) -> DataFrame:
     return current.select("id", mercator_x(F.col("lon")).alias("x"), mercator_y(F.col("lat")).alias("y")).filter(
         F.col("y").isNotNull()
     )
@@ -84,13 +110,14 @@ def resolve_refs(sequences: DataFrame, key: Sequence[str], points: DataFrame) ->
     columns and ``line`` (``array<point>``). Node ids are joined, not looked
     up in a driver-side map, and the points of one sequence are gathered by
     a single group; a way is bounded in length by the data format (OSM caps
-    ways at 2000 nodes).
+    ways at 2000 nodes). The points of a sequence come from all tasks, so they
+    are brought together as plain rows before they are gathered.
     """
     exploded = sequences.select(*key, F.posexplode("refs").alias("pos", "node_id"))
     located = exploded.join(points.withColumnRenamed("id", "node_id"), "node_id")
-    return located.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.struct("x", "y").alias("p")))).alias("_pts")
-    ).select(*key, F.transform("_pts", lambda s: s["p"]).alias("line"))
+    return spread(located.select(*key, "pos", "x", "y"), *key).groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("pos", F.struct("x", "y").alias("p"))))["p"].alias("line")
+    )
 
 
 def is_closed_way():

@@ -11,10 +11,10 @@ from geodensity.operators.boundaries import is_admin
 from geodensity.operators.extracts import regional_elements
 from geodensity.operators.osm import (
     boundary_relations,
-    build_points,
     current_versions,
     lines_of,
     node_points,
+    points_and_places_of_nodes,
     tag,
     unclosed_relations,
 )
@@ -34,18 +34,21 @@ class Features:
     unclosed: DataFrame
 
 
-def import_features(nodes: DataFrame, ways: DataFrame, relations: DataFrame, prefix: str = "") -> Features:
+def import_features(nodes: DataFrame, ways: DataFrame, relations: DataFrame, prefix: str = "", current: bool = False) -> Features:
     """Store point, line and area features and the report of unclosable relations, which give no areas.
 
     The tables become the newest versions of ``points``, ``lines``, ``areas`` and ``unclosed_rings``, each after ``prefix``.
+    ``current`` says that the tables hold every element once, in its newest version, so they need no reduction.
     """
-    located, current, boundaries = (materialize(df) for df in (node_points(nodes), current_versions(ways), boundary_relations(relations)))
-    unclosed = store_and_reload(unclosed_relations(current, boundaries), f"{prefix}unclosed_rings")
+    points, located = points_and_places_of_nodes(nodes, current)
+    ways = ways.select("id", "version", "refs", "tags")
+    ways, boundaries = materialize(ways if current else current_versions(ways)), materialize(boundary_relations(relations))
+    unclosed = store_and_reload(unclosed_relations(ways, boundaries), f"{prefix}unclosed_rings")
     importable = boundaries.join(unclosed.select(F.col("relation_id").alias("id")), "id", "left_anti")
     return Features(
-        store_and_reload(build_points(nodes), f"{prefix}points"),
-        store_and_reload(lines_of(current, located), f"{prefix}lines"),
-        store_and_reload(polygons_of(located, current, importable), f"{prefix}areas"),
+        store_and_reload(points, f"{prefix}points"),
+        store_and_reload(lines_of(ways, located), f"{prefix}lines"),
+        store_and_reload(polygons_of(located, ways, importable), f"{prefix}areas"),
         unclosed,
     )
 

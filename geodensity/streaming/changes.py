@@ -49,7 +49,10 @@ def _as_elements(df: DataFrame, kind: str) -> DataFrame:
 
 
 def merged_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame, changes: DataFrame) -> DataFrame:
-    """Latest state of every element after applying the changes (deleted ones left out)."""
+    """Latest state of every element after applying the changes (deleted ones left out).
+
+    A filter on ``kind`` reaches the tables, so one kind can be merged without reading the others.
+    """
     raw = _as_elements(nodes, "node").unionByName(_as_elements(ways, "way")).unionByName(
         _as_elements(relations, "relation")
     )
@@ -70,9 +73,9 @@ def merged_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame, cha
     )
     candidates = raw.unionByName(delta)
     latest = candidates.groupBy("kind", "id").agg(
-        F.max_by(F.struct(*ELEMENT_COLUMNS, "deleted"), F.col("version")).alias("_w")
+        F.max_by(F.struct(*ELEMENT_COLUMNS[2:], "deleted"), F.col("version")).alias("_w")
     )
-    return latest.select("_w.*").filter(~F.col("deleted")).drop("deleted")
+    return latest.select("kind", "id", "_w.*").filter(~F.col("deleted")).drop("deleted")
 
 
 def element_tables(merged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

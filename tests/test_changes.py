@@ -6,7 +6,8 @@ import math
 from geodensity import jobs
 from geodensity.functions.projection import MERCATOR_R
 from geodensity.sources.sinks import current_table
-from geodensity.sources.tables import SCHEMAS
+from geodensity.sources.tables import SCHEMAS, Extract
+from geodensity.streaming.changes import element_tables, merged_elements
 
 WHEN = dt.datetime(2026, 11, 1)
 
@@ -70,3 +71,13 @@ def test_merged_tables_have_the_raw_form(spark, tmp_path):
         assert current_table(spark, f"merged_{name}").columns == SCHEMAS[f"osm_{name}"].names
     new = {r["id"]: r for r in current_table(spark, "merged_relations").collect()}[9]
     assert (new["members"], new["tags"]) == ([], {})
+
+
+def test_one_kind_is_merged_without_reading_the_others(spark, tmp_path):
+    store(spark, tmp_path, [boundary(1, 10.0, "100")], [change(1, "delete", "node", 12, 2)])
+    ex = Extract(spark, str(tmp_path))
+    tables = element_tables(merged_elements(ex.osm_nodes, ex.osm_ways, ex.osm_relations, ex.element_changes))
+    for table, name in zip(tables, ("osm_nodes", "osm_ways", "osm_relations")):
+        read = {path.split("/")[-2] for path in table.inputFiles()}
+        assert read == {f"{name}.parquet", "element_changes.parquet"}
+    assert {r["id"] for r in tables[0].collect()} == {10, 11, 13}
